@@ -1,0 +1,67 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.tables import table_path
+
+
+def duck_frame(base: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for name in SCHEMAS:
+        path = table_path(base, name)
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        return round(v, 6)
+    if hasattr(v, "is_finite") and hasattr(v, "quantize"):  # Decimal
+        return round(float(v), 6)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    return v
+
+
+def rows_of(df: pd.DataFrame) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def assert_same_rows(spark_df, duck_df: pd.DataFrame, ordered: bool = False) -> None:
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(duck_df.columns), (list(got.columns), list(duck_df.columns))
+    a, b = rows_of(got), rows_of(duck_df)
+    if not ordered:
+        a, b = sorted(a, key=_key), sorted(b, key=_key)
+    assert len(a) == len(b), (len(a), len(b))
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), (x, y)
+            else:
+                assert u == v, (x, y)
