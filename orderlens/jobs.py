@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import loyalty
+from orderlens.plans import delivery, loyalty, orders
 from orderlens.sources.tables import Tables
 
 
@@ -67,3 +67,154 @@ def member_promo_points(spark: SparkSession, base: str) -> DataFrame:
 def member_promo_points_asked(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return loyalty.member_promo_points_asked(t.diner_purchases, t.dishes, t.loyalty_members)
+
+
+# Pizza orders ---------------------------------------------------------------
+
+
+def pizzas_ordered(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.pizzas_ordered(t.pizza_lines)
+
+
+def unique_customers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.unique_customers(t.pizza_lines)
+
+
+def unique_customers_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.unique_customers_asked(t.pizza_lines)
+
+
+def successful_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.successful_orders(t.deliveries)
+
+
+def successful_orders_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.successful_orders_asked(t.deliveries)
+
+
+def pizzas_by_type(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.pizzas_by_type(t.pizza_lines)
+
+
+def pizzas_by_type_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.pizzas_by_type_asked(t.pizza_lines, t.deliveries)
+
+
+def customer_pizza_mix(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.customer_pizza_mix(t.pizza_lines, t.pizza_kinds)
+
+
+def largest_order(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.largest_order(t.pizza_lines)
+
+
+def largest_order_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.largest_order_asked(t.pizza_lines, t.deliveries)
+
+
+def change_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.change_counts(t.pizza_lines, t.deliveries)
+
+
+def change_counts_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.change_counts_asked(t.pizza_lines, t.deliveries)
+
+
+def exclusions_and_extras(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.exclusions_and_extras(t.pizza_lines, t.deliveries)
+
+
+def exclusions_and_extras_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.exclusions_and_extras_asked(t.pizza_lines, t.deliveries)
+
+
+def volume_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.volume_by_hour(t.pizza_lines)
+
+
+def volume_by_weekday(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.volume_by_weekday(t.pizza_lines)
+
+
+def volume_by_weekday_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.volume_by_weekday_asked(t.pizza_lines)
+
+
+def volume_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders.volume_heatmap(t.pizza_lines)
+
+
+# Deliveries -----------------------------------------------------------------
+
+
+def signups_by_week(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.signups_by_week(t.runners)
+
+
+def signups_by_week_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.signups_by_week_asked(t.runners)
+
+
+def runner_pickup_minutes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.runner_pickup_minutes(t.pizza_lines, t.deliveries)
+
+
+def prep_time_by_order_size(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.prep_time_by_order_size(t.pizza_lines, t.deliveries)
+
+
+def customer_avg_distance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.customer_avg_distance(t.pizza_lines, t.deliveries)
+
+
+def pickup_time_range(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.pickup_time_range(t.pizza_lines, t.deliveries)
+
+
+def pickup_time_range_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.pickup_time_range_asked(t.deliveries)
+
+
+def runner_avg_speed(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.runner_avg_speed(t.deliveries)
+
+
+def runner_avg_speed_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.runner_avg_speed_asked(t.deliveries)
+
+
+def runner_success_rate(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.runner_success_rate(t.deliveries)
+
+
+def runner_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return delivery.runner_scorecard(t.runners, t.deliveries, t.pizza_lines)

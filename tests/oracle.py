@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,8 +38,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "is_finite") and hasattr(v, "quantize"):  # Decimal
         return round(float(v), 6)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(v).tz_localize(None).isoformat()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     return v
