@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import delivery, loyalty, orders
+from orderlens.plans import delivery, ingredients, loyalty, orders
 from orderlens.sources.tables import Tables
 
 
@@ -218,3 +218,61 @@ def runner_success_rate(spark: SparkSession, base: str) -> DataFrame:
 def runner_scorecard(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return delivery.runner_scorecard(t.runners, t.deliveries, t.pizza_lines)
+
+
+# Ingredients ----------------------------------------------------------------
+
+
+def shared_toppings(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.shared_toppings(t.recipes, t.toppings)
+
+
+def shared_toppings_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.shared_toppings_asked(t.recipes, t.toppings, t.pizza_kinds)
+
+
+def top_extra(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.top_extra(t.pizza_lines, t.toppings)
+
+
+def top_exclusion(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.top_exclusion(t.pizza_lines, t.toppings)
+
+
+def order_item_labels(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.order_item_labels(t.pizza_lines)
+
+
+def order_item_labels_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.order_item_labels_asked(t.pizza_lines, t.pizza_kinds, t.toppings)
+
+
+def ingredient_lists(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.ingredient_lists(t.pizza_lines, t.recipes, t.toppings)
+
+
+def ingredient_lists_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.ingredient_lists_asked(t.pizza_lines, t.recipes, t.toppings, t.pizza_kinds)
+
+
+def ingredient_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.ingredient_usage(t.pizza_lines, t.deliveries, t.recipes, t.toppings)
+
+
+def ingredient_usage_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.ingredient_usage_asked(t.pizza_lines, t.deliveries, t.recipes, t.toppings)
+
+
+def topping_demand_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ingredients.topping_demand_by_month(t.pizza_lines, t.deliveries, t.recipes, t.toppings)
