@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import delivery, ingredients, loyalty, orders
+from orderlens.plans import revenue as money
+from orderlens.session import new_run_dir
+from orderlens.sources.schemas import RATINGS
 from orderlens.sources.tables import Tables
 
 
@@ -276,3 +279,66 @@ def ingredient_usage_asked(spark: SparkSession, base: str) -> DataFrame:
 def topping_demand_by_month(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ingredients.topping_demand_by_month(t.pizza_lines, t.deliveries, t.recipes, t.toppings)
+
+
+# Revenue and ratings --------------------------------------------------------
+
+
+def revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.revenue(t.pizza_lines, t.deliveries)
+
+
+def revenue_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.revenue_asked(t.pizza_lines, t.deliveries)
+
+
+def revenue_with_extras(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.revenue_with_extras(t.pizza_lines, t.deliveries)
+
+
+def revenue_with_extras_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.revenue_with_extras_asked(t.pizza_lines, t.deliveries, t.toppings)
+
+
+def net_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.net_revenue(t.pizza_lines, t.deliveries)
+
+
+def net_revenue_asked(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.net_revenue_asked(t.pizza_lines, t.deliveries)
+
+
+def order_kpis(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.order_kpis(t.pizza_lines, t.deliveries)
+
+
+def order_ratings_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Create the keyed ratings table at ``out`` (default: a new folder under the
+    shared folder) and return it as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "order_ratings")
+    money.write_ratings(money.order_ratings(t.pizza_lines), path)
+    return spark.read.schema(RATINGS).parquet(path)
+
+
+def order_ratings_table_asked(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Create the keyed 1-5 ratings table of delivered orders and return it as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "order_ratings_delivered")
+    money.write_ratings(money.order_ratings_asked(t.pizza_lines, t.deliveries), path)
+    return spark.read.schema(RATINGS).parquet(path)
+
+
+def delivery_report(spark: SparkSession, base: str, ratings: DataFrame | None = None) -> DataFrame:
+    """The delivery report; ratings default to ``order_ratings`` of the same feed."""
+    t = Tables(spark, base)
+    if ratings is None:
+        ratings = money.order_ratings(t.pizza_lines)
+    return money.delivery_report(t.pizza_lines, t.deliveries, ratings)
