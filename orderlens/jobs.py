@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import delivery, ingredients, loyalty, orders
+from orderlens.plans import delivery, ingredients, journeys, loyalty, orders
 from orderlens.plans import revenue as money
 from orderlens.session import new_run_dir
 from orderlens.sources.schemas import RATINGS
@@ -342,3 +342,36 @@ def delivery_report(spark: SparkSession, base: str, ratings: DataFrame | None =
     if ratings is None:
         ratings = money.order_ratings(t.pizza_lines)
     return money.delivery_report(t.pizza_lines, t.deliveries, ratings)
+
+
+# Subscription journeys ------------------------------------------------------
+
+
+def customer_journeys(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.customer_journeys(t.plan_changes)
+
+
+def plan_transitions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.plan_transitions(t.plan_changes)
+
+
+def plan_tenure(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.plan_tenure(t.plan_changes)
+
+
+def monthly_trial_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.monthly_trial_cohorts(t.plan_changes)
+
+
+def final_plan_counts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.final_plan_counts(t.plan_changes)
+
+
+def eventual_churn_probability(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.eventual_churn_probability(t.plan_changes)
