@@ -8,11 +8,14 @@ jobs also take an output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.plans import delivery, ingredients, journeys, loyalty, orders
+from orderlens.plans import delivery, ingredients, journeys, loyalty, orders, quality, reports
 from orderlens.plans import revenue as money
 from orderlens.session import new_run_dir
-from orderlens.sources.schemas import RATINGS
+from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
+                                       PLAN_CHANGES, RATINGS)
+from orderlens.sources.sinks import replace_table
 from orderlens.sources.tables import Tables
 
 
@@ -375,3 +378,81 @@ def final_plan_counts(spark: SparkSession, base: str) -> DataFrame:
 def eventual_churn_probability(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return journeys.eventual_churn_probability(t.plan_changes)
+
+
+# Combined reports -----------------------------------------------------------
+
+
+def member_before_after(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.member_before_after(t.diner_purchases, t.dishes, t.loyalty_members)
+
+
+def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.customer_order_profile(t.pizza_lines, t.deliveries, t.pizza_kinds)
+
+
+def feed_lateness(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.feed_lateness(t.pizza_lines)
+
+
+def customer_loyalty_summary(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the loyalty summary at ``out``, replacing any previous version whole,
+    and return it as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "customer_loyalty_summary")
+    summary = reports.customer_loyalty_summary(t.diner_purchases, t.dishes, t.loyalty_members)
+    replace_table(summary, path)
+    return spark.read.parquet(path)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def table_key_checks(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.table_key_checks({name: getattr(t, name) for name in KEYS})
+
+
+def orphan_references(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quality.orphan_references(t.diner_purchases, t.dishes, t.loyalty_members,
+                                     t.pizza_lines, t.pizza_kinds, t.deliveries, t.runners)
+
+
+def conform_pizza_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write checked order lines (conformed and quarantined parts) at ``out`` and
+    return the conformed part as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "pizza_lines_checked")
+    quality.write_checked(quality.flag_pizza_lines(t.pizza_lines, t.pizza_kinds, t.toppings),
+                          path)
+    return quality.read_part(spark, path, quality.CONFORMED, CONFORMED_PIZZA_LINES)
+
+
+def conform_deliveries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write conformed deliveries at ``out`` (failing on a bad key) and return them as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "deliveries_conformed")
+    quality.write_conformed_deliveries(quality.conform_deliveries(t.deliveries), path)
+    return spark.read.schema(CONFORMED_DELIVERIES).parquet(path)
+
+
+def conform_plan_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write checked plan changes at ``out`` and return the conformed part as stored."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "plan_changes_checked")
+    quality.write_checked(quality.flag_plan_changes(t.plan_changes), path)
+    return quality.read_part(spark, path, quality.CONFORMED, PLAN_CHANGES)
+
+
+def priced_purchases(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write priced purchases (and the quarantine) at ``out``; return the priced part."""
+    t = Tables(spark, base)
+    path = out or new_run_dir(spark, "purchases_checked")
+    quality.write_checked(
+        quality.flag_purchases(t.diner_purchases, t.dishes, t.loyalty_members), path)
+    return quality.priced_purchases(
+        quality.read_part(spark, path, quality.CONFORMED).withColumn("status", F.lit("conformed")))
