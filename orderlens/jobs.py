@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import delivery, ingredients, journeys, loyalty, orders, quality, reports
 from orderlens.plans import revenue as money
+from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
 from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
                                        PLAN_CHANGES, RATINGS)
@@ -456,3 +457,38 @@ def priced_purchases(spark: SparkSession, base: str, out: str | None = None) ->
         quality.flag_purchases(t.diner_purchases, t.dishes, t.loyalty_members), path)
     return quality.priced_purchases(
         quality.read_part(spark, path, quality.CONFORMED).withColumn("status", F.lit("conformed")))
+
+
+# Streaming and incremental -------------------------------------------------------
+
+
+def daily_order_summary(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bring the daily order table under ``root`` up to date with the line feed
+    (default root: a new folder under the shared folder) and return it."""
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "daily_order_summary")
+    return feeds.daily_order_summary(spark, t.stream("pizza_lines"), t.deliveries, root)
+
+
+def stream_volume_by_hour(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "volume_by_hour_stream")
+    return feeds.stream_volume_by_hour(spark, t.stream("pizza_lines"), root)
+
+
+def stream_order_sessions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "order_sessions_stream")
+    return feeds.stream_order_sessions(spark, t.stream("pizza_lines"), root)
+
+
+def stream_plan_transitions(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "plan_transitions_stream")
+    return feeds.stream_plan_transitions(spark, t.stream("plan_changes"), root)
+
+
+def current_plans_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "current_plans_stream")
+    return feeds.current_plans(spark, t.stream("plan_changes"), root)

@@ -36,8 +36,25 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Read table ``name`` (a folder of Parquet files) as a stream."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(table_path(self.base, name))
+        """Read table ``name`` as a stream of arriving files.
+
+        Files named ``<name>*.parquet`` in the dataset folder are the feed: each
+        new file is a new arrival, picked up once (the stream's checkpoint
+        remembers which files were processed).
+        """
+        return read_stream(self.spark, stream_pattern(self.base, name), name,
+                           max_files_per_trigger)
+
+
+def stream_pattern(base: str, name: str) -> str:
+    """File pattern of the arriving files of table ``name``."""
+    return os.path.join(base, f"{name}*.parquet")
+
+
+def read_stream(spark: SparkSession, path: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files of table ``name`` from a folder or file pattern."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)

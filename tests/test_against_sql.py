@@ -9,14 +9,18 @@ import pkgutil
 import pytest
 
 import orderlens.plans
+import orderlens.streaming
 from orderlens import jobs
 from tests.oracle import assert_same_rows, duck_frame
 
 
 def _reference_sql() -> dict[str, str]:
     found = {}
-    for info in pkgutil.iter_modules(orderlens.plans.__path__):
-        module = importlib.import_module(f"orderlens.plans.{info.name}")
+    modules = [f"orderlens.plans.{i.name}" for i in pkgutil.iter_modules(orderlens.plans.__path__)]
+    modules += [f"orderlens.streaming.{i.name}"
+                for i in pkgutil.iter_modules(orderlens.streaming.__path__)]
+    for name in modules:
+        module = importlib.import_module(name)
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 found[attr[:-4].lower()] = value
