@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import delivery, ingredients, journeys, loyalty, orders, quality, reports
+from orderlens.plans import (approx, delivery, ingredients, journeys, loyalty, models, orders,
+                             quality, reports)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
@@ -492,3 +493,51 @@ def current_plans_stream(spark: SparkSession, base: str, root: str | None = None
     t = Tables(spark, base)
     root = root or new_run_dir(spark, "current_plans_stream")
     return feeds.current_plans(spark, t.stream("plan_changes"), root)
+
+
+# Approximate aggregates ----------------------------------------------------------
+
+
+def approx_daily_customers(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_customers(Tables(spark, base).pizza_lines)
+
+
+def approx_wait_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return approx.approx_wait_quantiles(t.pizza_lines, t.deliveries)
+
+
+def approx_spend_deciles(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return approx.approx_spend_deciles(t.diner_purchases, t.dishes)
+
+
+# Models ------------------------------------------------------------------------
+
+
+def _publish(spark: SparkSession, fitted: models.FittedModel, root: str | None,
+             label: str) -> DataFrame:
+    """Save the fitted model and its held-out metrics under ``root``; return the predictions."""
+    root = root or new_run_dir(spark, label)
+    fitted.model.write().overwrite().save(f"{root}/model")
+    fitted.metrics.write.mode("errorifexists").parquet(f"{root}/metrics")
+    return fitted.predictions
+
+
+def duration_model(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Fit the duration model, save it and its held-out error, return predictions."""
+    return _publish(spark, models.duration_model(Tables(spark, base).deliveries), root,
+                    "duration_model")
+
+
+def churn_model(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Fit the churn model, save it and its held-out AUC, return scored subscribers."""
+    return _publish(spark, models.churn_model(Tables(spark, base).plan_changes), root,
+                    "churn_model")
+
+
+def customer_segments(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Fit the segments, save them and their profile, return each customer's segment."""
+    t = Tables(spark, base)
+    return _publish(spark, models.customer_segments(t.diner_purchases, t.dishes), root,
+                    "customer_segments")
