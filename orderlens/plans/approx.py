@@ -15,9 +15,11 @@ from orderlens.functions.clock import calendar_date
 from orderlens.plans.feed import picked_up_orders
 from orderlens.plans.loyalty import customer_spend
 
-# Relative standard deviation of the distinct-count sketch: a 1% standard
-# error keeps 95% of days well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: a 2% standard
+# error keeps 95% of days inside a 5% error band (2.5 standard errors) and a
+# 10% error is five standard errors away; small days are counted exactly by
+# the sketch's sparse mode.
+DISTINCT_RSD = 0.02
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 DECILES = [i / 10 for i in range(1, 10)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.clock import month_start
 from orderlens.functions.lists import occurrences, token_id, token_ids, tokens
+from orderlens.operators.distinct_values import with_per_value
 from orderlens.operators.lookup import bounded_broadcast
 from orderlens.operators.ranking import top_row
 from orderlens.plans.feed import DELIVERED_LINES_FRAGMENT, delivered_lines
@@ -37,6 +38,8 @@ MEAT_PIZZA = 1
 VEGETARIAN_PIZZA = 2
 
 _NAMES = "_topping_names"
+# A line's pizza and change lists: everything its per-line results depend on.
+CHANGE_KEYS = ["pizza_id", "exclusions", "extras"]
 
 
 def _check_lookup(df: DataFrame, name: str) -> DataFrame:
@@ -201,19 +204,26 @@ ORDER_ITEM_LABELS_SQL = f"SELECT *, {FIXED_LABEL_FRAGMENT} AS order_item FROM pi
 
 def order_item_labels_asked(lines: DataFrame, kinds: DataFrame,
                             toppings: DataFrame) -> DataFrame:
-    """Every line labelled ``<pizza> - Exclude a, b - Extra c, d`` from its exact lists."""
+    """Every line labelled ``<pizza> - Exclude a, b - Extra c, d`` from its exact lists.
+
+    The label depends only on (pizza, exclusions, extras), so it is built once
+    per distinct combination and joined back to the lines.
+    """
     kind = bounded_broadcast(kinds.select("pizza_id", "pizza_name"),
                              LOOKUP_ROW_LIMITS["pizza_kinds"])
-    named = with_topping_names(lines.join(kind, "pizza_id", "left"), toppings)
 
     def part(column: str, title: str) -> Column:
         listed = F.transform(known_ids(column), _name_of)
         return F.when(F.size(listed) > 0, F.concat(F.lit(title), F.array_join(listed, ", "))) \
             .otherwise(F.lit(""))
 
-    label = F.concat(F.col("pizza_name"), part("exclusions", " - Exclude "),
-                     part("extras", " - Extra "))
-    return named.select(*lines.columns, label.alias("order_item"))
+    def labels(combos: DataFrame) -> DataFrame:
+        named = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings)
+        label = F.concat(F.col("pizza_name"), part("exclusions", " - Exclude "),
+                         part("extras", " - Extra "))
+        return named.select(*CHANGE_KEYS, label.alias("order_item"))
+
+    return with_per_value(lines, CHANGE_KEYS, labels).select(*lines.columns, "order_item")
 
 
 ORDER_ITEM_LABELS_ASKED_SQL = f"""
@@ -318,29 +328,43 @@ def _quantities(recipe_ids: Column, extra_ids: Column, exclusion_ids: Column) ->
                    - occurrences(exclusion_ids, t), F.lit(0)).alias("c")))
 
 
-def _line_quantities(df: DataFrame) -> Column:
-    """Quantities of a frame holding a line's ``toppings`` (recipe), ``extras`` and
-    ``exclusions`` and the topping-name map."""
-    return _quantities(known_ids("toppings"), known_ids("extras"), known_ids("exclusions"))
+def with_quantities(df: DataFrame) -> DataFrame:
+    """``df`` (holding ``toppings``, ``extras``, ``exclusions`` and the topping-name
+    map) with ``quantities``, the per-topping counts of ``_quantities``.
+
+    The three id lists are parsed into columns first, so each list is parsed
+    once per row rather than once per candidate topping.
+    """
+    parsed = (df.withColumn("_recipe_ids", known_ids("toppings"))
+              .withColumn("_extra_ids", known_ids("extras"))
+              .withColumn("_exclusion_ids", known_ids("exclusions")))
+    return parsed.withColumn("quantities", _quantities(
+        F.col("_recipe_ids"), F.col("_extra_ids"), F.col("_exclusion_ids")))
 
 
 def ingredient_lists_asked(lines: DataFrame, recipes: DataFrame, toppings: DataFrame,
                            kinds: DataFrame) -> DataFrame:
     """Per line: ``<pizza>: `` then its toppings (recipe - exclusions + extras) by
-    name, ``<n>x<name>`` for a topping used n > 1 times."""
+    name, ``<n>x<name>`` for a topping used n > 1 times. Built once per distinct
+    (pizza, exclusions, extras) combination and joined back to the lines."""
     kind = bounded_broadcast(kinds.select("pizza_id", "pizza_name"),
                              LOOKUP_ROW_LIMITS["pizza_kinds"])
-    rows = with_topping_names(
-        lines.join(kind, "pizza_id", "left").join(_recipe_lookup(recipes), "pizza_id", "left"),
-        toppings)
-    qty = F.filter(_line_quantities(rows), lambda q: q["c"] > 0)
-    by_name = F.array_sort(F.transform(qty, lambda q: F.struct(
-        _name_of(q["topping_id"]).alias("name"), q["c"].alias("c"))))
-    text = F.array_join(F.transform(by_name, lambda q: F.when(
-        q["c"] > 1, F.concat(q["c"].cast("string"), F.lit("x"), q["name"])).otherwise(q["name"])),
-        ", ")
-    return rows.select("order_id", "customer_id", "pizza_id", "exclusions", "extras",
-                       F.concat(F.col("pizza_name"), F.lit(": "), text).alias("ingredients"))
+
+    def ingredients(combos: DataFrame) -> DataFrame:
+        rows = with_quantities(with_topping_names(
+            combos.join(kind, "pizza_id", "left").join(_recipe_lookup(recipes), "pizza_id", "left"),
+            toppings)).withColumn("_used", F.filter("quantities", lambda q: q["c"] > 0))
+        qty = F.col("_used")
+        by_name = F.array_sort(F.transform(qty, lambda q: F.struct(
+            _name_of(q["topping_id"]).alias("name"), q["c"].alias("c"))))
+        text = F.array_join(F.transform(by_name, lambda q: F.when(
+            q["c"] > 1, F.concat(q["c"].cast("string"), F.lit("x"), q["name"]))
+            .otherwise(q["name"])), ", ")
+        return rows.select(*CHANGE_KEYS,
+                           F.concat(F.col("pizza_name"), F.lit(": "), text).alias("ingredients"))
+
+    return with_per_value(lines, CHANGE_KEYS, ingredients).select(
+        "order_id", "customer_id", "pizza_id", "exclusions", "extras", "ingredients")
 
 
 def _line_counts_sql(lines_sql: str, keep: str) -> str:
@@ -431,8 +455,9 @@ def topping_quantities(lines: DataFrame, recipes: DataFrame, toppings: DataFrame
     combos = (lines.groupBy("pizza_id", "exclusions", "extras",
                             *[k.alias(n) for k, n in zip(keys, key_names)])
               .agg(F.count(F.lit(1)).alias("n_lines")))
-    rows = with_topping_names(combos.join(_recipe_lookup(recipes), "pizza_id", "left"), toppings)
-    exploded = rows.select(*key_names, "n_lines", F.explode(_line_quantities(rows)).alias("q"))
+    rows = with_quantities(with_topping_names(
+        combos.join(_recipe_lookup(recipes), "pizza_id", "left"), toppings))
+    exploded = rows.select(*key_names, "n_lines", F.explode("quantities").alias("q"))
     names = bounded_broadcast(toppings.select("topping_id", "topping_name"),
                               LOOKUP_ROW_LIMITS["toppings"])
     totals = (exploded.groupBy(*key_names, F.col("q.topping_id").alias("topping_id"))

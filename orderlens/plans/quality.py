@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.lists import token_id, tokens
 from orderlens.functions.text import PLANS, canonical_code
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.plans.ingredients import with_topping_names
+from orderlens.operators.distinct_values import with_per_value
+from orderlens.plans.ingredients import CHANGE_KEYS, with_topping_names
 from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
                                        LOOKUP_ROW_LIMITS, PLAN_CHANGES, RESENDS_ALLOWED)
 from orderlens.sources.sinks import KeyViolation, check_key, conform
@@ -199,23 +200,28 @@ def parse_id_list(c: str) -> Column:
 
 def flag_pizza_lines(lines: DataFrame, kinds: DataFrame, toppings: DataFrame) -> DataFrame:
     """Every line with parsed id lists, a quarantine ``reason`` (NULL when valid)
-    and ``status``."""
+    and ``status``. Parsing and checks run once per distinct (pizza, exclusions,
+    extras) combination."""
     kind = bounded_broadcast(kinds.select("pizza_id", F.lit(True).alias("_kind")),
                              LOOKUP_ROW_LIMITS["pizza_kinds"])
-    rows = with_topping_names(lines.join(kind, "pizza_id", "left"), toppings)
-    rows = rows.withColumn("exclusion_ids", parse_id_list("exclusions")) \
-        .withColumn("extra_ids", parse_id_list("extras"))
 
     def all_known(ids: str) -> Column:
         return F.coalesce(F.forall(F.col(ids), lambda i: i.isNotNull() & F.map_contains_key(
             F.col("_topping_names"), i)), F.lit(True))
 
-    reason = (F.when(F.col("pizza_id").isNull(), F.lit("pizza_id is NULL"))
-              .when(F.col("_kind").isNull(), F.lit("pizza_id not in pizza_kinds"))
-              .when(~all_known("exclusion_ids"), F.lit("exclusions name an unknown topping"))
-              .when(~all_known("extra_ids"), F.lit("extras name an unknown topping")))
-    return rows.select(*lines.columns, "exclusion_ids", "extra_ids",
-                       reason.alias("reason"), _status(reason).alias("status"))
+    def checks(combos: DataFrame) -> DataFrame:
+        rows = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings)
+        rows = rows.withColumn("exclusion_ids", parse_id_list("exclusions")) \
+            .withColumn("extra_ids", parse_id_list("extras"))
+        reason = (F.when(F.col("pizza_id").isNull(), F.lit("pizza_id is NULL"))
+                  .when(F.col("_kind").isNull(), F.lit("pizza_id not in pizza_kinds"))
+                  .when(~all_known("exclusion_ids"), F.lit("exclusions name an unknown topping"))
+                  .when(~all_known("extra_ids"), F.lit("extras name an unknown topping")))
+        return rows.select(*CHANGE_KEYS, "exclusion_ids", "extra_ids", reason.alias("reason"),
+                           _status(reason).alias("status"))
+
+    return with_per_value(lines, CHANGE_KEYS, checks).select(
+        *lines.columns, "exclusion_ids", "extra_ids", "reason", "status")
 
 
 def conformed_pizza_lines(flagged: DataFrame) -> DataFrame:
