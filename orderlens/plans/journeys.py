@@ -71,17 +71,30 @@ def with_previous_plan(events: DataFrame) -> DataFrame:
         "previous_plan", F.coalesce(F.lag("plan_name").over(_history()), F.lit(START)))
 
 
-def transition_counts(events: DataFrame) -> DataFrame:
-    """Distinct customers per (plan, previous plan) and per plan."""
-    steps = with_previous_plan(events)
-    pairs = steps.groupBy("plan_name", "previous_plan").agg(
-        F.count_distinct("customer_id").cast("long").alias("customers"))
-    per_plan = steps.groupBy("plan_name").agg(
-        F.count_distinct("customer_id").cast("long").alias("plan_customers"))
+def counts_from_steps(steps: DataFrame) -> DataFrame:
+    """Distinct customers per (plan, previous plan) and per plan, from rows of
+    ``customer_id``, ``plan_name`` and ``previous_plan``.
+
+    One ``rollup`` computes both counts in a single pass; the per-plan subtotal
+    rows (``grouping_id`` 1) are then joined to the pair rows, both a handful
+    of rows.
+    """
+    counted = steps.rollup("plan_name", "previous_plan").agg(
+        F.count_distinct("customer_id").cast("long").alias("n"),
+        F.grouping_id().alias("_level"))
+    pairs = counted.where(F.col("_level") == 0).select(
+        "plan_name", "previous_plan", F.col("n").alias("customers"))
+    per_plan = counted.where(F.col("_level") == 1).select(
+        "plan_name", F.col("n").alias("plan_customers"))
     return pairs.join(per_plan, "plan_name", "inner").select(
         "plan_name", "previous_plan", "customers", "plan_customers")
 
 
+def transition_counts(events: DataFrame) -> DataFrame:
+    """Distinct customers per (plan, previous plan) and per plan."""
+    return counts_from_steps(with_previous_plan(events))
+
+
 def plan_transitions(plan_changes: DataFrame) -> DataFrame:
     """Customers reaching each plan, overall and by the plan held just before."""
     return transition_counts(plan_events(plan_changes))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.clock import calendar_date, hour_start
 from orderlens.functions.text import canonical_code
 from orderlens.operators.sessions import sessionize
-from orderlens.plans.journeys import EVENTS_FRAGMENT, PLAN_TRANSITIONS_SQL, with_previous_plan
+from orderlens.plans.journeys import (EVENTS_FRAGMENT, PLAN_TRANSITIONS_SQL, counts_from_steps,
+                                      with_previous_plan)
 from orderlens.plans.revenue import ASKED_DEFAULT_PRICE, ASKED_PRICES, line_price
 from orderlens.streaming.recompute import PartitionRecompute
 
@@ -159,13 +160,7 @@ def stream_plan_transitions(spark: SparkSession, changes_stream: DataFrame, root
 
     job = PartitionRecompute(spark, root, BUCKET, _event_partials(buckets), finish)
     job.run(changes_stream, available_now)
-    steps = job.result()
-    pairs = steps.groupBy("plan_name", "previous_plan").agg(
-        F.count_distinct("customer_id").cast("long").alias("customers"))
-    per_plan = steps.groupBy("plan_name").agg(
-        F.count_distinct("customer_id").cast("long").alias("plan_customers"))
-    return pairs.join(per_plan, "plan_name", "inner").select(
-        "plan_name", "previous_plan", "customers", "plan_customers")
+    return counts_from_steps(job.result())
 
 
 def current_plans(spark: SparkSession, changes_stream: DataFrame, root: str,
