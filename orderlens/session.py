@@ -43,20 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, stream state and tables written by a job live here so that a
     lost executor never takes them with it. When the setting is missing and
-    Spark runs in local mode, a fresh folder is made and registered; on a
-    cluster a missing setting is an error, because a machine-local folder
-    would not survive the loss of that machine.
+    Spark runs in local mode, a fresh temporary folder becomes the checkpoint
+    folder; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive the loss of that machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder")
-        path = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
