@@ -395,6 +395,16 @@ def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_order_profile(t.pizza_lines, t.deliveries, t.pizza_kinds)
 
 
+def runner_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.runner_hourly_load(t.pizza_lines, t.deliveries)
+
+
+def dish_performance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reports.dish_performance(t.diner_purchases, t.dishes, t.loyalty_members)
+
+
 def feed_lateness(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.feed_lateness(t.pizza_lines)

@@ -8,15 +8,15 @@ key; no row-level data is joined across tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.clock import calendar_date, minutes_between
+from orderlens.functions.clock import calendar_date, hour_label, minutes_between, weekday_label
 from orderlens.operators.lookup import bounded_broadcast
 from orderlens.operators.ranking import first_per_group
 from orderlens.plans import loyalty
 from orderlens.plans.delivery import CUSTOMER_AVG_DISTANCE_SQL, customer_avg_distance
-from orderlens.plans.feed import picked_up
+from orderlens.plans.feed import PICKED_UP_ORDERS_FRAGMENT, picked_up, picked_up_orders
 from orderlens.plans.revenue import ASKED_DEFAULT_PRICE, ASKED_PRICES, line_price
 from orderlens.sources.schemas import LOOKUP_ROW_LIMITS
 
@@ -212,3 +212,59 @@ SELECT o.order_date, CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(o.pizzas) AS B
 FROM o LEFT JOIN deliveries d ON d.order_id = o.order_id
 GROUP BY o.order_date
 """
+
+
+def runner_hourly_load(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Picked-up orders per runner, weekday and hour of order, with the runner's
+    share of all picked-up orders in that weekday and hour, to plan shifts."""
+    per_slot = (picked_up_orders(lines, deliveries)
+                .groupBy("runner_id", weekday_label("order_time").alias("days"),
+                         hour_label("order_time").alias("hours"))
+                .agg(F.count(F.lit(1)).cast("long").alias("orders")))
+    slot = Window.partitionBy("days", "hours")
+    return per_slot.withColumn("share", F.col("orders") / F.sum("orders").over(slot))
+
+
+RUNNER_HOURLY_LOAD_SQL = f"""
+WITH o AS ({PICKED_UP_ORDERS_FRAGMENT}),
+s AS (SELECT runner_id, strftime(order_time, '%a') AS days,
+             lpad(CAST(hour(order_time) AS VARCHAR), 2, '0') AS hours,
+             CAST(COUNT(*) AS BIGINT) AS orders
+      FROM o GROUP BY 1, 2, 3)
+SELECT runner_id, days, hours, orders,
+       orders / SUM(orders) OVER (PARTITION BY days, hours) AS share
+FROM s
+"""
+
+
+def dish_performance(purchases: DataFrame, dishes: DataFrame, members: DataFrame) -> DataFrame:
+    """Per menu item, sold or not: purchases, distinct buyers, revenue and the
+    share of its purchases made by loyalty members (NULL when never bought)."""
+    member = members.select("customer_id", F.lit(True).alias("_member"))
+    items = loyalty.daily_items(purchases, dishes).join(member, "customer_id", "left")
+    sold = items.groupBy("product_id").agg(
+        F.sum("items").alias("purchases"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.sum(F.when(F.col("_member"), F.col("items"))).alias("_by_members"))
+    menu = dishes.select("product_id", "product_name", "price")
+    rows = menu.join(sold, "product_id", "left")
+    purchases_col = F.coalesce(F.col("purchases"), F.lit(0)).cast("long")
+    return rows.select(
+        "product_id", "product_name", purchases_col.alias("purchases"),
+        F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"),
+        (purchases_col * F.col("price")).cast("long").alias("revenue"),
+        F.try_divide(F.coalesce(F.col("_by_members"), F.lit(0)).cast("double"),
+                     F.col("purchases")).alias("member_share"))
+
+
+DISH_PERFORMANCE_SQL = """
+WITH p AS (SELECT p.product_id, p.customer_id, m.customer_id IS NOT NULL AS member
+           FROM diner_purchases p LEFT JOIN loyalty_members m ON m.customer_id = p.customer_id)
+SELECT d.product_id, d.product_name, CAST(COUNT(p.product_id) AS BIGINT) AS purchases,
+       CAST(COUNT(DISTINCT p.customer_id) AS BIGINT) AS buyers,
+       CAST(COUNT(p.product_id) * d.price AS BIGINT) AS revenue,
+       CAST(COUNT(p.product_id) FILTER (WHERE p.member) AS DOUBLE) / NULLIF(COUNT(p.product_id), 0)
+         AS member_share
+FROM dishes d LEFT JOIN p ON p.product_id = d.product_id
+GROUP BY d.product_id, d.product_name, d.price
+"""
