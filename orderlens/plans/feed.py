@@ -53,7 +53,7 @@ def speed_kmh(distance: Column | str = "distance", duration: Column | str = "dur
     return F.try_divide(distance * F.lit(60), duration)
 
 
-# SQL fragments shared by the reference queries of the pizza reports.
+# SQL fragments shared by the result SQL of the pizza reports.
 DELIVERED_LINES_FRAGMENT = """
 SELECT l.* FROM pizza_lines l
 WHERE l.order_id IN (SELECT order_id FROM deliveries WHERE pickup_time IS NOT NULL)

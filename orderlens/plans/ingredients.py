@@ -10,7 +10,7 @@ table) instead of a join per token. Usage totals first collapse identical
 distinct combination rather than once per pizza.
 
 The ``*_asked`` variants answer the business question directly; the plain
-ones reproduce the original queries, including their order-level effects:
+ones compute the reports as written, including their order-level effects:
 there, one line's changes apply to every line of its order.
 """
 
@@ -27,7 +27,7 @@ from orderlens.operators.ranking import top_row
 from orderlens.plans.feed import DELIVERED_LINES_FRAGMENT, delivered_lines
 from orderlens.sources.schemas import LOOKUP_ROW_LIMITS
 
-# The four fixed menu labels of the original query, first matching rule wins.
+# The four fixed menu labels of the as-written line label, first matching rule wins.
 LABEL_PLAIN = "Meat Lovers"
 LABEL_EXCLUDE_CHEESE_BACON_EXTRA_MUSHROOM_PEPPERS = (
     "Meat Lovers - Exclude Cheese, Bacon - Extra Mushroom, Peppers")
@@ -173,7 +173,7 @@ TOP_EXCLUSION_SQL = _TOP_CHANGE_SQL.format(col="exclusions")
 
 
 def fixed_label() -> Column:
-    """The original query's menu label: raw substring tests, pizza 1 only."""
+    """The as-written menu label: raw substring tests, pizza 1 only."""
     exc, ext = F.col("exclusions"), F.col("extras")
     meat = F.col("pizza_id") == MEAT_PIZZA
     plain = exc.isNull() & (ext.isNull() | (ext == ""))
@@ -257,7 +257,7 @@ def _recipe_named_tokens(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
 
 
 def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """The original ingredient strings, per order, customer and pizza.
+    """The as-written ingredient strings, per order, customer and pizza.
 
     ``X``, the bag of exclusion tokens of the whole order, decides each recipe
     topping of every line of the order: ``2x<name>`` once if the topping is not
@@ -397,7 +397,7 @@ FROM l LEFT JOIN pizza_kinds k ON k.pizza_id = l.pizza_id LEFT JOIN agg ON agg.l
 
 def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
                      toppings: DataFrame) -> DataFrame:
-    """The original usage count over delivered lines, most used first.
+    """The as-written usage count over delivered lines, most used first.
 
     Each delivered line adds ``size(X) - n(t, X) + n(t, E)`` for every named
     recipe token ``t`` of its pizza, where ``X`` and ``E`` are the bags of

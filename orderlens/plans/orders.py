@@ -136,7 +136,7 @@ GROUP BY order_id ORDER BY total_pizza DESC LIMIT 1
 
 def change_counts(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per customer, delivered lines with at least one blank list (``is_change``)
-    and with both lists filled (``is_notchange``), as the original query counts."""
+    and with both lists filled (``is_notchange``), as the written report counts."""
     blank_exc, blank_ext = is_blank("exclusions"), is_blank("extras")
     return (delivered_lines(lines, deliveries).groupBy("customer_id").agg(
         F.count_if(blank_exc | blank_ext).cast("long").alias("is_change"),

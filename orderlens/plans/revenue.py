@@ -22,7 +22,7 @@ from orderlens.plans.ingredients import known_ids, with_topping_names
 from orderlens.sources.schemas import RATINGS
 from orderlens.sources.sinks import conform, write_keyed_table
 
-# Prices as the original query charges them (pizza 1 at 10, everything else at
+# Prices as the written report charges them (pizza 1 at 10, everything else at
 # 12) and as the business asked for them (pizza 1 at 12, everything else at 10).
 WRITTEN_PRICES: Mapping[int, int] = {1: 10}
 WRITTEN_DEFAULT_PRICE = 12
@@ -82,7 +82,7 @@ def revenue_with_extras(lines: DataFrame, deliveries: DataFrame,
                         default_price: int = WRITTEN_DEFAULT_PRICE,
                         extra_fee: int = EXTRA_FEE) -> DataFrame:
     """Delivered revenue plus ``extra_fee`` per comma-separated extras token of
-    every line, delivered or not, empty tokens included (as originally written)."""
+    every line, delivered or not, empty tokens included (as written)."""
     tokens = F.when(F.col("extras").isNotNull(), F.size(F.split("extras", ",", -1)))
     totals = flag_delivered(lines, deliveries).agg(
         _delivered_revenue(prices, default_price).alias("base"),

@@ -184,7 +184,7 @@ def current_plans(spark: SparkSession, changes_stream: DataFrame, root: str,
     return job.result().select("customer_id", "plan_name", "start_time", "seq")
 
 
-# Reference SQL: the streamed results must equal these batch answers.
+# Result SQL: the streamed results must equal these batch answers.
 STREAM_PLAN_TRANSITIONS_SQL = PLAN_TRANSITIONS_SQL
 
 STREAM_VOLUME_BY_HOUR_SQL = """

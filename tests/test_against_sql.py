@@ -1,4 +1,4 @@
-"""Every report that has a reference SQL constant (``<NAME>_SQL`` beside its
+"""Every report that has a result SQL constant (``<NAME>_SQL`` beside its
 code) must return the same rows as that SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ import pytest
 import orderlens.plans
 import orderlens.streaming
 from orderlens import jobs
-from tests.oracle import assert_same_rows, duck_frame
+from tests.sql_check import assert_same_rows, duck_frame
 
 
-def _reference_sql() -> dict[str, str]:
+def _result_sql() -> dict[str, str]:
     found = {}
     modules = [f"orderlens.plans.{i.name}" for i in pkgutil.iter_modules(orderlens.plans.__path__)]
     modules += [f"orderlens.streaming.{i.name}"
@@ -27,13 +27,13 @@ def _reference_sql() -> dict[str, str]:
     return found
 
 
-REFERENCE_SQL = _reference_sql()
+RESULT_SQL = _result_sql()
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_result_sql(spark, name, dataset):
     from tests.conftest import data_root
     base = f"{data_root()}/{dataset}"
     job = getattr(jobs, name)
-    assert_same_rows(job(spark, base), duck_frame(base, REFERENCE_SQL[name]))
+    assert_same_rows(job(spark, base), duck_frame(base, RESULT_SQL[name]))
