@@ -85,3 +85,18 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert "ReadSchema: struct<pizza_id:int>" in text
     text = plan_text(jobs.successful_orders_asked(spark, sf_dir))
     assert "IsNotNull(pickup_time)" in text
+
+
+def test_delivery_report_has_one_row_per_delivered_order_with_lines(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    report = jobs.delivery_report(spark, odd_dir)
+    expected = (t.pizza_lines.select("order_id").distinct()
+                .join(t.deliveries.where(F.col("pickup_time").isNotNull()), "order_id", "left_semi"))
+    assert report.count() == report.select("order_id").distinct().count() == expected.count()
+
+
+def test_windows_are_partitioned(spark, sf_dir):
+    for name in ["plan_tenure", "runner_hourly_load", "ingredient_lists"]:
+        text = plan_text(getattr(jobs, name)(spark, sf_dir))
+        assert "Window" in text
+        assert "SinglePartition" not in text.split("Window")[1].split("\n\n")[0], name
