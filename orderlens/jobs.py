@@ -405,6 +405,10 @@ def dish_performance(spark: SparkSession, base: str) -> DataFrame:
     return reports.dish_performance(t.diner_purchases, t.dishes, t.loyalty_members)
 
 
+def repeat_order_gap(spark: SparkSession, base: str) -> DataFrame:
+    return reports.repeat_order_gap(Tables(spark, base).pizza_lines)
+
+
 def feed_lateness(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.feed_lateness(t.pizza_lines)

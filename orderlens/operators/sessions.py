@@ -22,28 +22,42 @@ from pyspark.sql import functions as F
 from orderlens.functions.clock import minutes_between
 
 
-def sessionize(events: DataFrame, key: str, time_col: str, gap_minutes: int) -> DataFrame:
-    """Add ``session_no`` (1, 2, ... per key in time order) to ``events``.
+def with_previous(events: DataFrame, key: str, time_col: str) -> DataFrame:
+    """Add ``previous``: the time of the key's preceding event (NULL for its first).
 
-    ``events`` must have one row per (key, time); a new session starts when an
-    event comes ``gap_minutes`` or more after the previous event of its key.
+    ``events`` must have one row per (key, time). Steps 1 and 2 above: a
+    ``lag`` inside each (key, day) bucket, and the last time of the previous
+    non-empty bucket for each bucket's first event.
     """
-    day = F.to_date(F.col(time_col)).alias("_day")
-    rows = events.withColumn("_day", day)
+    rows = events.withColumn("_day", F.to_date(F.col(time_col)))
     in_bucket = Window.partitionBy(key, "_day").orderBy(time_col)
     rows = rows.withColumn("_prev", F.lag(time_col).over(in_bucket))
     buckets = rows.groupBy(key, "_day").agg(F.max(time_col).alias("_last"))
     per_key = Window.partitionBy(key).orderBy("_day")
     buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(per_key))
     rows = rows.join(buckets.select(key, "_day", "_prev_bucket_last"), [key, "_day"], "inner")
-    previous = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
+    return (rows.withColumn("previous", F.coalesce(F.col("_prev"), F.col("_prev_bucket_last")))
+            .drop("_day", "_prev", "_prev_bucket_last"))
+
+
+def sessionize(events: DataFrame, key: str, time_col: str, gap_minutes: int) -> DataFrame:
+    """Add ``session_no`` (1, 2, ... per key in time order) to ``events``.
+
+    ``events`` must have one row per (key, time); a new session starts when an
+    event comes ``gap_minutes`` or more after the previous event of its key.
+    """
+    rows = with_previous(events, key, time_col)
+    previous = F.col("previous")
     starts = previous.isNull() | (minutes_between(previous, F.col(time_col)) >= gap_minutes)
-    rows = rows.withColumn("_start", starts.cast("int"))
+    rows = rows.withColumn("_start", starts.cast("int")).withColumn(
+        "_day", F.to_date(F.col(time_col)))
+    per_key = Window.partitionBy(key).orderBy("_day")
     counts = rows.groupBy(key, "_day").agg(F.sum("_start").alias("_starts"))
     counts = counts.withColumn(
         "_before", F.coalesce(F.sum("_starts").over(
             per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     rows = rows.join(counts.select(key, "_day", "_before"), [key, "_day"], "inner")
+    in_bucket = Window.partitionBy(key, "_day").orderBy(time_col)
     running = F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     return (rows.withColumn("session_no", (F.col("_before") + running).cast("long"))
-            .drop("_day", "_prev", "_prev_bucket_last", "_start", "_before"))
+            .drop("_day", "previous", "_start", "_before"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.clock import calendar_date, hour_label, minutes_between, weekday_label
 from orderlens.operators.lookup import bounded_broadcast
 from orderlens.operators.ranking import first_per_group
+from orderlens.operators.sessions import with_previous
 from orderlens.plans import loyalty
 from orderlens.plans.delivery import CUSTOMER_AVG_DISTANCE_SQL, customer_avg_distance
 from orderlens.plans.feed import PICKED_UP_ORDERS_FRAGMENT, picked_up, picked_up_orders
@@ -268,3 +269,27 @@ SELECT d.product_id, d.product_name, CAST(COUNT(p.product_id) AS BIGINT) AS purc
 FROM dishes d LEFT JOIN p ON p.product_id = d.product_id
 GROUP BY d.product_id, d.product_name, d.price
 """
+
+
+GAP_QUANTILE_ACCURACY = 10_000
+
+
+def repeat_order_gap(lines: DataFrame) -> DataFrame:
+    """Per pizza customer: orders, and the median and mean days between
+    consecutive order times (NULL with a single order time), for re-engagement.
+
+    Each order's predecessor comes from ``with_previous``, which never orders a
+    customer's whole history in one task; the median is an approximate
+    quantile merged from per-task summaries.
+    """
+    orders = lines.groupBy("customer_id", "order_id").agg(F.min("order_time").alias("order_time"))
+    times = orders.groupBy("customer_id", "order_time").agg(F.count(F.lit(1)).alias("_n"))
+    gaps = with_previous(times.select("customer_id", "order_time"), "customer_id", "order_time")
+    seconds = (F.col("order_time") - F.col("previous")).cast("interval second").cast("bigint")
+    gap_days = seconds / F.lit(86_400.0)
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.percentile_approx(gap_days, 0.5, GAP_QUANTILE_ACCURACY).alias("median_gap_days"),
+        F.avg(gap_days).alias("mean_gap_days"))
+    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+    return counts.join(per_customer, "customer_id", "inner").select(
+        "customer_id", "orders", "median_gap_days", "mean_gap_days")

@@ -115,3 +115,20 @@ def test_churn_solver_matches_iteration():
     expected = brute_force_churn(transitions)
     for plan, value in expected.items():
         assert solved[plan] == pytest.approx(value, abs=1e-9)
+
+
+def test_repeat_order_gap_against_exact_gaps(spark, odd_dir):
+    lines = Tables(spark, odd_dir).pizza_lines
+    orders = lines.groupBy("customer_id", "order_id").agg(F.min("order_time").alias("t"))
+    times = orders.select("customer_id", "t").distinct().toPandas().sort_values(["customer_id", "t"])
+    times["gap"] = times.groupby("customer_id")["t"].diff().dt.total_seconds() // 1 / 86400.0
+    exact = {c: g["gap"].dropna().tolist() for c, g in times.groupby("customer_id")}
+    counts = orders.groupBy("customer_id").count().toPandas().set_index("customer_id")["count"]
+    for r in jobs.repeat_order_gap(spark, odd_dir).collect():
+        gaps = exact[r["customer_id"]]
+        assert r["orders"] == counts[r["customer_id"]]
+        if not gaps:
+            assert r["median_gap_days"] is None
+            continue
+        assert r["mean_gap_days"] == pytest.approx(sum(gaps) / len(gaps))
+        assert _rank_ok(gaps, r["median_gap_days"], 0.5, max(1, math.ceil(0.01 * len(gaps))))
