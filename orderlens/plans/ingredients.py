@@ -16,6 +16,8 @@ there, one line's changes apply to every line of its order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,25 +42,41 @@ VEGETARIAN_PIZZA = 2
 _NAMES = "_topping_names"
 # A line's pizza and change lists: everything its per-line results depend on.
 CHANGE_KEYS = ["pizza_id", "exclusions", "extras"]
-
-
-def _check_lookup(df: DataFrame, name: str) -> DataFrame:
-    limit = LOOKUP_ROW_LIMITS[name]
-    if df.limit(limit + 1).count() > limit:
-        raise ValueError(f"{name} has more than {limit} rows; it is no longer a lookup table")
-    return df
+# The id lists a line's results read: its recipe and its two change lists.
+LIST_COLUMNS = ["toppings", "exclusions", "extras"]
 
 
 def topping_names(toppings: DataFrame) -> Column:
     """A scalar subquery: the map ``topping_id -> topping_name``."""
-    small = _check_lookup(toppings.select("topping_id", "topping_name"), "toppings")
+    small = toppings.select("topping_id", "topping_name")
     return small.agg(F.map_from_entries(
         F.collect_list(F.struct("topping_id", "topping_name")))).scalar()
 
 
-def with_topping_names(df: DataFrame, toppings: DataFrame) -> DataFrame:
-    """``df`` with the topping-name map as a column (usable inside array lambdas)."""
-    return df.withColumn(_NAMES, topping_names(toppings))
+def with_topping_names(df: DataFrame, toppings: DataFrame, lists: Sequence[str],
+                       keys: Sequence[str]) -> DataFrame:
+    """``df`` with a topping-name map column, usable inside array lambdas.
+
+    Within the size bound of the toppings lookup, the map is the whole table
+    as one scalar value. Beyond it, each row gets a map of just the toppings
+    its ``lists`` name: token ids are exploded, joined to the toppings by a
+    shuffled join and collected per ``keys`` (which must identify the rows of
+    ``df``), then joined back null-safely.
+    """
+    small = toppings.select("topping_id", "topping_name")
+    limit = LOOKUP_ROW_LIMITS["toppings"]
+    if small.limit(limit + 1).count() <= limit:
+        return df.withColumn(_NAMES, topping_names(small))
+    ids = F.flatten(F.array(*[F.coalesce(token_ids(c), F.array().cast("array<int>"))
+                              for c in lists]))
+    wanted = (df.select(*keys, F.explode(ids).alias("topping_id"))
+              .where(F.col("topping_id").isNotNull()).distinct())
+    per_row = (wanted.join(small, "topping_id", "inner").groupBy(*keys)
+               .agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))
+                    .alias(_NAMES)))
+    right = per_row.select(*[F.col(k).alias(f"_n_{k}") for k in keys], _NAMES)
+    cond = [df[k].eqNullSafe(right[f"_n_{k}"]) for k in keys]
+    return df.join(right, cond, "left").drop(*[f"_n_{k}" for k in keys])
 
 
 def _name_of(topping_id: Column) -> Column:
@@ -119,7 +137,7 @@ WHERE a.pizza_id = 1 AND b.pizza_id = 2
 def shared_toppings_asked(recipes: DataFrame, toppings: DataFrame,
                           kinds: DataFrame) -> DataFrame:
     """Each recipe's distinct topping names, sorted and joined with ``', '``."""
-    names = with_topping_names(_recipe_lookup(recipes), toppings)
+    names = with_topping_names(_recipe_lookup(recipes), toppings, ["toppings"], ["pizza_id"])
     listed = F.array_sort(F.array_distinct(F.transform(known_ids("toppings"), _name_of)))
     standard = F.when(F.size(listed) > 0, F.array_join(listed, ", "))
     kind = bounded_broadcast(kinds.select("pizza_id", "pizza_name"),
@@ -218,7 +236,8 @@ def order_item_labels_asked(lines: DataFrame, kinds: DataFrame,
             .otherwise(F.lit(""))
 
     def labels(combos: DataFrame) -> DataFrame:
-        named = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings)
+        named = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings,
+                                   ["exclusions", "extras"], CHANGE_KEYS)
         label = F.concat(F.col("pizza_name"), part("exclusions", " - Exclude "),
                          part("extras", " - Extra "))
         return named.select(*CHANGE_KEYS, label.alias("order_item"))
@@ -248,7 +267,8 @@ LEFT JOIN exn ON exn.ln = l.ln LEFT JOIN etn ON etn.ln = l.ln
 def _recipe_named_tokens(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per recipe: ``named``, an array of (token, topping_id, topping_name) for its
     tokens that name a topping, in recipe order with repeats."""
-    with_names = with_topping_names(_recipe_lookup(recipes), toppings)
+    with_names = with_topping_names(_recipe_lookup(recipes), toppings, ["toppings"],
+                                    ["pizza_id"])
     entries = F.transform(tokens("toppings"), lambda t: F.struct(
         t.alias("token"), token_id(t).alias("topping_id"),
         _name_of(token_id(t)).alias("topping_name")))
@@ -353,7 +373,7 @@ def ingredient_lists_asked(lines: DataFrame, recipes: DataFrame, toppings: DataF
     def ingredients(combos: DataFrame) -> DataFrame:
         rows = with_quantities(with_topping_names(
             combos.join(kind, "pizza_id", "left").join(_recipe_lookup(recipes), "pizza_id", "left"),
-            toppings)).withColumn("_used", F.filter("quantities", lambda q: q["c"] > 0))
+            toppings, LIST_COLUMNS, CHANGE_KEYS)).withColumn("_used", F.filter("quantities", lambda q: q["c"] > 0))
         qty = F.col("_used")
         by_name = F.array_sort(F.transform(qty, lambda q: F.struct(
             _name_of(q["topping_id"]).alias("name"), q["c"].alias("c"))))
@@ -456,7 +476,8 @@ def topping_quantities(lines: DataFrame, recipes: DataFrame, toppings: DataFrame
                             *[k.alias(n) for k, n in zip(keys, key_names)])
               .agg(F.count(F.lit(1)).alias("n_lines")))
     rows = with_quantities(with_topping_names(
-        combos.join(_recipe_lookup(recipes), "pizza_id", "left"), toppings))
+        combos.join(_recipe_lookup(recipes), "pizza_id", "left"), toppings, LIST_COLUMNS,
+        CHANGE_KEYS + key_names))
     exploded = rows.select(*key_names, "n_lines", F.explode("quantities").alias("q"))
     names = bounded_broadcast(toppings.select("topping_id", "topping_name"),
                               LOOKUP_ROW_LIMITS["toppings"])

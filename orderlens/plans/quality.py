@@ -210,7 +210,8 @@ def flag_pizza_lines(lines: DataFrame, kinds: DataFrame, toppings: DataFrame) ->
             F.col("_topping_names"), i)), F.lit(True))
 
     def checks(combos: DataFrame) -> DataFrame:
-        rows = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings)
+        rows = with_topping_names(combos.join(kind, "pizza_id", "left"), toppings,
+                                  ["exclusions", "extras"], CHANGE_KEYS)
         rows = rows.withColumn("exclusion_ids", parse_id_list("exclusions")) \
             .withColumn("extra_ids", parse_id_list("extras"))
         reason = (F.when(F.col("pizza_id").isNull(), F.lit("pizza_id is NULL"))

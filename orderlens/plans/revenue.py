@@ -103,11 +103,17 @@ def revenue_with_extras_asked(lines: DataFrame, deliveries: DataFrame, toppings:
                               prices: Mapping[int, int] = ASKED_PRICES,
                               default_price: int = ASKED_DEFAULT_PRICE,
                               extra_fee: int = EXTRA_FEE) -> DataFrame:
-    """Delivered revenue plus ``extra_fee`` per real extra topping on delivered lines."""
-    delivered = with_topping_names(delivered_lines(lines, deliveries), toppings)
-    totals = delivered.agg(
-        F.sum(line_price(prices, default_price)).alias("base"),
-        F.sum(F.size(known_ids("extras"))).alias("fee"))
+    """Delivered revenue plus ``extra_fee`` per real extra topping on delivered lines.
+
+    Delivered lines are counted per (pizza, extras) first, so the extras are
+    parsed once per distinct combination.
+    """
+    combos = (delivered_lines(lines, deliveries).groupBy("pizza_id", "extras")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    named = with_topping_names(combos, toppings, ["extras"], ["pizza_id", "extras"])
+    totals = named.agg(
+        F.sum(line_price(prices, default_price) * F.col("n_lines")).alias("base"),
+        F.sum(F.size(known_ids("extras")) * F.col("n_lines")).alias("fee"))
     return totals.select((F.col("base") + F.col("fee") * F.lit(extra_fee))
                          .cast("long").alias("total_money"))
 
