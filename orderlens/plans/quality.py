@@ -20,7 +20,7 @@ from orderlens.operators.distinct_values import with_per_value
 from orderlens.plans.ingredients import CHANGE_KEYS, with_topping_names
 from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
                                        LOOKUP_ROW_LIMITS, PLAN_CHANGES, RESENDS_ALLOWED)
-from orderlens.sources.sinks import KeyViolation, check_key, conform
+from orderlens.sources.sinks import KeyViolation, conform, write_keyed_table
 
 CONFORMED = "conformed"
 QUARANTINE = "quarantine"
@@ -273,8 +273,7 @@ def conform_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def write_conformed_deliveries(conformed: DataFrame, out: str) -> None:
     """Fail on a NULL or repeated order id, else write the table."""
-    check_key(conformed, "order_id")
-    conformed.write.mode("errorifexists").parquet(out)
+    write_keyed_table(conformed, out, "order_id", CONFORMED_DELIVERIES)
 
 
 CONFORM_DELIVERIES_SQL = """

@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a shared folder")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
         path = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.session import shared_dir
+
 
 class KeyViolation(ValueError):
     """A table's declared key is NULL or repeated."""
@@ -48,13 +50,17 @@ def write_keyed_table(df: DataFrame, path: str, key: list[str] | str,
                       schema: StructType | None = None) -> None:
     """Create a keyed Parquet table; fail on a bad key or if ``path`` exists.
 
-    The key check is an aggregate job over the frame; pass a checkpointed
-    frame when its lineage is costly, so that it is not computed twice.
+    The frame is checkpointed first (into the shared checkpoint folder), so
+    the key check and the write both read the stored copy instead of
+    computing the frame's lineage twice, and a lost executor costs no
+    recomputation of it.
     """
     if schema is not None:
         df = conform(df, schema)
-    check_key(df, key)
-    df.write.mode("errorifexists").parquet(path)
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    check_key(stored, key)
+    stored.write.mode("errorifexists").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -164,3 +164,23 @@ def test_journeys(spark, base):
     assert churn["pro monthly"] == (2, pytest.approx(0.5))
     assert churn["basic monthly"] == (1, pytest.approx(0.5))
     assert churn["trial"] == (3, pytest.approx(1 / 3 + 1 / 6 + 1 / 6))
+
+
+def test_empty_inputs(spark):
+    from orderlens.plans import orders as order_plans
+    from orderlens.plans import revenue as money
+    from orderlens.sources.schemas import SCHEMAS
+    lines = spark.createDataFrame([], SCHEMAS["pizza_lines"])
+    deliveries = spark.createDataFrame([], SCHEMAS["deliveries"])
+    assert order_plans.largest_order(lines).count() == 0
+    assert order_plans.largest_order_asked(lines, deliveries).count() == 0
+    assert rows(order_plans.pizzas_ordered(lines)) == [(0,)]
+    assert rows(order_plans.unique_customers(lines)) == [(0,)]
+    assert rows(order_plans.exclusions_and_extras(lines, deliveries)) == [(None,)]
+    assert rows(order_plans.exclusions_and_extras_asked(lines, deliveries)) == [(0,)]
+    assert rows(money.revenue(lines, deliveries)) == [(None,)]
+    assert rows(money.revenue_with_extras(lines, deliveries)) == [(None,)]
+    assert rows(money.net_revenue(lines, deliveries)) == [(None,)]
+    kpis = money.order_kpis(lines, deliveries).first()
+    assert (kpis["total_pizza"], kpis["total_orders"], kpis["largest_order"],
+            kpis["revenue"], kpis["leftover_money"]) == (0, 0, None, None, None)
