@@ -377,6 +377,11 @@ def final_plan_counts(spark: SparkSession, base: str) -> DataFrame:
     return journeys.final_plan_counts(t.plan_changes)
 
 
+def customer_retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return journeys.customer_retention_curve(t.plan_changes)
+
+
 def eventual_churn_probability(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return journeys.eventual_churn_probability(t.plan_changes)

@@ -228,3 +228,64 @@ def eventual_churn_probability(plan_changes: DataFrame) -> DataFrame:
     counts = steps.groupBy("plan_name", "next_plan").agg(F.count(F.lit(1)).alias("n"))
     return (counts.groupBy(F.lit("all").alias("chain"))
             .applyInPandas(lambda key, pdf: solve_absorption(pdf), _CHURN_SCHEMA))
+
+
+RETENTION_MONTHS = 12
+
+
+def customer_retention_curve(plan_changes: DataFrame,
+                             max_months: int = RETENTION_MONTHS) -> DataFrame:
+    """Per monthly trial cohort and month k = 1 .. ``max_months`` after each
+    subscriber's first trial: subscribers observed at that point (it lies on or
+    before the last event in the feed), those then on a paid plan, and the share.
+
+    The plan held at a point in time is a backward as-of lookup: the
+    subscriber's latest event starting at or before it, the maximum of
+    (start time, seq, plan) over the equi-join on ``customer_id`` (a partial
+    aggregate, bounded by one subscriber's short history).
+    """
+    events = plan_events(plan_changes)
+    data_end = events.agg(F.max("start_time")).scalar()
+    starts = (events.groupBy("customer_id")
+              .agg(F.min(F.when(F.col("plan_name") == TRIAL, F.col("start_time"))).alias("first_trial"))
+              .where(F.col("first_trial").isNotNull()))
+    points = (starts.select("customer_id", "first_trial",
+                            F.explode(F.sequence(F.lit(1), F.lit(max_months))).alias("months_after"))
+              .withColumn("as_of", F.col("first_trial")
+                          + F.make_ym_interval(F.lit(0), F.col("months_after")))
+              .where(F.col("as_of") <= data_end))
+    held = (points.join(events.select("customer_id", "start_time", "seq", "plan_name"),
+                        "customer_id", "inner")
+            .where(F.col("start_time") <= F.col("as_of")))
+    latest = F.max(F.struct("start_time", "seq", "plan_name"))
+    at_point = (held.groupBy("customer_id", "months_after", "first_trial")
+                .agg(latest["plan_name"].alias("plan_name")))
+    return (at_point.groupBy(month_start("first_trial").alias("cohort_month"),
+                             F.col("months_after").cast("int").alias("months_after"))
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.count_if(F.col("plan_name").isin(PAID_PLANS)).cast("long").alias("paid"))
+            .withColumn("paid_share", F.col("paid") / F.col("customers")))
+
+
+CUSTOMER_RETENTION_CURVE_SQL = f"""
+WITH ev AS ({EVENTS_FRAGMENT}),
+c AS (SELECT customer_id, MIN(start_time) FILTER (WHERE plan_name = 'trial') AS first_trial
+      FROM ev GROUP BY customer_id),
+e AS (SELECT MAX(start_time) AS data_end FROM ev),
+a AS (SELECT c.customer_id, c.first_trial, k.range AS months_after,
+             c.first_trial + to_months(CAST(k.range AS INTEGER)) AS as_of
+      FROM c, range(1, 13) k, e
+      WHERE c.first_trial IS NOT NULL
+        AND c.first_trial + to_months(CAST(k.range AS INTEGER)) <= e.data_end),
+p AS (SELECT a.*, (SELECT plan_name FROM ev
+                   WHERE ev.customer_id = a.customer_id AND ev.start_time <= a.as_of
+                   ORDER BY ev.start_time DESC, ev.seq DESC LIMIT 1) AS plan_name
+      FROM a)
+SELECT CAST(date_trunc('month', first_trial) AS DATE) AS cohort_month,
+       CAST(months_after AS INTEGER) AS months_after, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(COUNT(*) FILTER (WHERE plan_name IN ('basic monthly', 'pro monthly', 'pro annual'))
+            AS BIGINT) AS paid,
+       COUNT(*) FILTER (WHERE plan_name IN ('basic monthly', 'pro monthly', 'pro annual'))
+         / COUNT(*) AS paid_share
+FROM p GROUP BY 1, 2
+"""
