@@ -76,7 +76,9 @@ def with_topping_names(df: DataFrame, toppings: DataFrame, lists: Sequence[str],
                     .alias(_NAMES)))
     right = per_row.select(*[F.col(k).alias(f"_n_{k}") for k in keys], _NAMES)
     cond = [df[k].eqNullSafe(right[f"_n_{k}"]) for k in keys]
-    return df.join(right, cond, "left").drop(*[f"_n_{k}" for k in keys])
+    empty = F.create_map().cast("map<int,string>")
+    return (df.join(right, cond, "left").drop(*[f"_n_{k}" for k in keys])
+            .withColumn(_NAMES, F.coalesce(F.col(_NAMES), empty)))
 
 
 def _name_of(topping_id: Column) -> Column:

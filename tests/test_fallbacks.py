@@ -24,3 +24,14 @@ def test_small_and_large_lookup_paths_agree(spark, odd_dir, monkeypatch, name):
     monkeypatch.setitem(schemas.LOOKUP_ROW_LIMITS, "recipes", 2)
     monkeypatch.setitem(schemas.LOOKUP_ROW_LIMITS, "pizza_kinds", 2)
     assert rows(getattr(jobs, name)(spark, odd_dir)) == expected
+
+
+def test_line_checks_agree_beyond_the_bound(spark, odd_dir, monkeypatch):
+    from orderlens.plans import quality
+    from orderlens.sources.tables import Tables
+    t = Tables(spark, odd_dir)
+    expected = rows(quality.flag_pizza_lines(t.pizza_lines, t.pizza_kinds, t.toppings))
+    monkeypatch.setitem(schemas.LOOKUP_ROW_LIMITS, "toppings", 3)
+    monkeypatch.setitem(schemas.LOOKUP_ROW_LIMITS, "pizza_kinds", 2)
+    got = rows(quality.flag_pizza_lines(t.pizza_lines, t.pizza_kinds, t.toppings))
+    assert got == expected
