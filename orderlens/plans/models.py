@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.clock import days_between
 from orderlens.plans.journeys import CHURN, plan_events
 from orderlens.plans.loyalty import daily_items
+from orderlens.session import shared_dir
 
 HOLD_OUT_MODULUS = 10
 CHURN_WINDOW_DAYS = 14
@@ -30,6 +31,14 @@ SEGMENTS = 4
 SEED = 7
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """Checkpoint a per-key feature table into the shared folder: the fit, the
+    scoring and the metrics each read it several times, and without this every
+    pass would recompute the features from the raw feed."""
+    shared_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def held_out(key: str) -> F.Column:
     return (F.col(key) % HOLD_OUT_MODULUS) == 0
 
@@ -95,7 +104,7 @@ def churn_features(plan_changes: DataFrame, window_days: int = CHURN_WINDOW_DAYS
 def churn_model(plan_changes: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> FittedModel:
     """Logistic regression of eventual churn on the early plan history;
     customer ids divisible by 10 are held out and scored by ROC AUC."""
-    features = churn_features(plan_changes, window_days)
+    features = _stored(churn_features(plan_changes, window_days))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="plan_at_cutoff", outputCol="plan_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["plan_index"], outputCols=["plan_vector"], handleInvalid="keep"),
@@ -136,6 +145,7 @@ def rfm(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
 def customer_segments(purchases: DataFrame, dishes: DataFrame, k: int = SEGMENTS) -> FittedModel:
     """k-means on standardised recency, frequency and log spend."""
     features = rfm(purchases, dishes).withColumn("log_monetary", F.log1p("monetary"))
+    features = _stored(features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
