@@ -40,6 +40,37 @@ def with_previous(events: DataFrame, key: str, time_col: str) -> DataFrame:
             .drop("_day", "_prev", "_prev_bucket_last"))
 
 
+def with_neighbours(events: DataFrame, key: str, time_col: str, tiebreak: str,
+                    carry: list[str]) -> DataFrame:
+    """Add ``previous_<c>`` and ``next_<c>`` for each column ``c`` in ``carry``:
+    its value on the key's preceding and following event, ordered by
+    ``time_col`` then ``tiebreak`` (NULL at either end of the history).
+
+    The same two-level scheme as ``with_previous``: ``lag`` and ``lead``
+    inside (key, day) buckets, and the last or first event of the neighbouring
+    non-empty bucket from the per-bucket summary, so no task orders a key's
+    whole history.
+    """
+    order = [time_col, tiebreak]
+    rows = (events.withColumn("_day", F.to_date(F.col(time_col)))
+            .withColumn("_e", F.struct(*[F.col(c) for c in carry])))
+    in_bucket = Window.partitionBy(key, "_day").orderBy(*order)
+    rows = (rows.withColumn("_p", F.lag("_e").over(in_bucket))
+            .withColumn("_n", F.lead("_e").over(in_bucket)))
+    buckets = rows.groupBy(key, "_day").agg(
+        F.max(F.struct(*order, "_e")).alias("_last"), F.min(F.struct(*order, "_e")).alias("_first"))
+    per_key = Window.partitionBy(key).orderBy("_day")
+    buckets = (buckets.withColumn("_pb", F.lag("_last").over(per_key))
+               .withColumn("_nb", F.lead("_first").over(per_key))
+               .select(key, "_day", F.col("_pb._e").alias("_pb"), F.col("_nb._e").alias("_nb")))
+    rows = rows.join(buckets, [key, "_day"], "inner")
+    previous = F.coalesce(F.col("_p"), F.col("_pb"))
+    following = F.coalesce(F.col("_n"), F.col("_nb"))
+    for c in carry:
+        rows = rows.withColumn(f"previous_{c}", previous[c]).withColumn(f"next_{c}", following[c])
+    return rows.drop("_day", "_e", "_p", "_n", "_pb", "_nb")
+
+
 def sessionize(events: DataFrame, key: str, time_col: str, gap_minutes: int) -> DataFrame:
     """Add ``session_no`` (1, 2, ... per key in time order) to ``events``.
 

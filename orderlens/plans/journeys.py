@@ -3,23 +3,24 @@ and eventual churn.
 
 The plan-change feed repeats some events (resends carry the same ``seq`` and
 are identical in every column) and spells plans loosely (``' PRO ANNUAL'``).
-``plan_events`` cleans both and hash-partitions the events by customer once;
-the per-customer windows and aggregates that follow reuse that partitioning,
-so each report shuffles the feed a single time. A customer's history is a
-handful of plan changes (a trial, then changes months apart), so per-customer
-windows and collected paths stay small whatever the size of the feed.
+``plan_events`` cleans both. Each event's neighbours (previous and next plan,
+next start) come from ``operators.sessions.with_neighbours``, which orders
+events only within (customer, day) buckets, so a subscriber with an unusually
+long history never lands in one task. Only ``customer_journeys`` gathers a
+whole history, because its output is that history as one string.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from orderlens.functions.clock import days_between, month_start
 from orderlens.functions.text import PAID_PLANS, canonical_code
+from orderlens.operators.sessions import with_neighbours
 
 START = "start"
 CHURN = "churn"
@@ -28,16 +29,17 @@ MAX_PLANS = 1000
 
 
 def plan_events(plan_changes: DataFrame) -> DataFrame:
-    """One row per event (resends dropped), plan names canonical, partitioned by customer."""
+    """One row per event (resends dropped), plan names canonical."""
     return (plan_changes
             .select("customer_id", "start_time", "seq",
                     canonical_code("plan_name").alias("plan_name"), "ingested_at")
-            .repartition("customer_id")
             .dropDuplicates(["customer_id", "seq"]))
 
 
-def _history() -> Window:
-    return Window.partitionBy("customer_id").orderBy("start_time", "seq")
+def with_neighbour_events(events: DataFrame, carry: list[str]) -> DataFrame:
+    """Events with ``previous_<c>`` / ``next_<c>``: the values of the customer's
+    preceding and following events, in (start_time, seq) order."""
+    return with_neighbours(events, "customer_id", "start_time", "seq", carry)
 
 
 EVENTS_FRAGMENT = """
@@ -67,8 +69,10 @@ FROM ev GROUP BY customer_id
 
 def with_previous_plan(events: DataFrame) -> DataFrame:
     """Events with ``previous_plan``: the customer's preceding plan, or ``'start'``."""
-    return events.withColumn(
-        "previous_plan", F.coalesce(F.lag("plan_name").over(_history()), F.lit(START)))
+    steps = with_neighbour_events(events, ["plan_name"])
+    return (steps.withColumn("previous_plan",
+                             F.coalesce(F.col("previous_plan_name"), F.lit(START)))
+            .drop("previous_plan_name", "next_plan_name"))
 
 
 def counts_from_steps(steps: DataFrame) -> DataFrame:
@@ -117,8 +121,8 @@ GROUP BY t.plan_name, t.previous_plan, p.plan_customers
 
 def plan_tenure(plan_changes: DataFrame) -> DataFrame:
     """Every event with the start of the next one and the whole days in between."""
-    events = plan_events(plan_changes).withColumn(
-        "end_time", F.lead("start_time").over(_history()))
+    events = with_neighbour_events(plan_events(plan_changes), ["start_time"]).withColumn(
+        "end_time", F.col("next_start_time"))
     return events.select("customer_id", "seq", "plan_name", "start_time", "end_time",
                          days_between("start_time", "end_time").alias("days_held"))
 
@@ -223,8 +227,8 @@ def eventual_churn_probability(plan_changes: DataFrame) -> DataFrame:
     the result has at most one row per pair of plans, and that small matrix
     is solved as one linear system in a single pandas task.
     """
-    steps = plan_events(plan_changes).withColumn(
-        "next_plan", F.lead("plan_name").over(_history()))
+    steps = with_neighbour_events(plan_events(plan_changes), ["plan_name"]).withColumn(
+        "next_plan", F.col("next_plan_name"))
     counts = steps.groupBy("plan_name", "next_plan").agg(F.count(F.lit(1)).alias("n"))
     return (counts.groupBy(F.lit("all").alias("chain"))
             .applyInPandas(lambda key, pdf: solve_absorption(pdf), _CHURN_SCHEMA))

@@ -65,3 +65,19 @@ def test_hash_bucket_is_stable_and_in_range(spark):
     assert values == {1, 2, 3, 4}
     again = spark.range(1, 5000).repartition(7).select(hash_bucket("id", 4).alias("b"))
     assert sorted(r[0] for r in ids.collect()) == sorted(r[0] for r in again.collect())
+
+
+def test_neighbours_match_a_plain_ordering(spark):
+    from orderlens.operators.sessions import with_neighbours
+    # A made-up history: one busy key over several days, with equal times broken by seq.
+    start = dt.datetime(2024, 1, 1, 22)
+    rows = [(1, start + dt.timedelta(hours=3 * (i // 2)), i, f"p{i}") for i in range(40)]
+    rows += [(2, start, 100, "only")]
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, seq long, v string")
+    got = {(r["k"], r["seq"]): (r["previous_v"], r["next_v"])
+           for r in with_neighbours(df, "k", "t", "seq", ["v"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    for i, r in enumerate(ordered):
+        prev = ordered[i - 1][3] if i > 0 and ordered[i - 1][0] == r[0] else None
+        nxt = ordered[i + 1][3] if i + 1 < len(ordered) and ordered[i + 1][0] == r[0] else None
+        assert got[(r[0], r[2])] == (prev, nxt)
