@@ -243,10 +243,11 @@ def customer_retention_curve(plan_changes: DataFrame,
     subscriber's first trial: subscribers observed at that point (it lies on or
     before the last event in the feed), those then on a paid plan, and the share.
 
-    The plan held at a point in time is a backward as-of lookup: the
-    subscriber's latest event starting at or before it, the maximum of
-    (start time, seq, plan) over the equi-join on ``customer_id`` (a partial
-    aggregate, bounded by one subscriber's short history).
+    The plan held at a point is the one whose interval [start, next start)
+    contains it. Intervals come from the bucketed next-event lookup and are
+    exploded by the calendar months they cover, so points join them on
+    (customer, month): a subscriber with a long history spreads over many
+    join keys instead of one.
     """
     events = plan_events(plan_changes)
     data_end = events.agg(F.max("start_time")).scalar()
@@ -257,13 +258,17 @@ def customer_retention_curve(plan_changes: DataFrame,
                             F.explode(F.sequence(F.lit(1), F.lit(max_months))).alias("months_after"))
               .withColumn("as_of", F.col("first_trial")
                           + F.make_ym_interval(F.lit(0), F.col("months_after")))
-              .where(F.col("as_of") <= data_end))
-    held = (points.join(events.select("customer_id", "start_time", "seq", "plan_name"),
-                        "customer_id", "inner")
-            .where(F.col("start_time") <= F.col("as_of")))
-    latest = F.max(F.struct("start_time", "seq", "plan_name"))
-    at_point = (held.groupBy("customer_id", "months_after", "first_trial")
-                .agg(latest["plan_name"].alias("plan_name")))
+              .where(F.col("as_of") <= data_end)
+              .withColumn("month", month_start("as_of")))
+    intervals = with_neighbour_events(events, ["start_time"]).select(
+        "customer_id", "plan_name", "start_time", F.col("next_start_time").alias("end_time"))
+    covered = F.sequence(month_start("start_time"),
+                         month_start(F.coalesce(F.col("end_time"), data_end)),
+                         F.expr("INTERVAL 1 MONTH"))
+    by_month = intervals.select("*", F.explode(covered).alias("month"))
+    inside = (F.col("start_time") <= F.col("as_of")) & (
+        F.col("end_time").isNull() | (F.col("as_of") < F.col("end_time")))
+    at_point = points.join(by_month, ["customer_id", "month"], "inner").where(inside)
     return (at_point.groupBy(month_start("first_trial").alias("cohort_month"),
                              F.col("months_after").cast("int").alias("months_after"))
             .agg(F.count(F.lit(1)).cast("long").alias("customers"),
