@@ -443,10 +443,17 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
                                      t.pizza_lines, t.pizza_kinds, t.deliveries, t.runners)
 
 
+def _require_valid_keys(t: Tables, *names: str) -> None:
+    """Stop a load when a table it depends on has NULL, conflicting or (where not
+    allowed) repeated keys."""
+    quality.require_valid(quality.table_key_checks({name: getattr(t, name) for name in names}))
+
+
 def conform_pizza_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write checked order lines (conformed and quarantined parts) at ``out`` and
     return the conformed part as stored."""
     t = Tables(spark, base)
+    _require_valid_keys(t, "pizza_kinds", "toppings")
     path = out or new_run_dir(spark, "pizza_lines_checked")
     quality.write_checked(quality.flag_pizza_lines(t.pizza_lines, t.pizza_kinds, t.toppings),
                           path)
@@ -456,6 +463,7 @@ def conform_pizza_lines(spark: SparkSession, base: str, out: str | None = None)
 def conform_deliveries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write conformed deliveries at ``out`` (failing on a bad key) and return them as stored."""
     t = Tables(spark, base)
+    _require_valid_keys(t, "runners")
     path = out or new_run_dir(spark, "deliveries_conformed")
     quality.write_conformed_deliveries(quality.conform_deliveries(t.deliveries), path)
     return spark.read.schema(CONFORMED_DELIVERIES).parquet(path)
@@ -464,6 +472,7 @@ def conform_deliveries(spark: SparkSession, base: str, out: str | None = None) -
 def conform_plan_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write checked plan changes at ``out`` and return the conformed part as stored."""
     t = Tables(spark, base)
+    _require_valid_keys(t, "plan_changes")
     path = out or new_run_dir(spark, "plan_changes_checked")
     quality.write_checked(quality.flag_plan_changes(t.plan_changes), path)
     return quality.read_part(spark, path, quality.CONFORMED, PLAN_CHANGES)
@@ -472,6 +481,7 @@ def conform_plan_changes(spark: SparkSession, base: str, out: str | None = None)
 def priced_purchases(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write priced purchases (and the quarantine) at ``out``; return the priced part."""
     t = Tables(spark, base)
+    _require_valid_keys(t, "dishes", "loyalty_members")
     path = out or new_run_dir(spark, "purchases_checked")
     quality.write_checked(
         quality.flag_purchases(t.diner_purchases, t.dishes, t.loyalty_members), path)

@@ -113,3 +113,13 @@ def test_member_dates_are_kept(spark):
               for r in quality.priced_purchases(flagged).collect()}
     assert priced == {1: (True, True), 2: (True, False)}
     assert flagged.where(F.col("status") == quality.QUARANTINE).count() == 1
+
+
+def test_loads_stop_on_invalid_lookup_keys(spark, tmp_path):
+    from tests.fixtures import write_dataset
+    base = write_dataset(spark, str(tmp_path / "data"))
+    # A second, different topping under an existing id: made up for the test.
+    extra = spark.createDataFrame([(4, "Goat Cheese")], SCHEMAS["toppings"])
+    extra.write.mode("append").parquet(os.path.join(base, "toppings.parquet"))
+    with pytest.raises(KeyViolation):
+        jobs.conform_pizza_lines(spark, base, str(tmp_path / "out"))
