@@ -184,3 +184,19 @@ def test_empty_inputs(spark):
     kpis = money.order_kpis(lines, deliveries).first()
     assert (kpis["total_pizza"], kpis["total_orders"], kpis["largest_order"],
             kpis["revenue"], kpis["leftover_money"]) == (0, 0, None, None, None)
+
+
+def test_retention_curve(spark):
+    from orderlens.plans import journeys
+    from orderlens.sources.schemas import SCHEMAS
+    T = dt.datetime
+    # Made-up subscription histories; the last event (customer 3) ends the observed data.
+    rows = [(1, T(2024, 1, 1), 1, "trial"), (1, T(2024, 1, 8), 2, "basic monthly"),
+            (1, T(2024, 3, 15), 3, "churn"),
+            (2, T(2024, 1, 20), 4, "trial"), (2, T(2024, 1, 27), 5, "pro monthly"),
+            (2, T(2024, 1, 27), 6, "pro monthly"),
+            (3, T(2024, 5, 1), 7, "trial")]
+    changes = spark.createDataFrame([r + (r[1],) for r in rows], SCHEMAS["plan_changes"])
+    curve = sorted(tuple(r) for r in journeys.customer_retention_curve(changes).collect())
+    assert curve == [(dt.date(2024, 1, 1), 1, 2, 2, 1.0), (dt.date(2024, 1, 1), 2, 2, 2, 1.0),
+                       (dt.date(2024, 1, 1), 3, 2, 1, 0.5), (dt.date(2024, 1, 1), 4, 1, 0, 0.0)]
