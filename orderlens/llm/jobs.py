@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, language, minhash, quality, sharding
+from orderlens.llm import byte_bpe, language, likelihood, minhash, quality, sharding, token_files, vectors
+from orderlens.session import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +48,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(_fold(4) != 2))
     return language.identify_languages(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding under a cosine of 0.9 or more."""
+    return vectors.near_duplicate_vectors(spark, table(spark, folder, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all documents to token files, in ``out`` or a new shared folder, and check them as read back."""
+    out = out or new_run_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), token_files.default_tokenizer(), out)
+    return token_files.token_file_checksums(spark, out)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; fold 2 of 7 is held out from training."""
+    docs = table(spark, folder, "documents").withColumn("learn", F.coalesce(_fold(7) != 2, F.lit(False)))
+    return likelihood.score_texts(spark, docs).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

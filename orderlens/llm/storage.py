@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,15 @@ class Workspace:
         kept = self.spark.read.schema(df.schema).parquet(path)
         return kept
 
+    def release(self) -> None:
+        """Free the disk that finished steps hold.
+
+        Spark deletes the shuffle files of a step once the driver's garbage
+        collection finds that nothing refers to it, by default every half hour.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, name: str) -> None:
         """Delete every table that this workspace wrote under ``name``."""
         jvm = self.spark.sparkContext._jvm
@@ -40,3 +52,18 @@ class Workspace:
 def text_bytes(column: str = "text"):
     """UTF-8 bytes of a text column; null counts as an empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones.
+
+    Small or sorted numbers then have long runs of equal bytes, which the codecs
+    of shuffles and tables shrink to almost nothing.
+    """
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind=np.uint64) -> np.ndarray:
+    """The numbers that ``to_planes`` has written."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
