@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, language, likelihood, minhash, quality, sharding, token_files, vectors
+from orderlens.llm import byte_bpe, language, likelihood, minhash, quality, sharding, suffixes, token_files, vectors
 from orderlens.session import new_run_dir
 
 
@@ -67,3 +67,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("learn", F.coalesce(_fold(7) != 2, F.lit(False)))
     return likelihood.score_texts(spark, docs).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes that smaller doc_ids also hold are removed."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return suffixes.remove_repeats(spark, docs).select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
