@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, language, likelihood, minhash, quality, sharding, suffixes, token_files, vectors
+from orderlens.llm import byte_bpe, contamination, language, likelihood, minhash, quality, sharding, suffixes, token_files, vectors
 from orderlens.session import new_run_dir
 
 
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return suffixes.remove_repeats(spark, docs).select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return contamination.contaminated(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
