@@ -44,7 +44,7 @@ class BenchmarkIndex:
     answers: list[int]
     terms: np.ndarray
     weights: np.ndarray = field(default=None)
-    directions: np.ndarray = field(default=None)
+    weighted: np.ndarray = field(default=None)
     latent: np.ndarray = field(default=None)
 
     def __post_init__(self):
@@ -106,6 +106,25 @@ def _sum_arrays(frame: DataFrame, task, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(r["sums"] for r in sums)).copy() if sums else np.zeros(width)
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For values in groups of equal neighbours: each one's group, and where the groups start."""
+    fresh = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    return np.cumsum(fresh) - 1, np.flatnonzero(fresh)
+
+
+def _sum_rows(matrix: np.ndarray, rows: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum ``matrix[rows]`` within groups: first rows of all groups, then second ones, and so on."""
+    sums = matrix[rows[starts]]
+    rank = np.arange(len(rows)) - starts[group]
+    order = np.argsort(rank, kind="stable")
+    edges = np.cumsum(np.bincount(rank))
+    for low, high in zip(edges[:-1], edges[1:]):
+        own = order[low:high]
+        sums[group[own]] += matrix[rows[own]]
+    return sums
+
+
 def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
     """Fit term weights and latent directions to all passages, by a distributed randomised SVD.
 
@@ -137,7 +156,7 @@ def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
 
     rank = min(terms, len(index.items) + SPARE_DIRECTIONS)
     probe = np.random.default_rng(7).standard_normal((terms, rank)).astype(np.float32)
-    shared = texts.sparkSession.sparkContext.broadcast((index, probe))
+    shared = texts.sparkSession.sparkContext.broadcast((index, probe * index.weights[:, None]))
 
     def product(batch: list[bytes]) -> np.ndarray:
         own, directions = shared.value
@@ -147,20 +166,21 @@ def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
         total = np.zeros((terms, rank), dtype=np.float32)
         half, _ = own.halves(place, bounds)
         for start in range(0, len(term), 50_000):
-            passage, row = np.unique(half[start:start + 50_000] // 2, return_inverse=True)
             part = term[start:start + 50_000]
-            weight = own.weights[part] / np.sqrt(np.bincount(row, own.weights[part] ** 2))[row]
-            seen = np.add.reduceat(directions[part] * weight[:, None].astype(np.float32), np.flatnonzero(np.diff(row, prepend=-1)))
+            row, starts = _runs(half[start:start + 50_000] // 2)
+            seen = _sum_rows(directions, part, row, starts)
+            seen /= np.bincount(row, own.weights[part] ** 2)[:, None]
             order = np.argsort(part, kind="stable")
-            starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            total[part[order][starts]] += np.add.reduceat(seen[row[order]] * weight[order, None].astype(np.float32), starts)
-        return total.ravel()
+            group, starts = _runs(part[order])
+            total[part[order][starts]] += _sum_rows(seen, row[order], group, starts)
+        return (total * own.weights[:, None]).ravel()
 
     sums = _sum_arrays(texts, product, terms * rank).reshape(terms, rank)
     rows = index.rows()
     sums += passages * (rows.T @ (rows @ probe))
-    index.directions = np.linalg.svd(sums, full_matrices=False)[0].astype(np.float32)
-    latent = rows @ index.directions
+    directions = np.linalg.svd(sums, full_matrices=False)[0].astype(np.float32)
+    index.weighted = directions * index.weights[:, None]
+    latent = rows @ directions
     index.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
 
@@ -181,11 +201,11 @@ def find_items(index: BenchmarkIndex, texts: list[bytes]):
     place, term, bounds = index.hits(texts)
     told = index.weights[term] > 0
     half, first = index.halves(place[told], bounds)
-    some, row = np.unique(half, return_inverse=True)
-    if not len(some):
+    row, starts = _runs(half)
+    if not len(row):
         return
-    part = index.directions[term[told]] * index.weights[term[told], None]
-    sums = np.add.reduceat(part, np.flatnonzero(np.diff(row, prepend=-1)))
+    some = half[starts]
+    sums = _sum_rows(index.weighted, term[told], row, starts)
     sizes = np.bincount(row, index.weights[term[told]] ** 2)
     text_of = np.searchsorted(first, some, side="right") - 1
     following = np.zeros_like(sums)
