@@ -11,6 +11,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = (75, 100)
 SIGNATURE = 128
 BAND_ROWS = 4
+#: Members per side of a tile in which the components of a bucket are compared.
+TILE_ROWS = 256
 _U64 = np.uint64
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -132,6 +135,52 @@ def _confirmed(batches):
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b")], names=["a", "b"])
 
 
+def _links_across(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the components that share buckets with one root.
+
+    ``around`` has ``root, id, component``. Members outside the root's component
+    are compared with all members. Both sides are dealt to blocks, and every two
+    blocks meet in one task, so no pair is written down unless it is a link that
+    joins two components.
+    """
+    outside = F.col("component") != F.col("root")
+    sizes = around.groupBy("root").agg(
+        (F.count(F.when(outside, 1)) / TILE_ROWS + 1).cast("int").alias("rows"), (F.count("*") / TILE_ROWS + 1).cast("int").alias("columns"))
+    members = around.join(sizes, "root").join(sets, "id")
+    row, column = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("rows", "columns"))
+    left = members.where(outside).select("*", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), F.lit(True).alias("left"))
+    right = members.select("*", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"), F.lit(False).alias("left"))
+    columns = ["root", "row", "column", "left", "id", "component", "shingles"]
+    return left.select(columns).union(right.select(columns)).groupBy("root", "row", "column").applyInArrow(_tile_links, "a long, b long")
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    """One link for every member of the left side and every other component that it belongs to."""
+    sides = []
+    for left in (True, False):
+        side = tile.filter(pc.equal(tile.column("left"), left))
+        found = [np.frombuffer(x.as_buffer(), dtype=_U64) for x in side.column("shingles")]
+        sides.append((side.column("id").to_numpy(), side.column("component").to_numpy(), found, np.array([len(x) for x in found])))
+    (a, ca, xa, na), (b, cb, xb, nb) = sides
+    common = np.zeros((len(a), len(b)), dtype=np.float32)
+    if len(a) and len(b):
+        known = np.intersect1d(np.concatenate(xa), np.concatenate(xb))
+        at = [[np.searchsorted(known, x[np.isin(x, known)]) for x in side] for side in (xa, xb)]
+        for start in range(0, len(known), 4096):
+            marks = []
+            for side in at:
+                mark = np.zeros((len(side), min(4096, len(known) - start)), dtype=np.float32)
+                for i, x in enumerate(side):
+                    low, high = np.searchsorted(x, [start, start + 4096])
+                    mark[i, x[low:high] - start] = 1
+                marks.append(mark)
+            common += marks[0] @ marks[1].T
+    part, whole = THRESHOLD
+    i, j = np.nonzero((whole * common >= part * (na[:, None] + nb[None, :] - common)) & (ca[:, None] != cb[None, :]))
+    _, first = np.unique(np.stack([i, cb[j]]), axis=1, return_index=True)
+    return pa.table({"a": a[i[first]], "b": b[j[first]]})
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -148,7 +197,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
        compared with the smallest of its bucket: a bucket yields as many pairs
        as it has members. Most groups of near copies are joined here.
     3. Where a bucket still holds separate components, members outside the
-       first one's component are compared with all that they aren't joined to.
+       first one's component are compared with all others, tile by tile.
     """
     work = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("body")).where("doc_id is not null")
@@ -163,36 +212,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     firsts = rows.groupBy("band", "part").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
     buckets = work.keep(rows.join(firsts.drop("members"), ["band", "part"]), "buckets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        signatures = classes.select("id", "signature")
-        alike = work.keep(
-            pairs.distinct().join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b")
-            .mapInArrow(_alike, "a long, b long"), "alike")
-        involved = alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = work.keep(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
-        links = work.keep(
-            alike.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
-            .mapInArrow(_confirmed, "a long, b long"), "links")
-        work.drop("sets")
-        return links
-
-    links = confirmed(buckets.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    # The ids aren't bounded, so they are never broadcast, and one pass over the texts serves both comparisons.
+    involved = buckets.select(F.col("id").alias("doc_id")).distinct()
+    sets = work.keep(texts.join(involved.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
+
+    signatures = classes.select("id", "signature")
+    pairs = buckets.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    alike = (pairs.join(signatures.toDF("a", "sa"), "a").join(signatures.toDF("b", "sb"), "b").mapInArrow(_alike, "a long, b long"))
+    links = work.keep(alike.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b").mapInArrow(_confirmed, "a long, b long"), "links")
     groups = connected_components(work, links)
 
     labelled = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    roots = buckets.where("id = first").join(groups, "id", "left").select(
-        "band", "part", F.coalesce("component", "id").alias("root"))
-    apart = labelled.join(roots, ["band", "part"]).where("component <> root")
-    others = labelled.where("id <> first").select(
-        "band", "part", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
-    small, whole = THRESHOLD
-    rest = (apart.join(others, ["band", "part"])
-            .where((F.col("other") != F.col("component")) & ((F.col("other") == F.col("root")) | (F.col("a") < F.col("id"))))
-            .where(F.least("n", "m") * whole >= F.greatest("n", "m") * small)
-            .select("a", F.col("id").alias("b")))
-    rest = work.keep(rest, "rest")
-    if not rest.isEmpty():
-        groups = connected_components(work, links.union(confirmed(rest)))
+    roots = labelled.where("id = first").select("band", "part", F.col("component").alias("root"))
+    around = labelled.join(roots, ["band", "part"])
+    split = around.where("component <> root").select("root").distinct()
+    around = work.keep(around.join(split, "root", "left_semi").select("root", "id", "component").distinct(), "around")
+    if not around.isEmpty():
+        groups = connected_components(work, links.union(_links_across(around, sets)))
 
     members = profiles.join(classes.select("set_id", "id"), "set_id", "left").join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
