@@ -12,6 +12,8 @@ same anchor meet in one task, which orders their suffixes.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,15 +88,10 @@ def suffix_order(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         latest = latest[transform[latest] > 0]
         if not len(latest):
             break
-        symbols = transform[latest]
         # Suffixes that begin with smaller symbols come first; the empty ones come before all.
-        counts = np.bincount(transform, minlength=258)
-        counts[0] = len(strings)
-        smaller = np.cumsum(counts) - counts
-        places = np.empty(len(latest), dtype=np.int64)
-        for symbol in np.unique(symbols):
-            same = symbols == symbol
-            places[same] = smaller[symbol] + np.searchsorted(np.flatnonzero(transform == symbol), latest[same])
+        rank = np.empty(len(transform), dtype=np.int32)
+        rank[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
+        places = rank[latest] + (len(strings) - np.count_nonzero(transform == 0))
         order = np.argsort(places)
         places, new = places[order], who[latest[order]]
         old = np.ones(len(who) + len(new), dtype=bool)
@@ -204,6 +201,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), text_bytes().alias("body"))
     packs = 1 + (texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PACK_BYTES
     bits = max(1, int(packs - 1).bit_length())
+    fine = bits + 2  # ordering suffixes takes longer than comparing keys, so it has smaller buckets
     texts = texts.withColumn("pack", F.pmod(F.xxhash64("id", F.crc32("body")), F.lit(packs)))
     plain = texts.drop("row")
 
@@ -227,25 +225,30 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         pack.segments(_joined(answers, 0, np.uint8).astype(bool))
         rows = {}
         for (key, segment), (number, owner) in pack.distinct.items():
-            rows.setdefault(int(pack.keys[key] >> _U64(64 - bits)), []).append((number, owner, segment))
+            rows.setdefault(int(pack.keys[key] >> _U64(64 - fine)), []).append((number, owner, segment, pack.keys[key]))
         return pa.Table.from_pylist([{
             "pack": group.column("pack")[0].as_py(), "bucket": b, "numbers": to_planes(np.array([r[0] for r in own], dtype=np.uint32)),
-            "owners": to_planes(np.array([r[1] for r in own])), "sizes": bytes(len(r[2]) for r in own), "segments": b"".join(r[2] for r in own)}
-            for b, own in sorted(rows.items())], pa.schema([("pack", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("numbers", "owners", "sizes", "segments"))]))
+            "owners": to_planes(np.array([r[1] for r in own])), "keys": to_planes(np.array([r[3] for r in own], dtype=_U64)), "sizes": bytes(len(r[2]) for r in own), "segments": b"".join(r[2] for r in own)}
+            for b, own in sorted(rows.items())], pa.schema([("pack", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("numbers", "owners", "keys", "sizes", "segments"))]))
 
     def answer_segments(group: pa.Table) -> pa.Table:
         least, places, owners = {}, [], []
         for row in group.to_pylist():
             at, own = 0, from_planes(row["owners"], np.int64)
             mine = np.empty(len(own), dtype=np.int64)
-            for i, (size, owner) in enumerate(zip(row["sizes"], own.tolist())):
-                entry = least.setdefault(row["segments"][at:at + size], [len(least), owner])
+            for i, (size, owner, key) in enumerate(zip(row["sizes"], own.tolist(), from_planes(row["keys"]).tolist())):
+                entry = least.setdefault((key, row["segments"][at:at + size]), [len(least), owner])
                 entry[1] = min(entry[1], owner)
                 mine[i] = entry[0]
                 at += size
             places.append(mine), owners.append(own)
         lowest = np.array([owner for _, owner in least.values()], dtype=np.int64)
-        starts = repeated_starts(list(least), lowest)
+        # A segment can share strings only with others around the same anchor.
+        partners = Counter(key for key, _ in least)
+        compared = [(number, segment) for (key, segment), (number, _) in least.items() if partners[key] > 1]
+        chosen = np.array([number for number, _ in compared], dtype=np.int64)
+        starts = np.zeros(len(least), dtype=np.uint32)
+        starts[chosen] = repeated_starts([segment for _, segment in compared], lowest[chosen])
         whole = np.uint32(2 ** _STARTS - 1)
         parts = [np.where(lowest[p] < own, whole, starts[p]) for p, own in zip(places, owners)]
         numbers = [from_planes(n, np.uint32) for n in group.column("numbers").to_pylist()]
@@ -253,8 +256,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     keyed = known.groupBy("pack")
     found = work.keep(plain.groupBy("pack").cogroup(keyed).applyInArrow(
-        ask_segments, "pack long, bucket int, numbers binary, owners binary, sizes binary, segments binary")
-        .groupBy("bucket").applyInArrow(answer_segments, _ANSWER), "segments")
+        ask_segments, "pack long, bucket int, numbers binary, owners binary, keys binary, sizes binary, segments binary")
+        .repartition(2 ** fine, "bucket").groupBy("bucket").applyInArrow(answer_segments, _ANSWER), "segments")
     work.release()
 
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
