@@ -463,7 +463,6 @@ def conform_pizza_lines(spark: SparkSession, base: str, out: str | None = None)
 def conform_deliveries(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write conformed deliveries at ``out`` (failing on a bad key) and return them as stored."""
     t = Tables(spark, base)
-    _require_valid_keys(t, "runners")
     path = out or new_run_dir(spark, "deliveries_conformed")
     quality.write_conformed_deliveries(quality.conform_deliveries(t.deliveries), path)
     return spark.read.schema(CONFORMED_DELIVERIES).parquet(path)
@@ -472,7 +471,7 @@ def conform_deliveries(spark: SparkSession, base: str, out: str | None = None) -
 def conform_plan_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write checked plan changes at ``out`` and return the conformed part as stored."""
     t = Tables(spark, base)
-    _require_valid_keys(t, "plan_changes")
+    quality.require_valid(quality.table_key_checks({"plan_changes": t.plan_changes.where("seq is not null")}))
     path = out or new_run_dir(spark, "plan_changes_checked")
     quality.write_checked(quality.flag_plan_changes(t.plan_changes), path)
     return quality.read_part(spark, path, quality.CONFORMED, PLAN_CHANGES)

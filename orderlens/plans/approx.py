@@ -17,8 +17,7 @@ from orderlens.plans.loyalty import customer_spend
 
 # Relative standard deviation of the distinct-count sketch: a 2% standard
 # error keeps 95% of days inside a 5% error band (2.5 standard errors) and a
-# 10% error is five standard errors away; small days are counted exactly by
-# the sketch's sparse mode.
+# 10% error is five standard errors away.
 DISTINCT_RSD = 0.02
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
@@ -27,10 +26,13 @@ DECILES = [i / 10 for i in range(1, 10)]
 
 def approx_daily_customers(lines: DataFrame) -> DataFrame:
     """Per order day: estimated distinct customers and the exact distinct orders."""
-    return lines.groupBy(calendar_date("order_time").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long")
-        .alias("customers_estimate"),
-        F.count_distinct("order_id").cast("long").alias("orders"))
+    # In one aggregate with the exact count, Spark would keep a sketch per order.
+    days = lines.select(calendar_date("order_time").alias("order_date"), "customer_id", "order_id")
+    customers = days.groupBy("order_date").agg(
+        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("customers_estimate"))
+    orders = days.groupBy("order_date").agg(F.count_distinct("order_id").cast("long").alias("orders"))
+    same_day = customers["order_date"].eqNullSafe(orders["order_date"])
+    return customers.join(orders, same_day).select(customers["order_date"], "customers_estimate", "orders")
 
 
 def approx_wait_quantiles(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

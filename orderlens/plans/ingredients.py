@@ -294,7 +294,7 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     per_order = Window.partitionBy("order_id")
     groups = groups.withColumn(
         "order_exclusions", F.flatten(F.collect_list("group_exclusions").over(per_order)))
-    recipe = F.broadcast(_recipe_named_tokens(recipes, toppings))
+    recipe = bounded_broadcast(_recipe_named_tokens(recipes, toppings), LOOKUP_ROW_LIMITS["recipes"])
     joined = groups.join(recipe, "pizza_id", "inner")
 
     def entries(r: Column) -> Column:
@@ -430,7 +430,7 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
         F.flatten(F.collect_list(tokens("extras"))).alias("e"),
         F.collect_list("pizza_id").alias("pizzas")))
     per_line = per_order.select("x", "e", F.explode("pizzas").alias("pizza_id"))
-    recipe = F.broadcast(_recipe_named_tokens(recipes, toppings))
+    recipe = bounded_broadcast(_recipe_named_tokens(recipes, toppings), LOOKUP_ROW_LIMITS["recipes"])
     items = per_line.join(recipe, "pizza_id", "inner").select(
         "x", "e", F.explode("named").alias("r"))
     weight = (F.size("x") - occurrences(F.col("x"), F.col("r.token"))

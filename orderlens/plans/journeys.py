@@ -25,7 +25,7 @@ from orderlens.operators.sessions import with_neighbours
 START = "start"
 CHURN = "churn"
 TRIAL = "trial"
-MAX_PLANS = 1000
+MAX_STEPS = 100_000
 
 
 def plan_events(plan_changes: DataFrame) -> DataFrame:
@@ -200,21 +200,22 @@ def solve_absorption(transitions: pd.DataFrame) -> pd.DataFrame:
     """
     events = transitions.groupby("plan_name")["n"].sum()
     plans = [p for p in events.index if p != CHURN]
-    if len(plans) > MAX_PLANS:
-        raise ValueError(f"more than {MAX_PLANS} distinct plans")
     index = {p: i for i, p in enumerate(plans)}
-    a = np.eye(len(plans))
-    b = np.zeros(len(plans))
-    for row in transitions.itertuples(index=False):
-        if row.plan_name == CHURN or row.plan_name not in index:
-            continue
-        i = index[row.plan_name]
-        share = row.n / events[row.plan_name]
-        if row.next_plan == CHURN:
-            b[i] += share
-        elif row.next_plan is not None and row.next_plan in index:
-            a[i, index[row.next_plan]] -= share
-    solution = np.linalg.solve(a, b) if plans else np.zeros(0)
+    known = transitions[transitions["plan_name"].isin(index)]
+    here = known["plan_name"].map(index).to_numpy(dtype=np.int64)
+    share = (known["n"] / known["plan_name"].map(events)).to_numpy(dtype=float)
+    ends = (known["next_plan"] == CHURN).to_numpy()
+    goes_on = known["next_plan"].isin(index).to_numpy()
+    following = known["next_plan"][goes_on].map(index).to_numpy(dtype=np.int64)
+    at_once = np.bincount(here[ends], share[ends], len(plans))
+    # Chance of churn within so many more changes, until further ones add nothing.
+    solution = at_once
+    for _ in range(MAX_STEPS):
+        further = at_once + np.bincount(here[goes_on], share[goes_on] * solution[following], len(plans))
+        done = np.abs(further - solution).max(initial=0.0) < 1e-15
+        solution = further
+        if done:
+            break
     return pd.DataFrame({"plan_name": plans,
                          "events": [int(events[p]) for p in plans],
                          "churn_probability": np.clip(solution, 0.0, 1.0)})
@@ -224,8 +225,8 @@ def eventual_churn_probability(plan_changes: DataFrame) -> DataFrame:
     """For each plan, the chance that a subscriber holding it eventually churns.
 
     Transition counts are aggregated in Spark (a partial aggregate per task);
-    the result has at most one row per pair of plans, and that small matrix
-    is solved as one linear system in a single pandas task.
+    the result has at most one row per observed pair of plans, and a single
+    pandas task follows these pairs step by step.
     """
     steps = with_neighbour_events(plan_events(plan_changes), ["plan_name"]).withColumn(
         "next_plan", F.col("next_plan_name"))

@@ -8,10 +8,9 @@ time; the folder ``<out>/status=conformed`` is then itself the clean table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.functions.lists import token_id, tokens
 from orderlens.functions.text import PLANS, canonical_code
@@ -176,10 +175,15 @@ def write_checked(flagged: DataFrame, out: str) -> None:
 
 
 def read_part(spark: SparkSession, out: str, status: str, schema=None) -> DataFrame:
-    """Read the ``conformed`` or ``quarantine`` part of a checked table."""
-    path = os.path.join(out, f"status={status}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    """Read the ``conformed`` or ``quarantine`` part of a checked table.
+
+    The part may have no rows and so no folder; the whole table is read and Spark
+    prunes the other part. With a ``schema``, a table without any rows reads too.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("status", StringType())]))
+    return reader.parquet(out).where(F.col("status") == status).drop("status")
 
 
 def _status(reason: Column) -> Column:
@@ -290,9 +294,11 @@ FROM deliveries
 
 def flag_plan_changes(plan_changes: DataFrame) -> DataFrame:
     """One row per event (resends collapsed by ``seq``), canonical plan names,
-    a quarantine ``reason`` and ``status``."""
-    events = plan_changes.dropDuplicates(["seq"]).withColumn(
-        "plan_name", canonical_code("plan_name"))
+    a quarantine ``reason`` and ``status``. Rows without a ``seq`` are no resends
+    of each other; every one of them goes to quarantine."""
+    known = F.col("seq").isNotNull()
+    events = plan_changes.where(known).dropDuplicates(["seq"]).union(
+        plan_changes.where(~known)).withColumn("plan_name", canonical_code("plan_name"))
     any_null = F.lit(False)
     for c in PLAN_CHANGES.fieldNames():
         any_null = any_null | F.col(c).isNull()

@@ -53,8 +53,12 @@ def stream_pattern(base: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Parquet files of table ``name`` from a folder or file pattern."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream Parquet files of table ``name`` from a folder or file pattern.
+
+    A file counts however old it is. By default Spark skips files that are more
+    than a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

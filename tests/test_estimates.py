@@ -132,3 +132,10 @@ def test_repeat_order_gap_against_exact_gaps(spark, odd_dir):
             continue
         assert r["mean_gap_days"] == pytest.approx(sum(gaps) / len(gaps))
         assert _rank_ok(gaps, r["median_gap_days"], 0.5, max(1, math.ceil(0.01 * len(gaps))))
+
+
+def test_churn_probability_over_many_plans():
+    names = [f"plan {i}" for i in range(1200)]
+    rows = [(a, b, 1) for a, b in zip(names, names[1:])] + [(names[-1], "churn", 1), (names[-1], None, 3)]
+    solved = journeys.solve_absorption(pd.DataFrame(rows, columns=["plan_name", "next_plan", "n"]))
+    assert len(solved) == 1200 and np.allclose(solved["churn_probability"], 0.25)

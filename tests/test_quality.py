@@ -123,3 +123,12 @@ def test_loads_stop_on_invalid_lookup_keys(spark, tmp_path):
     extra.write.mode("append").parquet(os.path.join(base, "toppings.parquet"))
     with pytest.raises(KeyViolation):
         jobs.conform_pizza_lines(spark, base, str(tmp_path / "out"))
+
+
+def test_events_without_a_number_all_reach_quarantine(spark, scratch_dir):
+    rows = [(1, None, None, "trial", None), (2, None, None, "trial", None), (2, None, None, "trial", None)]
+    flagged = quality.flag_plan_changes(spark.createDataFrame(rows, SCHEMAS["plan_changes"]))
+    out = f"{scratch_dir}/checked"
+    quality.write_checked(flagged, out)
+    assert quality.read_part(spark, out, quality.QUARANTINE).count() == 3
+    assert quality.read_part(spark, out, quality.CONFORMED).count() == 0

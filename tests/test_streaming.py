@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -115,3 +116,24 @@ def test_plan_streams_reorder_late_events(spark, landing, tmp_path):
     assert ("churn", "pro monthly", 1, 1) in rows(got)
     assert ("churn", "trial", 1, 1) not in rows(got)
     assert rows(latest) == [(8, "trial", T(2024, 1, 5), 4), (9, "churn", T(2024, 3, 1), 3)]
+
+
+def test_stream_takes_files_much_older_than_the_newest(spark, scratch_dir):
+    runners = spark.createDataFrame([(1, None)], "runner_id long, registration_date date")
+
+    def run() -> int:
+        (read_stream(spark, f"{scratch_dir}/feed/*.parquet", "runners").writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", f"{scratch_dir}/state").start(f"{scratch_dir}/out").awaitTermination())
+        return spark.read.parquet(f"{scratch_dir}/out").count()
+
+    runners.toPandas().to_parquet(_made(f"{scratch_dir}/feed") + "/new.parquet")
+    assert run() == 1
+    runners.toPandas().to_parquet(f"{scratch_dir}/feed/old.parquet")
+    ten_days_ago = time.time() - 10 * 86_400
+    os.utime(f"{scratch_dir}/feed/old.parquet", (ten_days_ago, ten_days_ago))
+    assert run() == 2
+
+
+def _made(folder: str) -> str:
+    os.makedirs(folder)
+    return folder
