@@ -58,7 +58,8 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pad = np.zeros(_STARTS - 1, dtype=np.uint32)
         at = np.flatnonzero(order == _sliding(np.concatenate([pad, least, pad]), np.maximum, _STARTS))
         own = at[(at + low >= start) & (at + low < start + (1 << 19))] if start + (1 << 19) < len(text) - LENGTH + 1 else at[at + low >= start]
-        found.append(own + low), keys.append(hashes[own])
+        # The smallest hashes were picked; mixed again, the keys spread evenly over buckets.
+        found.append(own + low), keys.append(mix64(hashes[own] + _U64(1)))
     return np.concatenate(found), np.concatenate(keys)
 
 
