@@ -37,9 +37,11 @@ class Workspace:
 
         Spark deletes the shuffle files of a step once the driver's garbage
         collection finds that nothing refers to it, by default every half hour.
+        The first collection lets go of what Python held, the second finds it.
         """
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()
+        for _ in range(2):
+            gc.collect()
+            self.spark.sparkContext._jvm.System.gc()
 
     def drop(self, name: str) -> None:
         """Delete every table that this workspace wrote under ``name``."""
