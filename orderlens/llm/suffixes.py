@@ -12,8 +12,6 @@ same anchor meet in one task, which orders their suffixes.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +27,10 @@ ANCHOR = 24
 #: Bytes of text that are handled together, on average.
 PACK_BYTES = 8 << 20
 _STARTS = LENGTH - ANCHOR + 1
+#: Bytes for a segment, in whole words: all strings of full length around one anchor, at most 76 bytes.
+_WIDTH = 80
+#: Bytes whose anchors are found at once; their hashes fit into a processor's cache.
+_SLICE = 1 << 16
 _U64 = np.uint64
 _LAST = np.iinfo(np.int64).max
 
@@ -41,28 +43,56 @@ def _sliding(values: np.ndarray, pick, width: int) -> np.ndarray:
     return pick(values[:len(values) - (width - have)], values[width - have:]) if width > have else values
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and keys of a text's anchors: in every string of ``LENGTH`` bytes, the ones with the smallest hash."""
-    if len(text) < LENGTH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=_U64)
-    found, keys = [], []
-    for start in range(0, len(text) - LENGTH + 1, 1 << 19):
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and keys of the anchors of joined texts: in every string of ``LENGTH`` bytes, the ones with the smallest hash.
+
+    ``ends`` has the end of every text; strings that run over one don't count.
+    """
+    found, keys = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=_U64)]
+    for start in range(0, len(data) - LENGTH + 1, _SLICE):
         # Neighbouring slices overlap, so that each sees all strings that hold its anchors.
-        low = max(0, start - LENGTH)
-        part = np.ascontiguousarray(text[low:start + (1 << 19) + 2 * LENGTH])
+        low, stop = max(0, start - LENGTH), start + _SLICE if start + _SLICE <= len(data) - LENGTH else len(data)
+        part = np.ascontiguousarray(data[low:start + _SLICE + 2 * LENGTH])
         words = np.ndarray(len(part) - 7, dtype="<u8", buffer=part, strides=(1,))
         n = len(part) - ANCHOR + 1
-        hashes = mix64(words[:n] * _U64(0x9E3779B97F4A7C15) + words[8:8 + n] * _U64(0xC2B2AE3D27D4EB4F) + words[16:16 + n] * _U64(0x165667B19E3779F9))
-        order = (hashes >> _U64(32)).astype(np.uint32)
+        hashes = words[:n] * _U64(0x9E3779B97F4A7C15) + words[8:8 + n] * _U64(0xC2B2AE3D27D4EB4F) + words[16:16 + n] * _U64(0x165667B19E3779F9)
+        order = (hashes >> _U64(32)).astype(np.uint32) | np.uint32(1)
         least = _sliding(order, np.minimum, _STARTS)
+        near = ends[np.searchsorted(ends, low, "right"):np.searchsorted(ends, low + len(part))] - low
+        over = (near[:, None] - np.arange(1, LENGTH)).ravel()
+        least[over[(over >= 0) & (over < len(least))]] = 0
         pad = np.zeros(_STARTS - 1, dtype=np.uint32)
         at = np.flatnonzero(order == _sliding(np.concatenate([pad, least, pad]), np.maximum, _STARTS))
-        own = at[(at + low >= start) & (at + low < start + (1 << 19))] if start + (1 << 19) < len(text) - LENGTH + 1 else at[at + low >= start]
-        # The smallest hashes were picked; mixed again, the keys spread evenly over buckets.
-        found.append(own + low), keys.append(mix64(hashes[own] + _U64(1)))
+        own = at[(at + low >= start) & (at + low < stop)]
+        # The smallest hashes were picked; mixed, the keys spread evenly over buckets.
+        found.append(own + low), keys.append(mix64(hashes[own]))
     return np.concatenate(found), np.concatenate(keys)
 
 
+def distinct_segments(data: np.ndarray, low: np.ndarray, size: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct segments of ``data``, whose last ``_WIDTH`` bytes are padding.
+
+    Segments are equal if bytes and anchor key are. Returns the number of each
+    segment, the first segment with each number, and all segments as rows filled
+    up with zeros. Numbers follow a hash of the content, whatever the order of rows.
+    """
+    rows = np.lib.stride_tricks.sliding_window_view(data, _WIDTH)[low]
+    rows[np.arange(_WIDTH) >= size[:, None]] = 0
+    words = rows.view("<u8")
+    hashes = keys + size.astype(_U64)
+    for column in words.T:
+        hashes = mix64(hashes * _U64(0x9E3779B97F4A7C15) + column)
+    order = np.argsort(hashes, kind="stable")
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = False
+    for values in (hashes, keys, size, *words.T):
+        value = values[order]
+        fresh[1:] |= value[1:] != value[:-1]
+    number = np.empty(len(order), dtype=np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return number, order[fresh], rows
+
+
 def suffix_order(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Order all suffixes of a collection of short strings, column by column.
 
@@ -141,34 +171,52 @@ class _Pack:
         self.rows = group.sort_by([("id", "ascending")])
         self.ids = self.rows.column("id").to_numpy()
         self.texts = self.rows.column("body").to_pylist()
-        parts = [anchors(np.frombuffer(t, dtype=np.uint8)) for t in self.texts]
-        self.doc = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        self.at = np.concatenate([p[0] for p in parts])
-        self.keys, self.key = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
+        sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
+        self.ends = np.cumsum(sizes)
+        self.begins = self.ends - sizes
+        self.data = np.frombuffer(b"".join(self.texts) + bytes(_WIDTH), dtype=np.uint8)
+        self.at, keys = anchors(self.data[:-_WIDTH], self.ends)
+        self.doc = np.searchsorted(self.ends, self.at, "right")
+        self.keys, self.key = np.unique(keys, return_inverse=True)
 
     def ask(self, bits: int):
         """The distinct keys by bucket."""
-        edges = np.searchsorted(self.keys >> _U64(64 - bits), np.arange(2 ** bits + 1, dtype=_U64))
-        return [(b, self.keys[s:e]) for b, (s, e) in enumerate(zip(edges[:-1], edges[1:])) if e > s]
+        return [(b, self.keys[s:e]) for b, s, e in _buckets(self.keys, bits)]
 
-    def segments(self, elsewhere: np.ndarray):
+    def segments(self, elsewhere: np.ndarray) -> None:
         """Cut a segment around every anchor that another document has.
 
-        ``elsewhere`` tells which keys other packs have. Yields document, start,
-        end and the segment's number; equal segments around one anchor share a
-        number. Sets ``distinct``, which has key and smallest doc_id by segment.
+        ``elsewhere`` tells which keys other packs have. Sets ``cut_doc``, ``low``
+        and ``size`` of all segments and their ``number``, which equal segments
+        around one anchor share; ``lead`` has the first segment of each number,
+        from the smallest doc_id, and ``filled`` the bytes.
         """
         first, last = np.full(len(self.keys), len(self.ids)), np.full(len(self.keys), -1)
         np.minimum.at(first, self.key, self.doc)
         np.maximum.at(last, self.key, self.doc)
         shared = (elsewhere | (first < last))[self.key]
-        self.distinct, cuts = {}, []
-        for doc, at, key in zip(self.doc[shared].tolist(), self.at[shared].tolist(), self.key[shared].tolist()):
-            text = self.texts[doc]
-            low, high = max(0, at + ANCHOR - LENGTH), min(len(text), at + LENGTH)
-            number = self.distinct.setdefault((key, text[low:high]), (len(self.distinct), self.ids[doc]))
-            cuts.append((doc, low, high, *number))
-        return cuts
+        at, self.cut_doc, self.cut_key = self.at[shared], self.doc[shared], self.keys[self.key[shared]]
+        self.low = np.maximum(at + ANCHOR - LENGTH, self.begins[self.cut_doc])
+        self.size = np.minimum(at + LENGTH, self.ends[self.cut_doc]) - self.low
+        self.number, self.lead, self.filled = distinct_segments(self.data, self.low, self.size, self.cut_key)
+
+    def repeated(self, starts: np.ndarray) -> np.ndarray:
+        """Which bytes to remove, given the repeated starts (as bits) of every distinct segment."""
+        earlier = (self.ids[self.cut_doc[self.lead]][self.number] < self.ids[self.cut_doc]) & (self.size >= LENGTH)
+        some = np.flatnonzero(~earlier & (starts[self.number] > 0))
+        row, start = np.nonzero(starts[self.number[some], None] >> np.arange(_STARTS, dtype=np.uint32) & np.uint32(1))
+        inside = start + LENGTH <= self.size[some[row]]
+        found = self.low[some[row[inside]]] + start[inside]
+        cover = np.zeros(len(self.data), dtype=np.int32)
+        np.add.at(cover, np.concatenate([self.low[earlier], found]), 1)
+        np.add.at(cover, np.concatenate([(self.low + self.size)[earlier], found + LENGTH]), -1)
+        return np.cumsum(cover, dtype=np.int32) > 0
+
+
+def _buckets(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Buckets of sorted keys by their first bits, with start and end; empty ones are left out."""
+    edges = np.searchsorted(keys >> _U64(64 - bits), np.arange(2 ** bits + 1, dtype=_U64))
+    return [(b, s, e) for b, (s, e) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if e > s]
 
 
 def _joined(answers: pa.Table, kind: int, dtype) -> np.ndarray:
@@ -224,35 +272,35 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def ask_segments(group: pa.Table, answers: pa.Table) -> pa.Table:
         pack = _Pack(group)
         pack.segments(_joined(answers, 0, np.uint8).astype(bool))
-        rows = {}
-        for (key, segment), (number, owner) in pack.distinct.items():
-            rows.setdefault(int(pack.keys[key] >> _U64(64 - fine)), []).append((number, owner, segment, pack.keys[key]))
-        return pa.Table.from_pylist([{
-            "pack": group.column("pack")[0].as_py(), "bucket": b, "numbers": to_planes(np.array([r[0] for r in own], dtype=np.uint32)),
-            "owners": to_planes(np.array([r[1] for r in own])), "keys": to_planes(np.array([r[3] for r in own], dtype=_U64)), "sizes": bytes(len(r[2]) for r in own), "segments": b"".join(r[2] for r in own)}
-            for b, own in sorted(rows.items())], pa.schema([("pack", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("numbers", "owners", "keys", "sizes", "segments"))]))
+        keys, rows = pack.cut_key[pack.lead], []
+        numbers = np.argsort(keys, kind="stable")
+        for b, s, e in _buckets(keys[numbers], fine):
+            own = numbers[s:e]
+            lead = pack.lead[own]
+            size = pack.size[lead]
+            rows.append({
+                "pack": group.column("pack")[0].as_py(), "bucket": b, "numbers": to_planes(own.astype(np.uint32)),
+                "owners": to_planes(pack.ids[pack.cut_doc[lead]]), "keys": to_planes(keys[own]), "sizes": size.astype(np.uint8).tobytes(),
+                "segments": pack.filled[lead][np.arange(_WIDTH) < size[:, None]].tobytes()})
+        return pa.Table.from_pylist(rows, pa.schema([("pack", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("numbers", "owners", "keys", "sizes", "segments"))]))
 
     def answer_segments(group: pa.Table) -> pa.Table:
-        least, places, owners = {}, [], []
-        for row in group.to_pylist():
-            at, own = 0, from_planes(row["owners"], np.int64)
-            mine = np.empty(len(own), dtype=np.int64)
-            for i, (size, owner, key) in enumerate(zip(row["sizes"], own.tolist(), from_planes(row["keys"]).tolist())):
-                entry = least.setdefault((key, row["segments"][at:at + size]), [len(least), owner])
-                entry[1] = min(entry[1], owner)
-                mine[i] = entry[0]
-                at += size
-            places.append(mine), owners.append(own)
-        lowest = np.array([owner for _, owner in least.values()], dtype=np.int64)
+        rows = group.to_pylist()
+        owners, keys = (np.concatenate([from_planes(r[c], kind) for r in rows]) for c, kind in (("owners", np.int64), ("keys", _U64)))
+        size = np.frombuffer(b"".join(r["sizes"] for r in rows), dtype=np.uint8).astype(np.int64)
+        joined = b"".join(r["segments"] for r in rows) + bytes(_WIDTH)
+        low = np.cumsum(size) - size
+        number, lead, _ = distinct_segments(np.frombuffer(joined, dtype=np.uint8), low, size, keys)
+        lowest = np.full(len(lead), _LAST)
+        np.minimum.at(lowest, number, owners)
         # A segment can share strings only with others around the same anchor.
-        partners = Counter(key for key, _ in least)
-        compared = [(number, segment) for (key, segment), (number, _) in least.items() if partners[key] > 1]
-        chosen = np.array([number for number, _ in compared], dtype=np.int64)
-        starts = np.zeros(len(least), dtype=np.uint32)
-        starts[chosen] = repeated_starts([segment for _, segment in compared], lowest[chosen])
-        whole = np.uint32(2 ** _STARTS - 1)
-        parts = [np.where(lowest[p] < own, whole, starts[p]) for p, own in zip(places, owners)]
-        numbers = [from_planes(n, np.uint32) for n in group.column("numbers").to_pylist()]
+        _, anchor, partners = np.unique(keys[lead], return_inverse=True, return_counts=True)
+        compared = np.flatnonzero(partners[anchor] > 1)
+        starts = np.zeros(len(lead), dtype=np.uint32)
+        starts[compared] = repeated_starts([joined[s:s + n] for s, n in zip(low[lead[compared]].tolist(), size[lead[compared]].tolist())], lowest[compared])
+        found = np.where(lowest[number] < owners, np.uint32(2 ** _STARTS - 1), starts[number])
+        numbers = [from_planes(r["numbers"], np.uint32) for r in rows]
+        parts = np.split(found, np.cumsum([len(n) for n in numbers])[:-1])
         return _answered(group, 1, [np.stack([n, p], axis=1).ravel() for n, p in zip(numbers, parts)])
 
     keyed = known.groupBy("pack")
@@ -263,33 +311,17 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
         pack = _Pack(group)
-        cuts = pack.segments(_joined(answers, 0, np.uint8).astype(bool))
+        pack.segments(_joined(answers, 0, np.uint8).astype(bool))
         pairs = _joined(answers, 1, np.uint32).reshape(-1, 2)
-        starts = np.zeros(len(pack.distinct), dtype=np.uint32)
+        starts = np.zeros(len(pack.lead), dtype=np.uint32)
         starts[pairs[:, 0]] = pairs[:, 1]
-        starts, marks, out = starts.tolist(), {}, []
-        for doc, low, high, number, owner in cuts:
-            if owner < pack.ids[doc]:
-                marks.setdefault(doc, []).append((low, high))
-            elif starts[number]:
-                bits = starts[number] & (1 << max(high - low - LENGTH + 1, 0)) - 1
-                while bits:
-                    lead = (bits & -bits).bit_length() - 1
-                    run = (~(bits >> lead) & (bits >> lead) + 1).bit_length() - 1
-                    marks.setdefault(doc, []).append((low + lead, low + lead + run - 1 + LENGTH))
-                    bits &= ~((1 << lead + run) - 1)
-        for doc, text in enumerate(pack.texts):
-            removed = spans = 0
-            if doc in marks:
-                cover = np.zeros(len(text) + 1, dtype=np.int32)
-                low, high = np.array([m for m in marks[doc] if m[1] - m[0] >= LENGTH] or [(0, 0)]).T
-                np.add.at(cover, low, 1), np.add.at(cover, high, -1)
-                gone = np.cumsum(cover[:-1]) > 0
-                removed, spans = int(gone.sum()), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                size, text = len(text), np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
-            else:
-                size = len(text)
-            out.append({"n_bytes": size, "n_removed": removed, "n_spans": spans, "kept": text})
+        repeated, out = pack.repeated(starts), []
+        for text, begin, end in zip(pack.texts, pack.begins.tolist(), pack.ends.tolist()):
+            gone = repeated[begin:end]
+            removed = int(np.count_nonzero(gone))
+            spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])) if removed else 0
+            kept = pack.data[begin:end][~gone].tobytes() if removed else text
+            out.append({"n_bytes": len(text), "n_removed": removed, "n_spans": spans, "kept": kept})
         kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
         return pa.Table.from_arrays([pack.rows.column("row"), pa.array(out, kind)], names=["row", "repeats"])
 
