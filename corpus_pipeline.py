@@ -7,7 +7,6 @@ All but the last return documents with the columns they were given.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +31,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half go too, and ``n_chars`` follows."""
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
-
-    cut = suffixes.remove_repeats(spark, docs).withColumn("text", F.arrow_udf(decode, "string")("repeats.kept"))
+    cut = suffixes.remove_repeats(spark, docs, as_text=True).withColumn("text", F.col("repeats.kept"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(_columns(docs))

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose tokens a worker remembers; the memory is emptied when full.
 REMEMBERED_PIECES = 300_000
+#: Pairs of neighbouring tokens for which a worker remembers whether they stay apart.
+REMEMBERED_PAIRS = 300_000
 
 
 def read_ranks(lines) -> dict[bytes, int]:
@@ -72,7 +74,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.pieces = regex.compile(pattern).findall
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = lru_cache(maxsize=REMEMBERED_PAIRS)(self._fits)
         self._left_edges = lru_cache(maxsize=None)(lambda token: self._edges(token, 0))
         self._right_edges = lru_cache(maxsize=None)(lambda token: self._edges(token, 1))
         self._known: dict[str, list[int]] = {}

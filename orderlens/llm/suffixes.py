@@ -227,12 +227,13 @@ def _joined(answers: pa.Table, kind: int, dtype) -> np.ndarray:
 _ANSWER = "pack long, kind int, bucket int, answer binary"
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Remove from every text what a document with a smaller doc_id also says.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns all its columns except
     ``text`` and a struct ``repeats``: ``n_bytes`` of the text, ``n_removed``
-    bytes, ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes.
+    bytes, ``n_spans`` (runs of removed bytes) and ``kept``, the remaining bytes,
+    or with ``as_text`` the remaining text without characters that were cut in half.
     Strings are judged on the texts as given, not on what is left of them. A null
     text counts as empty, texts under 50 bytes stay whole, and rows with the same
     doc_id don't remove each other's text. A row without a doc_id counts as the
@@ -321,13 +322,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
             removed = int(np.count_nonzero(gone))
             spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])) if removed else 0
             kept = pack.data[begin:end][~gone].tobytes() if removed else text
-            out.append({"n_bytes": len(text), "n_removed": removed, "n_spans": spans, "kept": kept})
-        kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+            out.append({"n_bytes": len(text), "n_removed": removed, "n_spans": spans, "kept": kept.decode(errors="ignore") if as_text else kept})
+        kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.string() if as_text else pa.binary())])
         return pa.Table.from_arrays([pack.rows.column("row"), pa.array(out, kind)], names=["row", "repeats"])
 
     kind = texts.schema["row"].dataType.simpleString()
     done = texts.groupBy("pack").cogroup(known.union(found).groupBy("pack")).applyInArrow(
-        remove, f"row {kind}, repeats struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
+        remove, f"row {kind}, repeats struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:{'string' if as_text else 'binary'}>")
     return done.select("row.*", "repeats")
 
 
