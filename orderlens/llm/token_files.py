@@ -24,7 +24,7 @@ from orderlens.llm.range_coder import compress, decompress
 END_ID = 1
 #: A block is closed by the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 20
-#: Words whose tokens a worker remembers; the memory is emptied when full.
+#: Words, and chunks of words, whose tokens a worker remembers; each memory is emptied when full.
 REMEMBERED_WORDS = 300_000
 _BLOCKS = "part int, block int, tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 
@@ -33,11 +33,12 @@ class WordTokenizer:
     """The ids that the tokenizers library gives a text, with the tokens of known words remembered.
 
     The tokenizer file lower-cases texts, drops white space and encodes every
-    word on its own, so a word has the same tokens wherever it stands. Texts with
-    characters beyond the Latin blocks, control characters or the beginning of a
-    special token go through the library as a whole.
+    word on its own, so a word has the same tokens wherever it stands, and so has
+    a chunk, the words between two white spaces. Texts with characters beyond the
+    Latin blocks, control characters or the beginning of a special token go
+    through the library as a whole.
     """
-    _words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+    _split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
     _unusual = regex.compile(r"[^\t-\r\x20-\x7e\xa0-įı-ɏ]|<\|").search
 
     def __init__(self, content: bytes):
@@ -46,26 +47,36 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_buffer(content)
         self.size = self.library.get_vocab_size()
-        self._known: dict[str, list[int]] = {}
+        # Tokens are kept as the bytes of 32-bit numbers, which join fast and take little memory.
+        self._words: dict[str, bytes] = {}
+        self._chunks: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        words = [None if self._unusual(t) else self._words(t.lower()) for t in texts]
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*(w for w in words if w)).difference(known))
-        known.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))))
-        found = []
-        for text, own in zip(texts, words):
+        chunks = [None if self._unusual(t) else t.lower().split() for t in texts]
+        if len(self._chunks) > REMEMBERED_WORDS:
+            self._chunks.clear()
+        self._learn(list(set().union(*(c for c in chunks if c)).difference(self._chunks)))
+        known, found = self._chunks.__getitem__, []
+        for text, own in zip(texts, chunks):
             if own is None:
-                ids = self.library.encode(text, add_special_tokens=False).ids
+                found.append(np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32))
             else:
-                ids = []
-                for word in own:
-                    ids += known[word]
-            found.append(np.array(ids, dtype=np.int32))
+                found.append(np.frombuffer(b"".join(map(known, own)), dtype=np.int32))
         return found
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the tokens of new chunks; the words that are new go through the library in one text."""
+        split, known = [self._split(c) for c in chunks], self._words
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        encoding = self.library.encode(" ".join(new), add_special_tokens=False)
+        ids, owner = np.array(encoding.ids, dtype=np.int32).tobytes(), np.array(encoding.word_ids, dtype=np.int64)
+        cuts = (4 * np.searchsorted(owner, np.arange(len(new) + 1))).tolist()
+        known.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        for chunk, words in zip(chunks, split):
+            self._chunks[chunk] = known[words[0]] if len(words) == 1 else b"".join(map(known.__getitem__, words))
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: bytes) -> WordTokenizer:
