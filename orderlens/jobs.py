@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import (approx, delivery, ingredients, journeys, loyalty, models, orders,
-                             quality, reports)
+from orderlens.plans import (approx, delivery, demand, ingredients, journeys, loyalty, models, orders,
+                             quality, recurring, reports)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
@@ -77,6 +77,16 @@ def member_promo_points_asked(spark: SparkSession, base: str) -> DataFrame:
     return loyalty.member_promo_points_asked(t.diner_purchases, t.dishes, t.loyalty_members)
 
 
+def loyalty_points_statement(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return loyalty.loyalty_points_statement(t.diner_purchases, t.dishes, t.loyalty_members)
+
+
+def dishes_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return loyalty.dishes_bought_together(t.diner_purchases, t.dishes)
+
+
 # Pizza orders ---------------------------------------------------------------
 
 
@@ -377,6 +387,16 @@ def final_plan_counts(spark: SparkSession, base: str) -> DataFrame:
     return journeys.final_plan_counts(t.plan_changes)
 
 
+def plan_revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return recurring.plan_revenue_by_month(t.plan_changes, t.plan_prices)
+
+
+def recurring_revenue_movements(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return recurring.recurring_revenue_movements(t.plan_changes, t.plan_prices)
+
+
 def customer_retention_curve(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return journeys.customer_retention_curve(t.plan_changes)
@@ -400,6 +420,10 @@ def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_order_profile(t.pizza_lines, t.deliveries, t.pizza_kinds)
 
 
+def fleet_peak_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.fleet_peak_by_day(Tables(spark, base).deliveries)
+
+
 def runner_hourly_load(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reports.runner_hourly_load(t.pizza_lines, t.deliveries)
@@ -558,6 +582,14 @@ def duration_model(spark: SparkSession, base: str, root: str | None = None) -> D
                     "duration_model")
 
 
+def pizza_demand_forecast(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Save the error on held-out dates and return the forecast of the next four weeks."""
+    t = Tables(spark, base)
+    found = demand.pizza_demand_forecast(t.pizza_lines, t.pizza_kinds)
+    found.errors.write.parquet(f"{root or new_run_dir(spark, 'pizza_demand_forecast')}/errors")
+    return found.forecast
+
+
 def churn_model(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fit the churn model, save it and its held-out AUC, return scored subscribers."""
     return _publish(spark, models.churn_model(Tables(spark, base).plan_changes), root,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.clock import sunday_week, weeks_from
@@ -193,3 +193,49 @@ SELECT r.runner_id, r.registration_date,
 FROM runners r LEFT JOIN work w ON r.runner_id = w.runner_id
 LEFT JOIN waits a ON r.runner_id = a.runner_id
 """
+
+
+def fleet_peak_by_day(deliveries: DataFrame) -> DataFrame:
+    """Per date: runners on the road, the most at one moment, and the first such moment.
+
+    Trips are cut at midnight, and what a runner's earlier trips of the day
+    cover already is cut off, so each runner counts once at any moment. Runners
+    leaving and coming back are then summed per moment and added up per date.
+    """
+    trips = deliveries.where("pickup_time is not null and duration > 0").select(
+        "runner_id", F.col("pickup_time").alias("leaves"),
+        (F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))).alias("returns"))
+    last_day = F.to_date(F.col("returns") - F.expr("INTERVAL '0.000001' SECOND"))
+    days = trips.select("*", F.explode(F.sequence(F.to_date("leaves"), last_day)).alias("trip_date"))
+    pieces = days.select(
+        "runner_id", "trip_date", F.greatest("leaves", F.col("trip_date").cast("timestamp_ntz")).alias("leaves"),
+        F.least("returns", F.date_add("trip_date", 1).cast("timestamp_ntz")).alias("returns"))
+    earlier = (Window.partitionBy("runner_id", "trip_date").orderBy("leaves", "returns")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    apart = (pieces.withColumn("covered", F.max("returns").over(earlier))
+             .withColumn("leaves", F.greatest("leaves", "covered")).where("leaves < returns"))
+    new_runner = F.col("covered").isNull().cast("int")
+    moments = (apart.select("trip_date", F.explode(F.array(
+                   F.struct(F.col("leaves").alias("at"), F.lit(1).alias("change"), new_runner.alias("new")),
+                   F.struct(F.col("returns").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("new")))).alias("m"))
+               .groupBy("trip_date", "m.at").agg(F.sum("m.change").alias("change"), F.sum("m.new").alias("new")))
+    on_road = moments.withColumn("on_road", F.sum("change").over(Window.partitionBy("trip_date").orderBy("at")))
+    return on_road.groupBy("trip_date").agg(
+        F.sum("new").cast("long").alias("runners"), F.max("on_road").cast("long").alias("peak_runners"),
+        F.min_by("at", F.struct(-F.col("on_road"), F.col("at"))).alias("peak_time"))
+
+
+FLEET_PEAK_BY_DAY_SQL = """
+WITH t AS (SELECT runner_id, pickup_time AS a, pickup_time + to_minutes(duration) AS b
+           FROM deliveries WHERE pickup_time IS NOT NULL AND duration > 0),
+d AS (SELECT runner_id, a, b, CAST(unnest(generate_series(date_trunc('day', a),
+             date_trunc('day', b - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS DATE) AS trip_date FROM t),
+p AS (SELECT runner_id, trip_date, greatest(a, CAST(trip_date AS TIMESTAMP)) AS a, b FROM d),
+m AS (SELECT DISTINCT trip_date, a AS moment FROM p),
+c AS (SELECT m.trip_date, m.moment, COUNT(DISTINCT p.runner_id) AS n
+      FROM m JOIN p ON p.trip_date = m.trip_date AND p.a <= m.moment AND m.moment < p.b
+      GROUP BY m.trip_date, m.moment)
+SELECT c.trip_date, (SELECT CAST(COUNT(DISTINCT runner_id) AS BIGINT) FROM p WHERE p.trip_date = c.trip_date) AS runners,
+       CAST(MAX(n) AS BIGINT) AS peak_runners, first(moment ORDER BY n DESC, moment) AS peak_time
+FROM c GROUP BY c.trip_date
+"""

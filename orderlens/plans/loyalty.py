@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.lookup import bounded_broadcast
@@ -273,3 +273,68 @@ GROUP BY p.customer_id
 MEMBER_PROMO_POINTS_SQL = _PROMO_SQL.format(days=7, where="")
 MEMBER_PROMO_POINTS_ASKED_SQL = _PROMO_SQL.format(
     days=6, where="WHERE p.order_date <= DATE '2025-01-31'")
+
+
+def loyalty_points_statement(purchases: DataFrame, dishes: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member and purchase day: amount spent, points earned and the balance so far.
+
+    Days are summed up before they are put in order, so even the busiest
+    member has one row per calendar day in the running balance.
+    """
+    points = promo_points_column(DEFAULT_RATE, DEFAULT_MULTIPLIER, DEFAULT_PROMO_DAYS, DEFAULT_BONUS_PRODUCTS)
+    days = member_items(purchases, dishes, members).groupBy("customer_id", "order_date").agg(
+        F.sum(_amount()).cast("long").alias("spent"), F.sum(points).cast("long").alias("earned"))
+    so_far = Window.partitionBy("customer_id").orderBy("order_date")
+    return days.withColumn("balance", F.sum("earned").over(so_far))
+
+
+LOYALTY_POINTS_STATEMENT_SQL = """
+WITH d AS (SELECT p.customer_id, p.order_date, CAST(SUM(d.price) AS BIGINT) AS spent,
+                  CAST(SUM(d.price * CASE
+                      WHEN m.join_date IS NULL THEN 10
+                      WHEN p.order_date BETWEEN m.join_date AND m.join_date + INTERVAL 7 DAY THEN 20
+                      WHEN p.product_id = 1 THEN 20
+                      ELSE 10 END) AS BIGINT) AS earned
+           FROM diner_purchases p
+           JOIN dishes d ON p.product_id = d.product_id
+           JOIN loyalty_members m ON p.customer_id = m.customer_id
+           GROUP BY p.customer_id, p.order_date)
+SELECT *, CAST(SUM(earned) OVER (PARTITION BY customer_id ORDER BY order_date) AS BIGINT) AS balance FROM d
+"""
+
+
+def dishes_bought_together(purchases: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Pairs of dishes bought by one customer on one day, with the lift over chance.
+
+    Baskets with the same dishes are counted first, so pairs are made once per
+    kind of basket, not once per basket.
+    """
+    bought = daily_items(purchases, dishes)
+    baskets = bought.groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    kinds = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    firsts = kinds.select("n", "items", F.explode("items").alias("product_id"))
+    pairs = (firsts.select("n", "product_id", F.explode("items").alias("other_product_id"))
+             .where("product_id <= other_product_id")
+             .groupBy("product_id", "other_product_id").agg(F.sum("n").alias("baskets")))
+    # A dish paired with itself counts the baskets that hold it.
+    single = pairs.where("product_id = other_product_id").join(dishes.select("product_id", "product_name"), "product_id")
+    one = single.select("product_id", "product_name", F.col("baskets").alias("_one"))
+    other = single.select("other_product_id", F.col("product_name").alias("other_product_name"), F.col("baskets").alias("_other"))
+    every = kinds.agg(F.sum("n")).scalar()
+    lift = F.col("baskets").cast("double") * every / (F.col("_one").cast("double") * F.col("_other"))
+    return (pairs.where("product_id < other_product_id").join(one, "product_id").join(other, "other_product_id")
+            .select("product_id", "product_name", "other_product_id", "other_product_name", "baskets", lift.alias("lift")))
+
+
+DISHES_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT p.customer_id, p.order_date, d.product_id, d.product_name
+           FROM diner_purchases p JOIN dishes d ON p.product_id = d.product_id),
+s AS (SELECT product_id, COUNT(*) AS n FROM b GROUP BY product_id),
+t AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM b))
+SELECT x.product_id, x.product_name, y.product_id AS other_product_id, y.product_name AS other_product_name,
+       CAST(COUNT(*) AS BIGINT) AS baskets,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT n FROM t)
+         / ((SELECT n FROM s WHERE s.product_id = x.product_id) * (SELECT n FROM s WHERE s.product_id = y.product_id)) AS lift
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.order_date = y.order_date AND x.product_id < y.product_id
+GROUP BY x.product_id, x.product_name, y.product_id, y.product_name
+"""

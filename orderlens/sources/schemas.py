@@ -35,6 +35,8 @@ RUNNERS = _schema(("runner_id", LongType()), ("registration_date", DateType()))
 PLAN_CHANGES = _schema(("customer_id", LongType()), ("start_time", TimestampNTZType()),
                        ("seq", LongType()), ("plan_name", StringType()),
                        ("ingested_at", TimestampNTZType()))
+PLAN_PRICES = _schema(("plan_name", StringType()), ("monthly_price", DecimalType(8, 2)),
+                      ("billing_months", IntegerType()))
 
 SCHEMAS: dict[str, StructType] = {
     "dishes": DISHES,
@@ -47,6 +49,7 @@ SCHEMAS: dict[str, StructType] = {
     "deliveries": DELIVERIES,
     "runners": RUNNERS,
     "plan_changes": PLAN_CHANGES,
+    "plan_prices": PLAN_PRICES,
 }
 
 # Declared unique key of each keyed table. plan_changes may repeat a key, but
@@ -70,6 +73,7 @@ LOOKUP_ROW_LIMITS: dict[str, int] = {
     "pizza_kinds": 10_000,
     "recipes": 10_000,
     "toppings": 10_000,
+    "plan_prices": 10_000,
 }
 
 # Tables written by the library.

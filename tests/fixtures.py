@@ -49,6 +49,7 @@ DELIVERIES = [
     (4, 2, None, None, None, " Customer Cancellation "),
 ]
 RUNNERS = [(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8))]
+PRICES = [("trial", Decimal("0.00"), None), ("basic monthly", Decimal("9.90"), 1), ("pro monthly", Decimal("19.90"), 1)]
 JOURNEYS = {1: ["trial", "basic monthly", "pro monthly"], 2: ["trial", "churn"],
             3: ["trial", "pro monthly", "churn"]}
 
@@ -69,7 +70,7 @@ def write_dataset(spark: SparkSession, base: str) -> str:
     tables = {"dishes": DISHES, "loyalty_members": MEMBERS, "diner_purchases": PURCHASES,
               "pizza_kinds": KINDS, "recipes": RECIPES, "toppings": TOPPINGS,
               "pizza_lines": lines, "deliveries": DELIVERIES, "runners": RUNNERS,
-              "plan_changes": plan_change_rows()}
+              "plan_changes": plan_change_rows(), "plan_prices": PRICES}
     for name, rows in tables.items():
         (spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("errorifexists")
          .parquet(os.path.join(base, f"{name}.parquet")))
