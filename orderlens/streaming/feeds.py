@@ -43,7 +43,7 @@ def daily_order_summary(spark: SparkSession, lines_stream: DataFrame, deliveries
                         root: str, available_now: bool = True) -> DataFrame:
     """Daily fact table of orders, pizzas, deliveries, cancellations and revenue,
     partitioned by ``order_date``; each run rewrites only the dates touched by
-    newly received lines."""
+    newly received lines or by deliveries that are new or have changed."""
 
     def to_partials(batch: DataFrame) -> DataFrame:
         per_order = batch.groupBy(calendar_date("order_time").alias("order_date"), "order_id").agg(
@@ -67,7 +67,10 @@ def daily_order_summary(spark: SparkSession, lines_stream: DataFrame, deliveries
 
     job = PartitionRecompute(spark, root, "order_date", to_partials, finish,
                              partials_col="order_month")
+    rerun = job.has_result()
     job.run(lines_stream, available_now)
+    if rerun and available_now:
+        job.refresh()
     return job.result().select("order_date", "orders", "pizzas", "delivered_orders",
                                "cancelled_orders", "revenue")
 

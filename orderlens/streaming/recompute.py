@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderlens.session import shared_dir
+
 BATCH = "batch_id"
 
 
@@ -85,6 +87,10 @@ class PartitionRecompute:
         history = stored.join(coarse, self.partials_col, "left_semi").drop(BATCH)
         result = self.finish(history).join(touched, self.result_col, "left_semi")
         self._result_schema = _with_field_last(result.schema, self.result_col)
+        self._write(result)
+
+    def _write(self, result: DataFrame) -> None:
+        """Replace just the result partitions that ``result`` has rows of."""
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (result.repartition(writers, self.result_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -104,6 +110,23 @@ class PartitionRecompute:
             return query
         return writer.start()
 
+    def has_result(self) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.result_path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def refresh(self) -> None:
+        """Rewrite the partitions whose rows differ from what ``finish`` now gives.
+
+        For results that also depend on a table outside the stream. It reads all
+        partial rows, keeps no state of its own and can be repeated after a stop.
+        """
+        shared_dir(self.spark)
+        fresh = self.finish(self.spark.read.parquet(self.partials_path).drop(BATCH))
+        stored = self.result().select(fresh.columns)
+        changed = fresh.exceptAll(stored).select(self.result_col).distinct().checkpoint()
+        if not changed.isEmpty():
+            self._write(fresh.join(changed, self.result_col, "left_semi"))
+
     def result(self) -> DataFrame:
         reader = self.spark.read
         if self._result_schema is not None:

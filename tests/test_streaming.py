@@ -87,6 +87,20 @@ def test_daily_summary_rewrites_only_touched_dates(spark, landing, tmp_path):
     assert rows(again) == rows(expected)
 
 
+def test_daily_summary_follows_changed_deliveries(spark, landing, tmp_path):
+    root, untouched = str(tmp_path / "daily"), str(tmp_path / "daily/result/order_date=2024-03-01")
+    deliveries = spark.createDataFrame(DELIVERIES[:2] + [(3, 1, None, None, None, None)], SCHEMAS["deliveries"])
+    first = feeds.daily_order_summary(spark, stream(spark, landing, "pizza_lines"), deliveries, root)
+    assert rows(first.where("order_date = '2024-03-02'")) == [(T(2024, 3, 2).date(), 1, 1, 0, 1, 0)]
+    before = sorted(os.listdir(untouched))
+    picked_up = DELIVERIES[:2] + [(3, 1, T(2024, 3, 2, 9, 20), None, None, None)]
+    deliveries = spark.createDataFrame(picked_up, SCHEMAS["deliveries"])
+    result = feeds.daily_order_summary(spark, stream(spark, landing, "pizza_lines"), deliveries, root)
+    assert rows(result) == rows(reports.daily_order_summary(batch(spark, landing, "pizza_lines"), deliveries))
+    assert rows(result.where("order_date = '2024-03-02'")) == [(T(2024, 3, 2).date(), 1, 1, 1, 0, 12)]
+    assert sorted(os.listdir(untouched)) == before
+
+
 def test_volume_and_sessions_absorb_late_lines(spark, landing, tmp_path):
     hours, sessions = str(tmp_path / "hours"), str(tmp_path / "sessions")
     feeds.stream_volume_by_hour(spark, stream(spark, landing, "pizza_lines"), hours)
