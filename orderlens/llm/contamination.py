@@ -1,9 +1,14 @@
-"""Documents that hold benchmark items, word for word or paraphrased, by latent semantic retrieval."""
+"""Documents that hold benchmark items, word for word or paraphrased.
+
+Passages that resemble an item in a latent semantic space, and all that hold
+enough of its words, are compared with it word by word.
+"""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +43,15 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class BenchmarkIndex:
-    """Terms of the items and, once learned, the latent space in which passages are compared with them."""
+    """Terms of the items and, once learned, the latent space in which passages are compared with them.
+
+    ``held[term, item]`` says how often an item has a term.
+    """
     item_ids: list
     items: list[np.ndarray]
     answers: list[int]
     terms: np.ndarray
+    held: np.ndarray = field(init=False)
     weights: np.ndarray = field(default=None)
     weighted: np.ndarray = field(default=None)
     latent: np.ndarray = field(default=None)
@@ -50,6 +59,9 @@ class BenchmarkIndex:
     def __post_init__(self):
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.terms >> _U64(44)] = True
+        self.held = np.zeros((len(self.terms), len(self.items)), dtype=np.uint8)
+        for number, item in enumerate(self.items):
+            self.held[:, number] = np.bincount(item, minlength=len(self.terms))
 
     def hits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place and term of all words that occur in any item, and the bounds of the texts' words."""
@@ -66,9 +78,19 @@ class BenchmarkIndex:
         text = np.searchsorted(bounds, place, side="right") - 1
         return first[text] + (place - bounds[text]) // half, first
 
+    def least_told(self) -> np.ndarray:
+        """Half of the words of each item that have a weight."""
+        return np.maximum(np.ceil((self.weights > 0) @ self.held / 2), 1).astype(self.held.dtype)
+
+    def least_copied(self) -> np.ndarray:
+        """Words of each item that some passage holds if the text has a copy, wherever the copy begins."""
+        sizes = np.array([len(i) for i in self.items])
+        inside = np.minimum(sizes, (PASSAGE_WORDS // 2 + sizes) / 2)
+        return np.ceil(inside - (1 - COPY_SHARE) * sizes - 1e-9).astype(self.held.dtype)
+
     def rows(self) -> np.ndarray:
         """Weighted term vectors of the items, each of length 1."""
-        rows = np.stack([np.bincount(i, minlength=len(self.terms)) for i in self.items]) * self.weights
+        rows = np.multiply(self.held.T, self.weights, dtype=float)
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
@@ -113,6 +135,12 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(fresh) - 1, np.flatnonzero(fresh)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; sorting is much faster here than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[_runs(values)[1]]
+
+
 def _sum_rows(matrix: np.ndarray, rows: np.ndarray, group: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum ``matrix[rows]`` within groups: first rows of all groups, then second ones, and so on."""
     sums = matrix[rows[starts]]
@@ -142,7 +170,7 @@ def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
         own = shared.value
         place, term, bounds = own.hits(batch)
         half, first = own.halves(place, bounds)
-        found = np.bincount(np.unique(half // 2 * terms + term) % terms, minlength=terms + 1)
+        found = np.bincount(_distinct(half // 2 * terms + term) % terms, minlength=terms + 1)
         found[terms] = first[-1] // 2 + 1
         return found
 
@@ -196,36 +224,79 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - state.bit_count()
 
 
-def find_items(index: BenchmarkIndex, texts: list[bytes]):
-    """Yield (text number, item number, share of the item's words found in order) for every leak."""
-    place, term, bounds = index.hits(texts)
-    told = index.weights[term] > 0
-    half, first = index.halves(place[told], bounds)
+def _followed(some: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Places in ``some``, a list of half passages, whose next entry continues the same text."""
+    text = np.searchsorted(first, some, side="right") - 1
+    return np.flatnonzero((some[1:] == some[:-1] + 1) & (text[1:] == text[:-1]))
+
+
+def _alike(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: np.ndarray):
+    """Yield (first half passage, item) arrays of passages that are close to an item in the latent space."""
     row, starts = _runs(half)
     if not len(row):
         return
     some = half[starts]
-    sums = _sum_rows(index.weighted, term[told], row, starts)
-    sizes = np.bincount(row, index.weights[term[told]] ** 2)
-    text_of = np.searchsorted(first, some, side="right") - 1
+    sums = _sum_rows(index.weighted, term, row, starts)
+    sizes = np.bincount(row, index.weights[term] ** 2)
     following = np.zeros_like(sums)
     next_size = np.zeros_like(sizes)
-    joined = np.flatnonzero((some[1:] == some[:-1] + 1) & (text_of[1:] == text_of[:-1]))
+    joined = _followed(some, first)
     following[joined], next_size[joined] = sums[joined + 1], sizes[joined + 1]
-    best: dict[tuple[int, int], float] = {}
-    for vectors, lengths, back in ((sums, sizes, 1), (sums + following, sizes + next_size, 0)):
+    for vectors, lengths in ((sums, sizes), (sums + following, sizes + next_size)):
         for at in range(0, len(vectors), 8192):
             cosine = vectors[at:at + 8192] @ index.latent.T / np.sqrt(lengths[at:at + 8192, None])
-            for passage, item in zip(*np.nonzero(cosine >= CANDIDATE_COSINE)):
-                words, text = index.items[item], text_of[at + passage]
-                start = bounds[text] + (some[at + passage] - first[text]) * (PASSAGE_WORDS // 2)
-                low, high = np.searchsorted(place, [max(bounds[text], start - len(words)), min(bounds[text + 1], start + PASSAGE_WORDS + len(words))])
-                found = term[low:high]
-                share = common_subsequence(words, found) / len(words)
-                answer = words[len(words) - index.answers[item]:]
-                if share >= COPY_SHARE or share >= PARAPHRASE_SHARE and common_subsequence(answer, found) >= ANSWER_SHARE * len(answer):
-                    key = (int(text), int(item))
-                    best[key] = max(best.get(key, 0), share)
+            passage, item = np.nonzero(cosine >= CANDIDATE_COSINE)
+            yield some[at + passage], item
+
+
+def _sharing(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: np.ndarray, least: np.ndarray):
+    """Yield (first half passage, item) arrays of passages that hold ``least`` words of an item, in any order.
+
+    Only the given terms count, all alike, so the rest of the passage can't hide a copy.
+    """
+    terms = len(index.terms)
+    pairs = _distinct(half * terms + term)
+    if not len(pairs):
+        return
+    half, term = np.divmod(pairs, terms)
+    row, starts = _runs(half)
+    some = half[starts]
+    held = _sum_rows(index.held, term, row, starts)
+    # A term of both halves of a passage counts once.
+    fresh = held.copy()
+    again = np.flatnonzero(pairs[np.searchsorted(pairs, pairs - terms)] == pairs - terms)
+    if len(again):
+        group, starts = _runs(row[again])
+        fresh[row[again[starts]]] -= _sum_rows(index.held, term[again], group, starts)
+    joined = _followed(some, first)
+    held[joined] += fresh[joined + 1]
+    passage, item = np.divmod(np.flatnonzero(held >= least), len(least))
+    yield some[passage], item
+
+
+def find_items(index: BenchmarkIndex, texts: list[bytes]):
+    """Yield (text number, item number, share of the item's words found in order) for every leak."""
+    place, term, bounds = index.hits(texts)
+    half, first = index.halves(place, bounds)
+    told = index.weights[term] > 0
+    candidates = chain(_alike(index, half[told], term[told], first),
+                       _sharing(index, half[told], term[told], first, index.least_told()),
+                       _sharing(index, half, term, first, index.least_copied()))
+    best: dict[tuple[int, int], float] = {}
+    seen = set()
+    for halves, items in candidates:
+        for at, text, item in zip(halves.tolist(), (np.searchsorted(first, halves, side="right") - 1).tolist(), items.tolist()):
+            if (at, item) in seen:
+                continue
+            seen.add((at, item))
+            words = index.items[item]
+            start = bounds[text] + (at - first[text]) * (PASSAGE_WORDS // 2)
+            low, high = np.searchsorted(place, [max(bounds[text], start - len(words)), min(bounds[text + 1], start + PASSAGE_WORDS + len(words))])
+            found = term[low:high]
+            share = common_subsequence(words, found) / len(words)
+            answer = words[len(words) - index.answers[item]:]
+            if share >= COPY_SHARE or share >= PARAPHRASE_SHARE and common_subsequence(answer, found) >= ANSWER_SHARE * len(answer):
+                best[text, item] = max(best.get((text, item), 0), share)
     yield from ((text, item, share) for (text, item), share in best.items())
 
 

@@ -138,6 +138,19 @@ def test_benchmark_copies_are_found_and_others_left(spark, docs, empty):
     assert contamination.contaminated(spark, empty, benchmark).count() == 0
 
 
+def test_benchmark_copies_that_many_texts_share_are_found(spark):
+    """Frequent words of the copied item have little weight, those of the other items around it have much."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    shared, rare = words[:20], words[20:1020]
+    items = [" ".join(shared), *(" ".join(rare[i:i + 20]) for i in range(0, 1000, 20))]
+    texts = [" ".join([*rng.sample(rare, 20), *shared, *rng.sample(rare, 20)]) for _ in range(300)]
+    texts += [" ".join(rng.choices(words[1020:], k=60)) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.contaminated(spark, docs, benchmark).collect()} == {(i, 0) for i in range(300)}
+
+
 def test_shards_keep_their_law(docs, texts, empty):
     rows = sharding.shard_documents(docs, 5).collect()
     for shard in range(5):
