@@ -1,7 +1,8 @@
 """Documents that hold benchmark items, word for word or paraphrased.
 
-Passages that resemble an item in a latent semantic space, and all that hold
-enough of its words, are compared with it word by word.
+Long items are cut into pieces of passage length. Passages that resemble a piece
+in a latent semantic space, and all that hold enough of its words, are compared
+with the whole item word by word.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from orderlens.llm.words import byte_chunks, word_hashes
 PASSAGE_WORDS = 64
 #: Least cosine of a passage and an item for a closer look.
 CANDIDATE_COSINE = 0.35
-#: Terms in a larger share of passages say little; an item keeps its rarest ones in any case.
+#: Terms in a larger share of passages say little; a piece of an item keeps its rarest ones in any case.
 COMMON_SHARE = 0.01
 RAREST_TERMS = 8
 #: Shares of an item's words, in order, that prove a copy, and that suffice if its answer is there too.
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.5, 0.5
-#: Items that share one latent space, and directions in it beyond one for each item.
-ITEMS_AT_ONCE, SPARE_DIRECTIONS = 1000, 56
+#: Pieces of items that share one latent space, and directions in it beyond one for each piece.
+PIECES_AT_ONCE, SPARE_DIRECTIONS = 1000, 56
 #: Numbers that travel in one row, and groups of tasks whose sums are added first.
 _BLOCK, _GROUPS = 1 << 17, 64
 _U64 = np.uint64
@@ -41,16 +42,23 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([t.translate(_MARKS) for t in texts])
 
 
+def _piece_count(words: int) -> int:
+    return -(-words // PASSAGE_WORDS)
+
+
 @dataclass
 class BenchmarkIndex:
     """Terms of the items and, once learned, the latent space in which passages are compared with them.
 
-    ``held[term, item]`` says how often an item has a term.
+    ``pieces`` are the items, cut where they are longer than a passage, ``owner``
+    has the item of each, and ``held[term, piece]`` says how often it has a term.
     """
     item_ids: list
     items: list[np.ndarray]
     answers: list[int]
     terms: np.ndarray
+    pieces: list[np.ndarray] = field(init=False)
+    owner: np.ndarray = field(init=False)
     held: np.ndarray = field(init=False)
     weights: np.ndarray = field(default=None)
     weighted: np.ndarray = field(default=None)
@@ -59,9 +67,12 @@ class BenchmarkIndex:
     def __post_init__(self):
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.terms >> _U64(44)] = True
-        self.held = np.zeros((len(self.terms), len(self.items)), dtype=np.uint8)
-        for number, item in enumerate(self.items):
-            self.held[:, number] = np.bincount(item, minlength=len(self.terms))
+        cuts = [np.array_split(item, _piece_count(len(item))) for item in self.items]
+        self.pieces = [piece for own in cuts for piece in own]
+        self.owner = np.repeat(np.arange(len(cuts)), [len(own) for own in cuts])
+        self.held = np.zeros((len(self.terms), len(self.pieces)), dtype=np.uint8)
+        for number, piece in enumerate(self.pieces):
+            self.held[:, number] = np.bincount(piece, minlength=len(self.terms))
 
     def hits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place and term of all words that occur in any item, and the bounds of the texts' words."""
@@ -79,17 +90,17 @@ class BenchmarkIndex:
         return first[text] + (place - bounds[text]) // half, first
 
     def least_told(self) -> np.ndarray:
-        """Half of the words of each item that have a weight."""
+        """Half of the words of each piece that have a weight."""
         return np.maximum(np.ceil((self.weights > 0) @ self.held / 2), 1).astype(self.held.dtype)
 
     def least_copied(self) -> np.ndarray:
-        """Words of each item that some passage holds if the text has a copy, wherever the copy begins."""
-        sizes = np.array([len(i) for i in self.items])
+        """Words of each piece that some passage holds if the text has a copy, wherever the copy begins."""
+        sizes = np.array([len(piece) for piece in self.pieces])
         inside = np.minimum(sizes, (PASSAGE_WORDS // 2 + sizes) / 2)
         return np.ceil(inside - (1 - COPY_SHARE) * sizes - 1e-9).astype(self.held.dtype)
 
     def rows(self) -> np.ndarray:
-        """Weighted term vectors of the items, each of length 1."""
+        """Weighted term vectors of the pieces, each of length 1."""
         rows = np.multiply(self.held.T, self.weights, dtype=float)
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -177,12 +188,12 @@ def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
     counts = _sum_arrays(texts, occurrences, terms + 1)
     passages, counts = max(counts[-1], 1), counts[:-1]
     keep = counts <= COMMON_SHARE * passages
-    for item in index.items:
-        distinct = np.unique(item)
+    for piece in index.pieces:
+        distinct = np.unique(piece)
         keep[distinct[np.argsort(counts[distinct], kind="stable")[:RAREST_TERMS]]] = True
     index.weights = np.where(keep, np.log(1 + passages / (counts + 1)), 0).astype(np.float32)
 
-    rank = min(terms, len(index.items) + SPARE_DIRECTIONS)
+    rank = min(terms, len(index.pieces) + SPARE_DIRECTIONS)
     probe = np.random.default_rng(7).standard_normal((terms, rank)).astype(np.float32)
     shared = texts.sparkSession.sparkContext.broadcast((index, probe * index.weights[:, None]))
 
@@ -231,7 +242,7 @@ def _followed(some: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _alike(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: np.ndarray):
-    """Yield (first half passage, item) arrays of passages that are close to an item in the latent space."""
+    """Yield (first half passage, piece) arrays of passages that are close to a piece in the latent space."""
     row, starts = _runs(half)
     if not len(row):
         return
@@ -245,12 +256,12 @@ def _alike(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: np.
     for vectors, lengths in ((sums, sizes), (sums + following, sizes + next_size)):
         for at in range(0, len(vectors), 8192):
             cosine = vectors[at:at + 8192] @ index.latent.T / np.sqrt(lengths[at:at + 8192, None])
-            passage, item = np.nonzero(cosine >= CANDIDATE_COSINE)
-            yield some[at + passage], item
+            passage, piece = np.nonzero(cosine >= CANDIDATE_COSINE)
+            yield some[at + passage], piece
 
 
 def _sharing(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: np.ndarray, least: np.ndarray):
-    """Yield (first half passage, item) arrays of passages that hold ``least`` words of an item, in any order.
+    """Yield (first half passage, piece) arrays of passages that hold ``least`` words of a piece, in any order.
 
     Only the given terms count, all alike, so the rest of the passage can't hide a copy.
     """
@@ -270,8 +281,8 @@ def _sharing(index: BenchmarkIndex, half: np.ndarray, term: np.ndarray, first: n
         fresh[row[again[starts]]] -= _sum_rows(index.held, term[again], group, starts)
     joined = _followed(some, first)
     held[joined] += fresh[joined + 1]
-    passage, item = np.divmod(np.flatnonzero(held >= least), len(least))
-    yield some[passage], item
+    passage, piece = np.divmod(np.flatnonzero(held >= least), len(least))
+    yield some[passage], piece
 
 
 def find_items(index: BenchmarkIndex, texts: list[bytes]):
@@ -284,14 +295,18 @@ def find_items(index: BenchmarkIndex, texts: list[bytes]):
                        _sharing(index, half, term, first, index.least_copied()))
     best: dict[tuple[int, int], float] = {}
     seen = set()
-    for halves, items in candidates:
-        for at, text, item in zip(halves.tolist(), (np.searchsorted(first, halves, side="right") - 1).tolist(), items.tolist()):
-            if (at, item) in seen:
-                continue
-            seen.add((at, item))
+    for halves, pieces in candidates:
+        texts_of = np.searchsorted(first, halves, side="right") - 1
+        for at, text, item in zip((halves - first[texts_of]).tolist(), texts_of.tolist(), index.owner[pieces].tolist()):
             words = index.items[item]
-            start = bounds[text] + (at - first[text]) * (PASSAGE_WORDS // 2)
-            low, high = np.searchsorted(place, [max(bounds[text], start - len(words)), min(bounds[text + 1], start + PASSAGE_WORDS + len(words))])
+            # Neighbouring passages with pieces of one long item are looked at together.
+            step = max(len(words) // PASSAGE_WORDS, 1)
+            if (text, at // step, item) in seen:
+                continue
+            seen.add((text, at // step, item))
+            start = bounds[text] + at // step * step * (PASSAGE_WORDS // 2)
+            end = start + (step + 1) * (PASSAGE_WORDS // 2)
+            low, high = np.searchsorted(place, [max(bounds[text], start - len(words)), min(bounds[text + 1], end + len(words))])
             found = term[low:high]
             share = common_subsequence(words, found) / len(words)
             answer = words[len(words) - index.answers[item]:]
@@ -309,14 +324,14 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     the document has in order; documents without a leak have no row. Null and
     empty texts match nothing. An item's last sentence is its answer.
 
-    The benchmark is handled in blocks of items that fit into every task; the
-    documents are read three times per block and never move.
+    The benchmark is handled in blocks of whole items that fit into every task;
+    the documents are read three times per block and never move.
     """
     items = benchmark.where("text is not null").select("item_id", "text").orderBy("item_id", "text")
     texts = docs.select("doc_id", text_bytes().alias("body"))
     kinds = dict(texts.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double"
-    found, block = spark.createDataFrame([], schema), []
+    found, block, held = spark.createDataFrame([], schema), [], 0
 
     def search(block: list) -> DataFrame:
         index = _index(block)
@@ -337,8 +352,10 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
         return texts.mapInArrow(look, schema)
 
     for row in items.toLocalIterator():
-        if len(_words([row["text"].encode()])[0]):
+        pieces = _piece_count(len(_words([row["text"].encode()])[0]))
+        if block and held + pieces > PIECES_AT_ONCE:
+            found, block, held = found.union(search(block)), [], 0
+        if pieces:
             block.append(row)
-        if len(block) == ITEMS_AT_ONCE:
-            found, block = found.union(search(block)), []
+            held += pieces
     return found.union(search(block)) if block else found

@@ -151,6 +151,20 @@ def test_benchmark_copies_that_many_texts_share_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in contamination.contaminated(spark, docs, benchmark).collect()} == {(i, 0) for i in range(300)}
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 6))) for _ in range(20_000)]
+    items = [rng.choices(words, k=k) for k in (20, 700, 2500)]
+    noise = [rng.choices(words, k=3000) for _ in range(40)]
+    changed = [w if i % 10 else "changed" for i, w in enumerate(items[2])]
+    texts = [*noise, *(noise[i][:777] + items[i] + noise[i][777:] for i in range(3)), changed, items[2][:1000]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in contamination.contaminated(spark, docs, benchmark).collect()}
+    assert found.keys() == {(40, 0), (41, 1), (42, 2), (43, 2)}
+    assert found[41, 1] == found[42, 2] == 1 and found[43, 2] >= 0.9
+
+
 def test_shards_keep_their_law(docs, texts, empty):
     rows = sharding.shard_documents(docs, 5).collect()
     for shard in range(5):
