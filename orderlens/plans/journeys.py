@@ -191,6 +191,41 @@ _CHURN_SCHEMA = StructType([StructField("plan_name", StringType()),
                             StructField("churn_probability", DoubleType())])
 
 
+def _eliminate_plans(transitions: pd.DataFrame, plans: list) -> np.ndarray:
+    """Chance of churn from each plan, by taking plans out of the chain one after the other.
+
+    The ways into a plan are joined to the ways out of it, and those back to
+    itself are left out. Nothing is subtracted, so rare churn keeps its digits.
+    Plans with few neighbours go first, which keeps the chain sparse.
+    """
+    ways = {p: {} for p in plans}
+    into = {p: set() for p in plans}
+    for plan, following, n in transitions[["plan_name", "next_plan", "n"]].itertuples(index=False):
+        following = following if following in ways or following == CHURN else None
+        if following != plan:
+            ways[plan][following] = ways[plan].get(following, 0.0) + float(n)
+            if following in into:
+                into[following].add(plan)
+    order = sorted(plans, key=lambda p: len(ways[p]) * len(into[p]))
+    for plan in order:
+        out = sum(ways[plan].values())
+        for before in into[plan]:
+            through = ways[before].pop(plan)
+            for following, n in ways[plan].items():
+                if following != before:
+                    ways[before][following] = ways[before].get(following, 0.0) + through * n / out
+                    if following in into:
+                        into[following].add(before)
+        for following in ways[plan]:
+            if following in into:
+                into[following].discard(plan)
+    chance = {CHURN: 1.0, None: 0.0}
+    for plan in reversed(order):
+        out = sum(ways[plan].values())
+        chance[plan] = sum(n * chance[q] for q, n in ways[plan].items()) / out if out else 0.0
+    return np.array([chance[p] for p in plans])
+
+
 def solve_absorption(transitions: pd.DataFrame) -> pd.DataFrame:
     """Probability of eventually reaching churn from each plan.
 
@@ -216,6 +251,8 @@ def solve_absorption(transitions: pd.DataFrame) -> pd.DataFrame:
         solution = further
         if done:
             break
+    else:
+        solution = _eliminate_plans(known, plans)
     return pd.DataFrame({"plan_name": plans,
                          "events": [int(events[p]) for p in plans],
                          "churn_probability": np.clip(solution, 0.0, 1.0)})

@@ -139,3 +139,10 @@ def test_churn_probability_over_many_plans():
     rows = [(a, b, 1) for a, b in zip(names, names[1:])] + [(names[-1], "churn", 1), (names[-1], None, 3)]
     solved = journeys.solve_absorption(pd.DataFrame(rows, columns=["plan_name", "next_plan", "n"]))
     assert len(solved) == 1200 and np.allclose(solved["churn_probability"], 0.25)
+
+
+def test_churn_probability_when_churn_and_last_events_are_rare():
+    rows = [("a", "b", 10**9), ("b", "a", 10**9), ("b", "c", 5), ("c", "a", 4), ("c", "churn", 1), ("a", None, 3), ("d", "d", 7), ("d", "a", 1)]
+    solved = journeys.solve_absorption(pd.DataFrame(rows, columns=["plan_name", "next_plan", "n"])).set_index("plan_name")["churn_probability"]
+    assert solved[["a", "b", "d"]].to_numpy() == pytest.approx([0.25] * 3, abs=1e-6)
+    assert solved["c"] == pytest.approx(0.2 + 0.8 * 0.25, abs=1e-6)
