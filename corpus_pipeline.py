@@ -21,12 +21,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates, once.
-
-    Documents without a doc_id go, since no group can name them.
-    """
-    kept = minhash.near_duplicates(spark, docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest doc_id of every group of near duplicates; those without a doc_id come last."""
+    rows = _numbered(spark, docs)
+    groups = minhash.near_duplicates(spark, rows.select(F.col("_number").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_number"))
+    return rows.join(kept, "_number", "left_semi").select(_columns(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = contamination.contaminated(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _numbered(spark, docs)
+    leaks = contamination.contaminated(
+        spark, rows.select(F.col("_number").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = leaks.select(F.col("doc_id").alias("_number")).distinct()
+    return rows.join(found, "_number", "left_anti").select(_columns(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _columns(docs: DataFrame) -> list:
     return [F.col(f"`{c}`") for c in docs.columns]
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_number``, which tells documents apart and has the order of their doc_id.
+
+    It is the doc_id itself if every document has one of its own. Otherwise rows
+    that repeat both doc_id and text go, and the others are counted through.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_number", F.col("doc_id"))
+    rows = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    return Workspace(spark, "document-numbers").keep(rows.withColumn("_number", F.monotonically_increasing_id()), "documents")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import (byte_bpe, contamination, language, likelihood, minhash, quality, range_coder, sharding,
                            suffixes, token_files, vectors)
 
@@ -230,3 +231,15 @@ def test_likelihood_counts_and_probabilities(spark, docs, texts, empty):
     assert likelihood.score_texts(spark, empty.withColumn("learn", learn)).count() == 0
     unlearned = likelihood.score_texts(spark, docs.withColumn("learn", F.lit(False))).collect()
     assert all(r.n_known == 0 and np.isfinite(r.score) for r in unlearned)
+
+
+def test_pipeline_keeps_unique_texts_without_an_id_of_their_own(spark, scratch_dir):
+    rng = random.Random(3)
+    a, b, c, d, item = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(5))
+    docs = spark.createDataFrame([(1, a), (2, b), (2, c), (2, c), (None, d), (None, a), (None, item), (3, b), (2, item + " end")], "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in once) == sorted([(1, a), (2, b), (2, c), (0, d), (2, item + " end")])
+    folder = f"{scratch_dir}/unclear-ids"
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs, folder).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in clean) == sorted([(1, a), (2, b), (2, c), (0, d), (0, a), (3, b)])
