@@ -202,6 +202,20 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.identify_languages(docs, language.fit_languages(empty)).select("lang_pred").distinct().count() == 1
 
 
+def test_languages_that_differ_in_rare_letters_are_told_apart(spark):
+    """Two made-up languages share 60 frequent signs and differ in one rare letter."""
+    rng = random.Random(6)
+    common = "abcdefghijklmnopqrstuvwxyz0123456789!#$%&()*+,-./:;<=>?@[]^_{|}~"
+    rows = [(i, "".join(rng.choices(common, k=300)) + " " + "éè"[i % 2] * 3, "ab"[i % 2]) for i in range(200)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(made.where("doc_id < 150"))
+    # The probabilities of what can follow a text add up to at most its own.
+    longer = sum(2.0 ** -model.code_lengths(b"ab" + bytes([x]))[0] for x in range(32, 256) if not 65 <= x <= 90)
+    assert longer <= 2.0 ** -model.code_lengths(b"ab")[0] * 1.0001
+    found = language.identify_languages(made.where("doc_id >= 150"), model).collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 48
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(2)
