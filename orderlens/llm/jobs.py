@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, contamination, language, likelihood, minhash, quality, sharding, suffixes, token_files, vectors
+from orderlens.llm import (byte_bpe, contamination, language, likelihood, minhash, mixing, quality, search, sharding, suffixes, token_files,
+                           vectors)
 from orderlens.session import new_run_dir
 
 
@@ -79,3 +80,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return contamination.contaminated(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes from every document; sources weigh 3, 1 and 2 in turn."""
+    docs = table(spark, folder, "documents")
+    names = sorted((row["source"] for row in docs.select("source").distinct().collect()), key=lambda name: (name is None, name))
+    return mixing.mix_sources(spark, docs, {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}).select(
+        "doc_id", "size", "source_size", "target", "taken")
