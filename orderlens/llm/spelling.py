@@ -10,8 +10,11 @@ found by sorting turned words, never by comparing all words.
 from __future__ import annotations
 
 from collections import Counter
+from operator import ne
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ LEAST_LETTERS = 7
 #: A word needs so many occurrences, and its usual form this many times more.
 LEAST_COUNT, USUAL_RATIO = 2, 10
 #: Distinct words that a task counts before it passes them on.
-_COUNTED_AT_ONCE = 500_000
+_COUNTED_AT_ONCE = 200_000
 _END = "$"
 # In Latin-1, letters are A-Z, a-z and the characters from À on. A-Z become a-z, all others but letters become blanks.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
@@ -60,25 +63,59 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
 
 
 def _turned(words: DataFrame) -> DataFrame:
-    """Every word under all of its keys.
+    """Every word under all of its keys: ``key, word, n, kind``.
 
-    ``whole`` rows hold the word itself, for words with one letter more. The
-    others lack one letter; ``first`` is false where the letter before it is the
-    same, since dropping either of them gives the same shorter word.
+    Rows of kind 2 hold the word as a whole, to meet words with one letter more. The
+    others lack one letter; kind 0 lacks one that follows an equal letter, so the
+    same shorter word comes from dropping the letter before it, which has kind 1.
     """
-    word = F.col("word")
-
-    def turn(at, skipped: int):
-        return F.concat(F.substr(word, at + 1 + skipped), F.lit(_END), F.substr(word, F.lit(1), at))
-
-    def letter(at):
-        return F.substr(word, at, F.lit(1))
-
-    lacking = F.transform(F.sequence(F.lit(0), F.length(word) - 1), lambda at: F.struct(
-        turn(at, 1).alias("key"), F.lit(False).alias("whole"), ((at == 0) | (letter(at) != letter(at + 1))).alias("first")))
-    whole = F.transform(F.sequence(F.lit(0), F.length(word)), lambda at: F.struct(
-        turn(at, 0).alias("key"), F.lit(True).alias("whole"), F.lit(False).alias("first")))
-    return words.select("word", "n", F.inline(F.concat(lacking, whole)))
+    def turn(batches):
+        for batch in batches:
+            keys, kinds, sizes = [], [], []
+            for word in batch.column("word").to_pylist():
+                size, ring = len(word), f"{word}{_END}{word}"
+                keys += [ring[i:i + size] for i in range(1, size + 1)]
+                keys += [ring[i:i + size + 1] for i in range(size + 1)]
+                kinds += [1, *map(ne, word, word[1:])]
+                kinds += [2] * (size + 1)
+                sizes.append(2 * size + 1)
+            own = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), batch.column("word").take(own), batch.column("n").take(own), pa.array(np.array(kinds, dtype=np.int32))],
+                names=["key", "word", "n", "kind"])
+
+    return words.select("word", "n").mapInArrow(turn, "key string, word string, n long, kind int")
+
+
+def _nth(rows: np.ndarray, group: np.ndarray, groups: int, none: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows in order of their groups: how many each group has, its first and its second one."""
+    count = np.bincount(group[rows], minlength=groups)
+    start = np.cumsum(count) - count
+    padded = np.append(rows, [none, none])
+    return count, np.where(count > 0, padded[start], none), np.where(count > 1, padded[np.minimum(start + 1, len(rows))], none)
+
+
+def _scan(members: pa.Table) -> list[pa.RecordBatch]:
+    """What the words of whole groups learn from each other; rows are sorted by key, and the best words come first.
+
+    A member looks at the best of the others, not at every pair.
+    """
+    key = members.column("key").combine_chunks()
+    fresh = np.concatenate([[True], pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)])
+    group = np.cumsum(fresh) - 1
+    shared = np.flatnonzero(np.bincount(group)[group] > 1)
+    members, group = members.take(pa.array(shared)), np.unique(group[shared], return_inverse=True)[1]
+    kind, none, groups = members.column("kind").to_numpy(), len(shared), int(group.max(initial=-1)) + 1
+    (lacking, best, second), (longer, best_longer, _), (whole, shorter, _) = (
+        _nth(np.flatnonzero(chosen), group, groups, none) for chosen in (kind < 2, kind == 1, kind == 2))
+    row = np.arange(none)
+    other = np.where(best[group] == row, second[group], best[group])
+    other = np.where(kind == 1, np.minimum(other, shorter[group]), np.where(kind == 2, best_longer[group], other))
+    links = np.where(kind == 2, longer[group], lacking[group] - 1 + np.where(kind == 1, whole[group], 0))
+    found = np.flatnonzero(links > 0)
+    mine, theirs = members.take(pa.array(found)), members.take(pa.array(other[found]))
+    return pa.table([mine.column("word"), pa.array(links[found], pa.int64()), theirs.column("word"), theirs.column("n")],
+                    names=["word", "n_near", "best", "best_n"]).combine_chunks().to_batches()
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -87,28 +124,25 @@ def near_words(words: DataFrame) -> DataFrame:
     ``best`` is a struct of ``less``, the negative count, and ``word``; the
     smallest such struct wins, so ties go to the first word in code-point order.
     A key has at most one word per letter and one whole word, however large the
-    vocabulary is. Each member looks at the best of the others, not at every pair.
+    vocabulary is, so the groups that tasks scan are small.
     """
-    members = (_turned(words).groupBy("key")
-               .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "word", "whole", "first"))).alias("members"))
-               .where(F.size("members") > 1))
-
-    def plain(entries):
-        return F.transform(entries, lambda m: F.struct(m["less"].alias("less"), m["word"].alias("word")))
-
-    groups = members.select(
-        "members", plain(F.filter("members", lambda m: ~m["whole"])).alias("lacking"),
-        plain(F.filter("members", lambda m: m["first"])).alias("longer"), plain(F.filter("members", lambda m: m["whole"])).alias("shorter"))
-    own = groups.select("lacking", "longer", "shorter", F.explode("members").alias("own"))
-    # The first entry of the group is the best one, unless it is the word itself.
-    other = F.when(F.get("lacking", F.lit(0))["word"] == F.col("own.word"), F.get("lacking", F.lit(1))).otherwise(F.get("lacking", F.lit(0)))
-    shorter = F.when(F.col("own.first"), F.get("shorter", F.lit(0)))
-    near = own.select(
-        F.col("own.word").alias("word"),
-        F.when(F.col("own.whole"), F.size("longer"))
-        .otherwise(F.size("lacking") - 1 + F.when(F.col("own.first"), F.size("shorter")).otherwise(0)).alias("n_near"),
-        F.when(F.col("own.whole"), F.get("longer", F.lit(0))).otherwise(F.least(other, shorter)).alias("best"))
-    return near.where("n_near > 0").groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
+    def scan(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            key = table.column("key")
+            # The last group may go on in the next batch.
+            open_from = pc.index(key, key[-1]).as_py() if len(key) else 0
+            held = table.slice(open_from)
+            if open_from:
+                yield from _scan(table.slice(0, open_from))
+        if held is not None and held.num_rows:
+            yield from _scan(held)
+
+    return (_turned(words).repartition("key").sortWithinPartitions("key", F.col("n").desc(), "word")
+            .mapInArrow(scan, "word string, n_near long, best string, best_n long")
+            .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("best_n")).alias("less"), F.col("best").alias("word"))).alias("best")))
 
 
 def spelling_variants(spark: SparkSession, words: DataFrame, ratio: int = USUAL_RATIO) -> DataFrame:
