@@ -29,8 +29,12 @@ COMMON_SHARE = 0.01
 RAREST_TERMS = 8
 #: Shares of an item's words, in order, that prove a copy, and that suffice if its answer is there too.
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.5, 0.5
-#: Pieces of items that share one latent space, and directions in it beyond one for each piece.
-PIECES_AT_ONCE, SPARE_DIRECTIONS = 1000, 56
+#: Those words must lie within a stretch of about this many times the item's length. In ordinary text, the words of
+#: a short item soon turn up in order by chance, so a paraphrase has CHANCE_WORDS words more, and items of fewer
+#: than EXACT_WORDS words only count word for word.
+SPREAD, CHANCE_WORDS, EXACT_WORDS = 1.5, 3, 12
+#: Pieces of items that share one latent space, and directions in it.
+PIECES_AT_ONCE, DIRECTIONS = 1000, 128
 #: Numbers that travel in one row, and groups of tasks whose sums are added first.
 _BLOCK, _GROUPS = 1 << 17, 64
 _U64 = np.uint64
@@ -193,7 +197,7 @@ def learn_latent_space(texts: DataFrame, index: BenchmarkIndex) -> None:
         keep[distinct[np.argsort(counts[distinct], kind="stable")[:RAREST_TERMS]]] = True
     index.weights = np.where(keep, np.log(1 + passages / (counts + 1)), 0).astype(np.float32)
 
-    rank = min(terms, len(index.pieces) + SPARE_DIRECTIONS)
+    rank = min(terms, DIRECTIONS)
     probe = np.random.default_rng(7).standard_normal((terms, rank)).astype(np.float32)
     shared = texts.sparkSession.sparkContext.broadcast((index, probe * index.weights[:, None]))
 
@@ -235,6 +239,29 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - state.bit_count()
 
 
+def share_found(item: np.ndarray, answer: int, words: np.ndarray, places: np.ndarray) -> float:
+    """Share of the item's words that a text has in order and close together; 0 if that doesn't prove a leak.
+
+    ``words`` are the terms of some benchmark item in a part of the text, at
+    ``places``. The last ``answer`` words of the item are its answer.
+    """
+    size = len(item)
+    if size < EXACT_WORDS:
+        whole = np.flatnonzero(words[:len(words) - size + 1] == item[0]) if len(words) >= size else []
+        return float(any(places[i + size - 1] - places[i] == size - 1 and (words[i:i + size] == item).all() for i in whole))
+    least = min(COPY_SHARE * size, PARAPHRASE_SHARE * size + CHANCE_WORDS)
+    if common_subsequence(item, words) < least:
+        return 0.0
+    best = 0.0
+    starts = np.arange(places[0], max(places[-1] - SPREAD * size, places[0]) + size // 8 + 1, size // 8)
+    for low, high in zip(*np.searchsorted(places, [starts, starts + SPREAD * size])):
+        if high - low >= max(least, best * size):
+            found = common_subsequence(item, words[low:high])
+            if found >= COPY_SHARE * size or found >= least and common_subsequence(item[size - answer:], words[low:high]) >= ANSWER_SHARE * answer:
+                best = max(best, found / size)
+    return best
+
+
 def _followed(some: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Places in ``some``, a list of half passages, whose next entry continues the same text."""
     text = np.searchsorted(first, some, side="right") - 1
@@ -307,10 +334,8 @@ def find_items(index: BenchmarkIndex, texts: list[bytes]):
             start = bounds[text] + at // step * step * (PASSAGE_WORDS // 2)
             end = start + (step + 1) * (PASSAGE_WORDS // 2)
             low, high = np.searchsorted(place, [max(bounds[text], start - len(words)), min(bounds[text + 1], end + len(words))])
-            found = term[low:high]
-            share = common_subsequence(words, found) / len(words)
-            answer = words[len(words) - index.answers[item]:]
-            if share >= COPY_SHARE or share >= PARAPHRASE_SHARE and common_subsequence(answer, found) >= ANSWER_SHARE * len(answer):
+            share = share_found(words, index.answers[item], term[low:high], place[low:high])
+            if share:
                 best[text, item] = max(best.get((text, item), 0), share)
     yield from ((text, item, share) for (text, item), share in best.items())
 
@@ -322,7 +347,8 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     ``text``; other columns are ignored. Returns ``doc_id, item_id, share`` for
     every document and item found in it, with the share of the item's words that
     the document has in order; documents without a leak have no row. Null and
-    empty texts match nothing. An item's last sentence is its answer.
+    empty texts match nothing. An item's last sentence is its answer. Items of
+    fewer than ``EXACT_WORDS`` words are found word for word only.
 
     The benchmark is handled in blocks of whole items that fit into every task;
     the documents are read three times per block and never move.

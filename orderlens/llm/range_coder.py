@@ -1,15 +1,16 @@
 """Compression of token ids by an adaptive context-mixing range coder.
 
-A block of ids is coded on its own: all statistics start afresh, and a checksum
-covers the ids. Its ids are cut into equal lanes that advance together, one id
-per lane and step, so that every step is a few array operations. The lanes share
-their statistics, which both sides can rebuild from the ids of earlier steps.
-
-Three predictions are mixed for every id: the id last seen after the two ids
-before it (order 2), the one last seen after the id before it (order 1), and the
-frequencies of all ids so far (order 0). The first two get the share of the
-probability that such predictions have earned so far; the frequencies divide the
-rest.
+Ids are coded in frames, each on its own: all statistics start afresh, and a
+checksum covers the ids. The ids of a frame are cut into equal lanes that advance
+together, one id per lane and step, so that every step is a few array operations.
+The lanes share their statistics, which both sides rebuild from the ids of earlier
+steps whenever the number of steps has doubled.
+
+Three predictions divide the probability of the next id. The id that most often
+followed the two ids before it (order 2) gets the share that such predictions
+have earned so far. All ids seen after the one before it (order 1) share the rest
+by their counts, less what new followers need. Those are coded by the frequencies
+of all ids (order 0).
 """
 
 from __future__ import annotations
@@ -21,148 +22,261 @@ import numpy as np
 
 _U64 = np.uint64
 _SCALE = 30
-_TOTAL = 1 << _SCALE
+_TOTAL = _U64(1 << _SCALE)
 _LOW = _U64(1 << 32)
-_HEADER = struct.Struct("<4sIIII")
-_MAGIC = b"TOK1"
+_HEADER = struct.Struct("<4sIIIII")
+_MAGIC = b"TOK2"
 LANES = 4096
-#: Steps between two updates of the id frequencies.
-_REFRESH = 16
+#: Ids of one frame at most, and the largest vocabulary; with these, no id can get an interval of width 0.
+FRAME_IDS, MOST_IDS = 1 << 20, 1 << 22
 _PAIRS = 1 << 18
-_MOST = 350_000
-
-
-class _Mixer:
-    """What both coder and decoder know before each step."""
-
-    def __init__(self, lanes: int, ids: int):
-        self.ids = ids
-        # The id seen last in each context, times 4, plus how far to trust it (0 to 3); ``ids`` stands for none.
-        self.after_one, self.after_two = np.full(ids + 1, 4 * ids, dtype=np.int32), np.full(_PAIRS, 4 * ids, dtype=np.int32)
-        self.hits_one, self.hits_two = np.tile([[1], [3]], (1, 4)), np.tile([[1], [3]], (1, 4))
-        self.last, self.before = np.full(lanes, ids), np.full(lanes, ids)
-        self.counts, self.pending, self.steps = np.ones(ids, dtype=np.int64), [], 0
-        self._refresh()
-
-    def _refresh(self) -> None:
-        """Take the ids of the latest steps into the frequencies; old ones fade when the sum is full."""
-        if self.pending:
-            self.counts += 4 * np.bincount(np.concatenate(self.pending), minlength=self.ids)
-            while self.counts.sum() > self.ids + _MOST:
-                self.counts = (self.counts - 1) // 2 + 1
-        self.pending = []
+_LEVELS = 16
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the runs of equal values in a sorted array."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    return starts, np.diff(np.append(starts, len(values)))
+
+
+class _Predictor:
+    """What both coder and decoder know from the steps before."""
+
+    def __init__(self, lanes: int, size: int):
+        self.size, self.known = size, 0
+        self.grid = [np.full(lanes, size), np.full(lanes, size)]
+        self.counts = np.ones(size, dtype=np.int64)
+        self.followers, self.pairs = np.zeros(0, dtype=_U64), np.zeros(0, dtype=_U64)
+        self.total = np.zeros(size + 1, dtype=np.int64)
+        # How often guesses of each level were wrong and right.
+        self.earned = np.tile([[3], [1]], (1, _LEVELS))
+        self._build()
+
+    def due(self, step: int) -> bool:
+        return step >= max(1, 2 * self.known)
+
+    def refresh(self, rows: np.ndarray) -> None:
+        """Take the ids of the latest steps, one row each, into the statistics."""
+        past = np.concatenate([self.grid, rows])
+        before, last, ids = past[:-2].ravel(), past[1:-1].ravel(), rows.ravel()
+        guess, level = self.guess(before, last)
+        self.earned += np.bincount(level + _LEVELS * (guess == ids), minlength=2 * _LEVELS).reshape(2, _LEVELS)
+        self.counts += 4 * np.bincount(ids, minlength=self.size)
+        self.total += np.bincount(last, minlength=self.size + 1)
+        self.followers = np.sort(np.concatenate([self.followers, (last * self.size + ids).astype(_U64)]))
+        self.pairs = np.sort(np.concatenate([self.pairs, (self._slot(before, last) * self.size + ids).astype(_U64)]))
+        self.grid, self.known = past[-2:], self.known + len(rows)
+        self._build()
+
+    def _build(self) -> None:
         self.below = np.concatenate([[0], np.cumsum(self.counts)]).astype(_U64)
-        self.sum = self.below[-1]
         self.owner = None
+        self.first = np.cumsum(self.total) - self.total
+        self.start, self.length = _runs(self.followers)
+        self.key, self.run = self.followers[self.start], None
+        self.distinct = np.bincount((self.key // _U64(self.size)).astype(np.int64), minlength=self.size + 1)
+        # The most frequent follower of each pair, and a level that says how clear the case is.
+        starts, lengths = _runs(self.pairs)
+        slot, ids = np.divmod(self.pairs[starts].astype(np.int64), self.size)
+        groups, sizes = _runs(slot)
+        self.best, self.level = np.full(_PAIRS, self.size), np.zeros(_PAIRS, dtype=np.int64)
+        if len(groups):
+            most = np.maximum.reduceat(lengths * MOST_IDS + ids, groups)
+            often = most // MOST_IDS
+            self.best[slot[groups]] = most % MOST_IDS
+            self.level[slot[groups]] = 1 + np.minimum(np.log2(often).astype(np.int64), 4) + 5 * np.where(sizes == 1, 2, 2 * often > np.add.reduceat(lengths, groups))
+        rate = self.earned[1] / self.earned.sum(axis=0)
+        # Weak guesses are left to the followers; the strongest leave 1/64 to everything else.
+        self.share = np.where(rate > 0.3, rate * 63 / 64 * (1 << _SCALE), 0).astype(_U64)
+        self.share[0] = 0
+
+    def _slot(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (before * 0x9E3779B1 + last * 0x85EBCA6B >> 7) & (_PAIRS - 1)
 
-    def predict(self) -> None:
-        """Guesses of the next ids and the widths of their intervals, order 2 first."""
-        self.pair = (self.before * 0x9E3779B1 + self.last * 0x85EBCA6B >> 7) & (_PAIRS - 1)
-        self.seen_two, self.seen_one = self.after_two[self.pair], self.after_one[self.last]
-        self.two, self.one = self.seen_two >> 2, self.seen_one >> 2
-        rate_two, rate_one = ((_TOTAL * 63 // 64) * h[0] // h.sum(axis=0) for h in (self.hits_two, self.hits_one))
-        width_two = np.where(self.two < self.ids, rate_two[self.seen_two & 3], 0)
-        width_one = np.where((self.one < self.ids) & (self.one != self.two), (_TOTAL - width_two) * rate_one[self.seen_one & 3] >> _SCALE, 0)
-        self.width_two, self.width_one = width_two.astype(_U64), width_one.astype(_U64)
-        self.rest = _U64(_TOTAL) - self.width_two - self.width_one
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of the interval that stands for each id."""
-        low = self.below[ids] * self.rest // self.sum
-        high = self.below[ids + 1] * self.rest // self.sum
-        is_two, is_one = (ids == self.two) & (self.width_two > 0), (ids == self.one) & (self.width_one > 0)
-        start = np.where(is_two, _U64(0), np.where(is_one, self.width_two, self.width_two + self.width_one + low))
-        return start, np.where(is_two, self.width_two, np.where(is_one, self.width_one, high - low))
-
-    def find(self, place: np.ndarray) -> np.ndarray:
-        """The id whose interval holds each place."""
+    def guess(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot = self._slot(before, last)
+        return self.best[slot], self.level[slot]
+
+    def regions(self, level: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Widths of the guess and of all followers, and the number of followers."""
+        seen = self.total[last]
+        two, count = self.share[level], seen.astype(_U64)
+        return two, (_TOTAL - two) * count // np.maximum(seen + self.distinct[last], 1).astype(_U64), count
+
+    def follower(self, at: np.ndarray, last: np.ndarray, two: np.ndarray, one: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of the intervals of the distinct followers ``at``."""
+        before = self.start[at] - self.first[last]
+        low, high = (x.astype(_U64) * one // count for x in (before, before + self.length[at]))
+        return two + low, high - low
+
+    def find_follower(self, rank: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The distinct follower that has each rank among all that were seen after ``last``."""
+        if self.run is None:
+            self.run = np.repeat(np.arange(len(self.start), dtype=np.int32), self.length)
+        return self.run[self.first[last] + rank]
+
+    def by_frequency(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low, high = (self.below[i] * _TOTAL // self.below[-1] for i in (ids, ids + 1))
+        return low, high - low
+
+    def find_by_frequency(self, place: np.ndarray) -> np.ndarray:
         if self.owner is None:
-            self.owner = np.repeat(np.arange(self.ids), self.counts)
-        head = self.width_two + self.width_one
-        inner = np.where(place >= head, place - head, _U64(0))
-        rank = ((inner + _U64(1)) * self.sum - _U64(1)) // self.rest
-        return np.where(place < self.width_two, self.two, np.where(place < head, self.one, self.owner[rank.astype(np.int64)]))
-
-    def learn(self, ids: np.ndarray) -> None:
-        fresh = ids.astype(np.int32) << 2
-        for seen, hits, after, at in ((self.seen_two, self.hits_two, self.after_two, self.pair),
-                                      (self.seen_one, self.hits_one, self.after_one, self.last)):
-            right, sure = seen >> 2 == ids, seen & 3
-            hits += np.bincount(sure + np.where(right, 0, 4), minlength=8).reshape(2, 4)
-            after[at] = np.where(right, seen + (sure < 3), np.where(sure == 0, fresh, seen - 1))
-        self.before, self.last = self.last, ids
-        self.pending.append(ids)
-        self.steps += 1
-        if self.steps % _REFRESH == 0:
-            self._refresh()
+            self.owner = np.repeat(np.arange(self.size), self.counts)
+        return self.owner[(((place + _U64(1)) * self.below[-1] - _U64(1)) // _TOTAL).astype(np.int64)]
 
+    def intervals(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and width of the intervals of all ids of some steps, and which of them need their frequency too."""
+        past = np.concatenate([self.grid, rows])
+        before, last, ids = past[:-2].ravel(), past[1:-1].ravel(), rows.ravel()
+        guess, level = self.guess(before, last)
+        two, one, count = self.regions(level, last)
+        start, width = two + one, _TOTAL - two - one
+        new = np.ones(len(ids), dtype=bool)
+        if len(self.key):
+            # Sorted questions are answered much faster; each carries its place in the low bits.
+            asked = np.sort((last * self.size + ids).astype(_U64) << _U64(20) | np.arange(len(ids), dtype=_U64))
+            key, place = asked >> _U64(20), (asked & _U64(FRAME_IDS - 1)).astype(np.int64)
+            at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+            right = self.key[at] == key
+            at, place = at[right], place[right]
+            start[place], width[place] = self.follower(at, last[place], two[place], one[place], count[place])
+            new[place] = False
+        sure = (guess == ids) & (two > 0)
+        start[sure], width[sure], new[sure] = 0, two[sure], False
+        return tuple(x.reshape(rows.shape) for x in (start, width, new))
 
-def compress(ids: np.ndarray, vocabulary: int) -> bytes:
-    """Code ids, each from 0 to below ``vocabulary``, as one block."""
-    ids = np.asarray(ids, dtype=np.int64)
+
+class _Writer:
+    def __init__(self, lanes: int, steps: int):
+        self.low, self.span = np.zeros(lanes, dtype=_U64), np.full(lanes, (1 << 64) - 1, dtype=_U64)
+        self.words, self.filled = np.zeros((lanes, 2 * steps + 2), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+
+    def put(self, lanes, start: np.ndarray, width: np.ndarray) -> None:
+        """Narrow some lanes down to an interval each."""
+        unit = self.span[lanes] >> _U64(_SCALE)
+        moved = start * unit
+        low, span = self.low[lanes] + moved, unit * width
+        numbers = np.arange(len(self.low))[lanes]
+        over = numbers[low < moved]
+        place = self.filled[over] - 1
+        while len(over):  # the sum ran over: carry one into the words written before
+            self.words[over, place] += np.uint32(1)
+            again = self.words[over, place] == 0
+            over, place = over[again], place[again] - 1
+        short = np.flatnonzero(span < _LOW)
+        full = numbers[short]
+        self.words[full, self.filled[full]] = low[short] >> _U64(32)
+        self.filled[full] += 1
+        low[short] <<= _U64(32)
+        span[short] <<= _U64(32)
+        self.low[lanes], self.span[lanes] = low, span
+
+    def close(self) -> tuple[np.ndarray, np.ndarray]:
+        for part in (self.low >> _U64(32), self.low & (_LOW - _U64(1))):
+            self.words[np.arange(len(self.low)), self.filled] = part
+            self.filled += 1
+        return self.filled, self.words[np.arange(self.words.shape[1]) < self.filled[:, None]]
+
+
+class _Reader:
+    def __init__(self, filled: np.ndarray, words: np.ndarray):
+        self.words = np.append(words, [0, 0]).astype(_U64)
+        self.at = np.cumsum(filled) - filled
+        self.value = self.words[self.at] << _U64(32) | self.words[self.at + 1]
+        self.at += 2
+        self.span = np.full(len(filled), (1 << 64) - 1, dtype=_U64)
+
+    def place(self, lanes) -> np.ndarray:
+        return np.minimum(self.value[lanes] // (self.span[lanes] >> _U64(_SCALE)), _TOTAL - _U64(1))
+
+    def take(self, lanes, start: np.ndarray, width: np.ndarray) -> None:
+        unit = self.span[lanes] >> _U64(_SCALE)
+        value, span = self.value[lanes] - start * unit, unit * width
+        short = np.flatnonzero(span < _LOW)
+        full = np.arange(len(self.at))[lanes][short]
+        value[short] = value[short] << _U64(32) | self.words[np.minimum(self.at[full], len(self.words) - 1)]
+        span[short] <<= _U64(32)
+        self.at[full] += 1
+        self.value[lanes], self.span[lanes] = value, span
+
+
+def _compress_frame(ids: np.ndarray, size: int) -> bytes:
     lanes = int(min(LANES, max(1, len(ids) // 256)))
     steps = -(-len(ids) // lanes)
     grid = np.zeros(lanes * steps, dtype=np.int64)
     grid[:len(ids)] = ids
     grid = grid.reshape(lanes, steps).T
-    mixer = _Mixer(lanes, vocabulary)
-    low, span = np.zeros(lanes, dtype=_U64), np.full(lanes, (1 << 64) - 1, dtype=_U64)
-    words, filled = np.zeros((lanes, steps + 2), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+    known, writer, step = _Predictor(lanes, size), _Writer(lanes, steps), 0
+    while step < steps:
+        end = step + 1
+        while end < steps and not known.due(end):
+            end += 1
+        for row, start, width, new in zip(grid[step:end], *known.intervals(grid[step:end])):
+            writer.put(slice(None), start, width)
+            new = np.flatnonzero(new)
+            if len(new):
+                writer.put(new, *known.by_frequency(row[new]))
+        if end < steps:
+            known.refresh(grid[step:end])
+        step = end
+    filled, words = writer.close()
+    return (_HEADER.pack(_MAGIC, len(ids), size, lanes, len(words), zlib.crc32(ids.astype("<u4").tobytes()))
+            + filled.astype("<u4").tobytes() + words.astype("<u4").tobytes())
+
+
+def _decompress_frame(count: int, size: int, filled: np.ndarray, words: np.ndarray) -> np.ndarray:
+    lanes = len(filled)
+    steps = -(-count // lanes)
+    known, reader = _Predictor(lanes, size), _Reader(filled, words)
+    grid, done, everywhere = np.zeros((steps + 2, lanes), dtype=np.int64), 0, slice(None)
+    grid[:2] = size
     for step in range(steps):
-        mixer.predict()
-        start, width = mixer.interval(grid[step])
-        unit = span >> _U64(_SCALE)
-        moved = start * unit
-        low += moved
-        lane = np.flatnonzero(low < moved)
-        place = filled[lane] - 1
-        while len(lane):  # the sum ran over: carry one into the words written before
-            words[lane, place] += np.uint32(1)
-            again = words[lane, place] == 0
-            lane, place = lane[again], place[again] - 1
-        span = unit * width
-        lane = np.flatnonzero(span < _LOW)
-        words[lane, filled[lane]] = low[lane] >> _U64(32)
-        filled[lane] += 1
-        low[lane] <<= _U64(32)
-        span[lane] <<= _U64(32)
-        mixer.learn(grid[step])
-    for part in (low >> _U64(32), low & (_LOW - _U64(1))):
-        words[np.arange(lanes), filled] = part
-        filled += 1
-    used = np.arange(words.shape[1]) < filled[:, None]
-    return (_HEADER.pack(_MAGIC, len(ids), vocabulary, lanes, zlib.crc32(ids.astype("<u4").tobytes()))
-            + filled.astype("<u4").tobytes() + words[used].astype("<u4").tobytes())
+        if step and known.due(step):
+            known.refresh(grid[done + 2:step + 2])
+            done = step
+        before, last = grid[step], grid[step + 1]
+        ids, level = known.guess(before, last)
+        two, one, seen = known.regions(level, last)
+        place = reader.place(everywhere)
+        start, width = np.where(place < two, _U64(0), two + one), np.where(place < two, two, _TOTAL - two - one)
+        some = np.flatnonzero((place >= two) & (place < two + one))
+        if len(some):
+            own, wide, count_of = last[some], one[some], seen[some]
+            rank = ((place[some] - two[some] + _U64(1)) * count_of - _U64(1)) // wide
+            at = known.find_follower(rank.astype(np.int64), own)
+            start[some], width[some] = known.follower(at, own, two[some], wide, count_of)
+            ids[some] = known.key[at] % _U64(size)
+        reader.take(everywhere, start, width)
+        new = np.flatnonzero(place >= two + one)
+        if len(new):
+            ids[new] = known.find_by_frequency(reader.place(new))
+            reader.take(new, *known.by_frequency(ids[new]))
+        grid[step + 2] = ids
+    return grid[2:].T.ravel()[:count]
+
+
+def compress(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Code ids, each from 0 to below ``vocabulary``, as one block."""
+    ids = np.asarray(ids, dtype=np.int64)
+    if not 0 < vocabulary <= MOST_IDS:
+        raise ValueError(f"the vocabulary must have 1 to {MOST_IDS} ids")
+    if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary:
+        raise ValueError("an id is not in the vocabulary")
+    return b"".join(_compress_frame(ids[at:at + FRAME_IDS], vocabulary) for at in range(0, len(ids), FRAME_IDS))
 
 
 def decompress(block: bytes) -> np.ndarray:
     """The ids of a block; raises ``ValueError`` if it is damaged."""
-    magic, count, vocabulary, lanes, checksum = _HEADER.unpack_from(block)
-    if magic != _MAGIC:
-        raise ValueError("not a block of token ids")
-    filled = np.frombuffer(block, "<u4", lanes, _HEADER.size).astype(np.int64)
-    words = np.concatenate([np.frombuffer(block, "<u4", -1, _HEADER.size + 4 * lanes).astype(_U64), np.zeros(2, dtype=_U64)])
-    steps = -(-count // lanes)
-    at = np.concatenate([[0], np.cumsum(filled)[:-1]])
-    mixer = _Mixer(lanes, vocabulary)
-    value = words[at] << _U64(32) | words[at + 1]
-    at += 2
-    span = np.full(lanes, (1 << 64) - 1, dtype=_U64)
-    grid = np.zeros((steps, lanes), dtype=np.int64)
-    for step in range(steps):
-        mixer.predict()
-        unit = span >> _U64(_SCALE)
-        ids = mixer.find(np.minimum(value // unit, _U64(_TOTAL - 1)))
-        start, width = mixer.interval(ids)
-        value -= start * unit
-        span = unit * width
-        lane = np.flatnonzero(span < _LOW)
-        value[lane] = value[lane] << _U64(32) | words[np.minimum(at[lane], len(words) - 1)]
-        span[lane] <<= _U64(32)
-        at[lane] += 1
-        mixer.learn(ids)
-        grid[step] = ids
-    ids = grid.T.ravel()[:count]
-    if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
-        raise ValueError("the checksum of a block of token ids doesn't match")
-    return ids
+    found, at = [np.zeros(0, dtype=np.int64)], 0
+    while at < len(block):
+        magic, count, size, lanes, length, checksum = _HEADER.unpack_from(block, at)
+        if magic != _MAGIC:
+            raise ValueError("not a block of token ids")
+        at += _HEADER.size
+        numbers = np.frombuffer(block, "<u4", lanes + length, at)
+        at += 4 * (lanes + length)
+        ids = _decompress_frame(count, size, numbers[:lanes].astype(np.int64), numbers[lanes:])
+        if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
+            raise ValueError("the checksum of a block of token ids doesn't match")
+        found.append(ids)
+    return np.concatenate(found)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,24 @@ from pyspark.sql import functions as F
 from orderlens.session import new_run_dir
 
 
+# Workspaces that were opened inside the ``temporary_tables`` blocks that are running now.
+_opened: list[list[Workspace]] = []
+
+
+@contextmanager
+def temporary_tables():
+    """Delete all tables that operators write inside this block when it ends.
+
+    What they return reads those tables, so write or collect it inside the block too.
+    """
+    _opened.append([])
+    try:
+        yield
+    finally:
+        for work in _opened.pop():
+            work.drop()
+
+
 class Workspace:
     """Parquet tables that one run of an operator writes and reads again.
 
@@ -23,12 +42,16 @@ class Workspace:
         self.spark = spark
         self.root = new_run_dir(spark, label)
         self._made: list[str] = []
+        self._next = 0
+        if _opened:
+            _opened[-1].append(self)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return a frame that reads the written table."""
-        path = f"{self.root}/{len(self._made)}-{name}"
-        df.write.parquet(path)
+        path = f"{self.root}/{self._next}-{name}"
+        self._next += 1
         self._made.append(path)
+        df.write.parquet(path)
         kept = self.spark.read.schema(df.schema).parquet(path)
         return kept
 
@@ -43,12 +66,13 @@ class Workspace:
             gc.collect()
             self.spark.sparkContext._jvm.System.gc()
 
-    def drop(self, name: str) -> None:
-        """Delete every table that this workspace wrote under ``name``."""
+    def drop(self, name: str | None = None) -> None:
+        """Delete the tables that this workspace wrote, or only those under ``name``."""
         jvm = self.spark.sparkContext._jvm
-        for path in [p for p in self._made if p.rsplit("-", 1)[1] == name]:
+        for path in [p for p in self._made if name is None or p.removeprefix(f"{self.root}/").split("-", 1)[1] == name]:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            self._made.remove(path)
 
 
 def text_bytes(column: str = "text"):

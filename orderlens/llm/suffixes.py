@@ -245,9 +245,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
     so a passage in a third of all documents stays small.
     """
     work = Workspace(spark, "repeats")
+    # Columns that are never null must be declared like the rest, as the rows go through Python functions.
     others = [c for c in docs.columns if c != "text"]
+    kind = docs.select([F.col(f"`{c}`") for c in others]).schema.simpleString()
     texts = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in others]).cast(kind).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), text_bytes().alias("body"))
     packs = 1 + (texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // PACK_BYTES
     bits = max(1, int(packs - 1).bit_length())
@@ -326,7 +328,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
         kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.string() if as_text else pa.binary())])
         return pa.Table.from_arrays([pack.rows.column("row"), pa.array(out, kind)], names=["row", "repeats"])
 
-    kind = texts.schema["row"].dataType.simpleString()
     done = texts.groupBy("pack").cogroup(known.union(found).groupBy("pack")).applyInArrow(
         remove, f"row {kind}, repeats struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:{'string' if as_text else 'binary'}>")
     return done.select("row.*", "repeats")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,11 +25,40 @@ from orderlens.llm.range_coder import compress, decompress
 END_ID = 1
 #: A block is closed by the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 20
-#: Words, and chunks of words, whose tokens a worker remembers; each memory is emptied when full.
-REMEMBERED_WORDS = 300_000
+#: Chunks between blanks that a worker has met lately; with as many older ones, it remembers their tokens.
+REMEMBERED_CHUNKS = 500_000
 _BLOCKS = "part int, block int, tokens long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
+# Tokens are spelled in characters that stand for bytes: printable ones for themselves, the others for those from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLING = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class _Chunks(dict):
+    """Tokens by chunk, as the bytes of 32-bit numbers, which join fast and take little memory.
+
+    Chunks that aren't found are looked up among the older ones and encoded otherwise.
+    """
+    _split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+
+    def __init__(self, model, older: dict[str, bytes]):
+        super().__init__()
+        self.model, self.older = model, older
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.older.get(chunk)
+        if found is None:
+            words = [chunk] if chunk.isalpha() else self._split(chunk)
+            if len(words) == 1:
+                spelled = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_SPELLING)
+                found = array("i", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+            else:
+                found = b"".join([self[w] for w in words])
+        self[chunk] = found
+        return found
+
+
 class WordTokenizer:
     """The ids that the tokenizers library gives a text, with the tokens of known words remembered.
 
@@ -38,7 +68,6 @@ class WordTokenizer:
     Latin blocks, control characters or the beginning of a special token go
     through the library as a whole.
     """
-    _split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
     _unusual = regex.compile(r"[^\t-\r\x20-\x7e\xa0-įı-ɏ]|<\|").search
 
     def __init__(self, content: bytes):
@@ -47,35 +76,14 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_buffer(content)
         self.size = self.library.get_vocab_size()
-        # Tokens are kept as the bytes of 32-bit numbers, which join fast and take little memory.
-        self._words: dict[str, bytes] = {}
-        self._chunks: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        chunks = [None if self._unusual(t) else t.lower().split() for t in texts]
-        if len(self._chunks) > REMEMBERED_WORDS:
-            self._chunks.clear()
-        self._learn(list(set().union(*(c for c in chunks if c)).difference(self._chunks)))
-        known, found = self._chunks.__getitem__, []
-        for text, own in zip(texts, chunks):
-            if own is None:
-                found.append(np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32))
-            else:
-                found.append(np.frombuffer(b"".join(map(known, own)), dtype=np.int32))
-        return found
+        self._chunks = _Chunks(self.library.model, {})
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the tokens of new chunks; the words that are new go through the library in one text."""
-        split, known = [self._split(c) for c in chunks], self._words
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*split).difference(known))
-        encoding = self.library.encode(" ".join(new), add_special_tokens=False)
-        ids, owner = np.array(encoding.ids, dtype=np.int32).tobytes(), np.array(encoding.word_ids, dtype=np.int64)
-        cuts = (4 * np.searchsorted(owner, np.arange(len(new) + 1))).tolist()
-        known.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
-        for chunk, words in zip(chunks, split):
-            self._chunks[chunk] = known[words[0]] if len(words) == 1 else b"".join(map(known.__getitem__, words))
+    def encode(self, text: str) -> np.ndarray:
+        if self._unusual(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32)
+        if len(self._chunks) > REMEMBERED_CHUNKS:
+            self._chunks = _Chunks(self._chunks.model, dict(self._chunks))
+        return np.frombuffer(b"".join(map(self._chunks.__getitem__, text.lower().split())), dtype=np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -107,13 +115,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out: str, end_id: in
 
         for batch in batches:
             names, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for at in range(0, len(texts), 256):
-                for name, found in zip(names[at:at + 256], tokenizer.encode_batch([t or "" for t in texts[at:at + 256]])):
-                    ids.append(name), pieces.append(np.append(found, np.int32(end_id)))
-                    held += len(pieces[-1])
-                    if held >= BLOCK_TOKENS:
-                        yield closed()
-                        ids, pieces, held, block = [], [], 0, block + 1
+            for name, text in zip(names, texts):
+                ids.append(name), pieces.append(np.append(tokenizer.encode(text or ""), np.int32(end_id)))
+                held += len(pieces[-1])
+                if held >= BLOCK_TOKENS:
+                    yield closed()
+                    ids, pieces, held, block = [], [], 0, block + 1
         if pieces:
             yield closed()
 
