@@ -506,10 +506,10 @@ def priced_purchases(spark: SparkSession, base: str, out: str | None = None) ->
     t = Tables(spark, base)
     _require_valid_keys(t, "dishes", "loyalty_members")
     path = out or new_run_dir(spark, "purchases_checked")
-    quality.write_checked(
-        quality.flag_purchases(t.diner_purchases, t.dishes, t.loyalty_members), path)
+    flagged = quality.flag_purchases(t.diner_purchases, t.dishes, t.loyalty_members)
+    quality.write_checked(flagged, path)
     return quality.priced_purchases(
-        quality.read_part(spark, path, quality.CONFORMED).withColumn("status", F.lit("conformed")))
+        quality.read_part(spark, path, quality.CONFORMED, flagged.drop("status").schema).withColumn("status", F.lit("conformed")))
 
 
 # Streaming and incremental -------------------------------------------------------
@@ -547,6 +547,12 @@ def current_plans_stream(spark: SparkSession, base: str, root: str | None = None
     return feeds.current_plans(spark, t.stream("plan_changes"), root)
 
 
+def order_status_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    root = root or new_run_dir(spark, "order_status_stream")
+    return feeds.order_status_stream(spark, t.stream("pizza_lines"), t.stream("deliveries"), root)
+
+
 # Approximate aggregates ----------------------------------------------------------
 
 

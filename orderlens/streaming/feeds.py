@@ -9,6 +9,7 @@ result under one ``root`` folder, and returns the result table as stored.
   date only.
 * ``stream_volume_by_hour``: partitions are months of order time holding hourly
   windows.
+* ``order_status_stream``: partitions are ranges of order numbers.
 * ``stream_order_sessions``, ``stream_plan_transitions``, ``current_plans``:
   partitions are hash buckets of ``customer_id``; a customer's whole history
   is in one bucket, so a late event re-derives exactly the customers that
@@ -31,6 +32,8 @@ from orderlens.streaming.recompute import PartitionRecompute
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 SESSION_GAP_MINUTES = 30
+PART, ORDERS_PER_PART = "part", 1 << 18
+DELIVERY = "struct<pickup_time:timestamp_ntz,runner_id:bigint>"
 
 
 def customer_bucket(buckets: int) -> F.Column:
@@ -51,9 +54,11 @@ def daily_order_summary(spark: SparkSession, lines_stream: DataFrame, deliveries
             F.sum(line_price(ASKED_PRICES, ASKED_DEFAULT_PRICE)).alias("value"))
         return per_order.withColumn("order_month", F.trunc("order_date", "month"))
 
-    def finish(history: DataFrame) -> DataFrame:
-        per_order = history.groupBy("order_date", "order_id").agg(
-            F.sum("pizzas").alias("pizzas"), F.sum("value").alias("value"))
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("order_month", "order_date", "order_id").agg(
+            F.sum("pizzas").alias("pizzas"), F.sum("value").cast("long").alias("value"))
+
+    def finish(per_order: DataFrame) -> DataFrame:
         status = deliveries.select("order_id", F.col("pickup_time").isNotNull().alias("_done"))
         rows = per_order.join(status, "order_id", "left")
         done = F.coalesce(F.col("_done"), F.lit(False))
@@ -65,7 +70,7 @@ def daily_order_summary(spark: SparkSession, lines_stream: DataFrame, deliveries
             F.coalesce(F.sum(F.when(done, F.col("value"))), F.lit(0)).cast("long")
             .alias("revenue"))
 
-    job = PartitionRecompute(spark, root, "order_date", to_partials, finish,
+    job = PartitionRecompute(spark, root, lines_stream.schema, "order_date", to_partials, merge, finish,
                              partials_col="order_month")
     rerun = job.has_result()
     job.run(lines_stream, available_now)
@@ -87,12 +92,15 @@ def stream_volume_by_hour(spark: SparkSession, lines_stream: DataFrame, root: st
                          "window_start", "order_id")
                 .agg(F.count("pizza_id").alias("pizzas")))
 
-    def finish(history: DataFrame) -> DataFrame:
-        return history.groupBy("window_month", "window_start").agg(
-            F.count_distinct("order_id").cast("long").alias("orders"),
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("window_month", "window_start", "order_id").agg(F.sum("pizzas").alias("pizzas"))
+
+    def finish(per_order: DataFrame) -> DataFrame:
+        return per_order.groupBy("window_month", "window_start").agg(
+            F.count(F.lit(1)).alias("orders"),
             F.sum("pizzas").cast("long").alias("pizzas"))
 
-    job = PartitionRecompute(spark, root, "window_month", to_partials, finish)
+    job = PartitionRecompute(spark, root, lines_stream.schema, "window_month", to_partials, merge, finish)
     job.run(lines_stream, available_now)
     return job.result().select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL '1' HOUR")).alias("window_end"),
@@ -126,12 +134,13 @@ def stream_order_sessions(spark: SparkSession, lines_stream: DataFrame, root: st
                 .agg(F.count("pizza_id").alias("pizzas"))
                 .withColumn(BUCKET, customer_bucket(buckets)))
 
-    def finish(history: DataFrame) -> DataFrame:
-        orders = history.groupBy(BUCKET, "customer_id", "order_id", "order_time").agg(
-            F.sum("pizzas").alias("pizzas"))
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy(BUCKET, "customer_id", "order_id", "order_time").agg(F.sum("pizzas").alias("pizzas"))
+
+    def finish(orders: DataFrame) -> DataFrame:
         return order_sessions(orders, gap_minutes).withColumn(BUCKET, customer_bucket(buckets))
 
-    job = PartitionRecompute(spark, root, BUCKET, to_partials, finish)
+    job = PartitionRecompute(spark, root, lines_stream.schema, BUCKET, to_partials, merge, finish)
     job.run(lines_stream, available_now)
     return job.result().select("customer_id", "session_start", "session_end", "orders", "pizzas")
 
@@ -142,11 +151,14 @@ def _event_partials(buckets: int):
     def to_partials(batch: DataFrame) -> DataFrame:
         return (batch.select("customer_id", "start_time", "seq",
                              canonical_code("plan_name").alias("plan_name"))
-                .dropDuplicates(["customer_id", "seq"])
                 .withColumn(BUCKET, customer_bucket(buckets)))
     return to_partials
 
 
+def _distinct_events(partials: DataFrame) -> DataFrame:
+    return partials.dropDuplicates([BUCKET, "customer_id", "seq"])
+
+
 def stream_plan_transitions(spark: SparkSession, changes_stream: DataFrame, root: str,
                             buckets: int = DEFAULT_BUCKETS,
                             available_now: bool = True) -> DataFrame:
@@ -156,12 +168,11 @@ def stream_plan_transitions(spark: SparkSession, changes_stream: DataFrame, root
     steps; the counts are a small aggregate over it.
     """
 
-    def finish(history: DataFrame) -> DataFrame:
-        events = history.dropDuplicates(["customer_id", "seq"])
+    def finish(events: DataFrame) -> DataFrame:
         steps = with_previous_plan(events)
         return steps.select(BUCKET, "customer_id", "plan_name", "previous_plan").distinct()
 
-    job = PartitionRecompute(spark, root, BUCKET, _event_partials(buckets), finish)
+    job = PartitionRecompute(spark, root, changes_stream.schema, BUCKET, _event_partials(buckets), _distinct_events, finish)
     job.run(changes_stream, available_now)
     return counts_from_steps(job.result())
 
@@ -170,23 +181,57 @@ def current_plans(spark: SparkSession, changes_stream: DataFrame, root: str,
                   buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> DataFrame:
     """Upsert of every customer's current plan: the latest event by start time,
     then seq. A late event with an earlier start never replaces a later one."""
-    to_events = _event_partials(buckets)
 
-    def to_partials(batch: DataFrame) -> DataFrame:
-        latest = to_events(batch).groupBy(BUCKET, "customer_id").agg(
+    def latest_event(partials: DataFrame) -> DataFrame:
+        latest = partials.groupBy(BUCKET, "customer_id").agg(
             F.max(F.struct("start_time", "seq", "plan_name")).alias("_last"))
         return latest.select(BUCKET, "customer_id", "_last.*")
 
-    def finish(history: DataFrame) -> DataFrame:
-        latest = history.groupBy(BUCKET, "customer_id").agg(
-            F.max(F.struct("start_time", "seq", "plan_name")).alias("_last"))
-        return latest.select(BUCKET, "customer_id", "_last.*")
-
-    job = PartitionRecompute(spark, root, BUCKET, to_partials, finish)
+    job = PartitionRecompute(spark, root, changes_stream.schema, BUCKET, _event_partials(buckets), latest_event, lambda plans: plans)
     job.run(changes_stream, available_now)
     return job.result().select("customer_id", "plan_name", "start_time", "seq")
 
 
+# Order board -----------------------------------------------------------------------
+
+def order_status(orders: DataFrame) -> DataFrame:
+    """Status of every order from per-order rows with ``delivery``, which is null without a deliveries row."""
+    return orders.select(
+        "order_id",
+        F.when(F.col("delivery").isNull(), "waiting").when(F.col("delivery.pickup_time").isNull(), "cancelled").otherwise("picked up").alias("status"),
+        "order_time", "pizzas", "delivery.runner_id", "delivery.pickup_time")
+
+
+def order_status_stream(spark: SparkSession, lines_stream: DataFrame, deliveries_stream: DataFrame, root: str,
+                        orders_per_part: int = ORDERS_PER_PART, available_now: bool = True) -> DataFrame:
+    """Order board: one row per order, upserted as order lines and delivery records arrive in any order.
+
+    Both feeds run in one streaming query, so one checkpoint covers them and a row
+    counts once after a stop. Order numbers grow with time: partitions are ranges
+    of them, and a batch rewrites those of the latest orders and of late arrivals.
+    """
+    lines = lines_stream.select(
+        "order_id", "order_time", F.when(F.col("pizza_id").isNotNull(), 1).otherwise(0).cast("long").alias("pizzas"),
+        F.lit(None).cast(DELIVERY).alias("delivery"))
+    deliveries = deliveries_stream.select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"), F.lit(0).cast("long").alias("pizzas"),
+        F.struct("pickup_time", "runner_id").cast(DELIVERY).alias("delivery"))
+    feed = lines.unionByName(deliveries).where("order_id is not null")
+
+    def to_partials(batch: DataFrame) -> DataFrame:
+        return batch.withColumn(PART, F.floor(F.col("order_id") / orders_per_part))
+
+    def merge(partials: DataFrame) -> DataFrame:
+        # A record that was sent again with a pickup time replaces the one without.
+        return partials.groupBy(PART, "order_id").agg(
+            F.min("order_time").alias("order_time"), F.sum("pizzas").alias("pizzas"), F.max("delivery").alias("delivery"))
+
+    job = PartitionRecompute(spark, root, feed.schema, PART, to_partials, merge, lambda orders: order_status(orders).withColumn(
+        PART, F.floor(F.col("order_id") / orders_per_part)))
+    job.run(feed, available_now)
+    return job.result().select("order_id", "status", "order_time", "pizzas", "runner_id", "pickup_time")
+
+
 # Result SQL: the streamed results must equal these batch answers.
 STREAM_PLAN_TRANSITIONS_SQL = PLAN_TRANSITIONS_SQL
 
@@ -222,3 +267,11 @@ SELECT customer_id, last(plan_name ORDER BY start_time, seq) AS plan_name,
        last(seq ORDER BY start_time, seq) AS seq
 FROM ev GROUP BY customer_id
 """
+
+ORDER_STATUS_STREAM_SQL = """
+WITH l AS (SELECT order_id, MIN(order_time) AS order_time, COUNT(pizza_id) AS pizzas FROM pizza_lines GROUP BY order_id)
+SELECT order_id,
+       CASE WHEN d.order_id IS NULL THEN 'waiting' WHEN d.pickup_time IS NULL THEN 'cancelled' ELSE 'picked up' END AS status,
+       l.order_time, CAST(COALESCE(l.pizzas, 0) AS BIGINT) AS pizzas, d.runner_id, d.pickup_time
+FROM l FULL JOIN deliveries d USING (order_id)
+"""

@@ -13,11 +13,13 @@ import time
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderlens.plans import journeys, orders, reports
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import read_stream
 from orderlens.streaming import feeds
+from orderlens.streaming.recompute import PartitionRecompute
 
 T = dt.datetime
 
@@ -151,3 +153,76 @@ def test_stream_takes_files_much_older_than_the_newest(spark, scratch_dir):
 def _made(folder: str) -> str:
     os.makedirs(folder)
     return folder
+
+
+EVERY_STREAM = {
+    "daily_order_summary": lambda spark, folder, root: feeds.daily_order_summary(
+        spark, stream(spark, folder, "pizza_lines"), spark.createDataFrame(DELIVERIES, SCHEMAS["deliveries"]), root),
+    "volume_by_hour": lambda spark, folder, root: feeds.stream_volume_by_hour(spark, stream(spark, folder, "pizza_lines"), root),
+    "order_sessions": lambda spark, folder, root: feeds.stream_order_sessions(spark, stream(spark, folder, "pizza_lines"), root),
+    "plan_transitions": lambda spark, folder, root: feeds.stream_plan_transitions(spark, stream(spark, folder, "plan_changes"), root),
+    "current_plans": lambda spark, folder, root: feeds.current_plans(spark, stream(spark, folder, "plan_changes"), root),
+    "order_status": lambda spark, folder, root: feeds.order_status_stream(
+        spark, stream(spark, folder, "pizza_lines"), stream(spark, folder, "deliveries"), root),
+}
+
+
+@pytest.mark.parametrize("name", EVERY_STREAM)
+def test_streams_start_before_anything_arrives(spark, tmp_path, name):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    for table in ("pizza_lines", "plan_changes", "deliveries"):
+        land(spark, folder, table, 0, [])
+    early = EVERY_STREAM[name](spark, folder, root)
+    assert early.collect() == []
+    land(spark, folder, "pizza_lines", 1, FIRST_LINES)
+    land(spark, folder, "plan_changes", 1, FIRST_CHANGES)
+    land(spark, folder, "deliveries", 1, DELIVERIES)
+    later = EVERY_STREAM[name](spark, folder, root)
+    assert later.schema.simpleString() == early.schema.simpleString() and later.count() > 0
+
+
+ORDER_BOARD = [
+    (1, "picked up", T(2024, 3, 1, 12, 0), 2, 1, T(2024, 3, 1, 12, 30)),
+    (2, "cancelled", T(2024, 3, 1, 12, 40), 1, 1, None),
+    (3, "waiting", T(2024, 3, 2, 9, 0), 1, None, None),
+    (4, "picked up", T(2024, 3, 1, 12, 20), 2, 2, T(2024, 3, 1, 12, 45)),
+    (5, "waiting", T(2024, 3, 2, 9, 10), 0, None, None),
+    (9, "picked up", None, 0, 3, T(2024, 3, 3, 8, 0)),
+]
+ORDER_BOARD_DELIVERIES = [*DELIVERIES, (9, 3, T(2024, 3, 3, 8, 0), None, None, None)]
+
+
+@pytest.mark.parametrize("deliveries_first", [True, False])
+def test_order_board_takes_feeds_in_any_order(spark, tmp_path, deliveries_first, monkeypatch):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "board")
+    arrivals = [("pizza_lines", FIRST_LINES), ("pizza_lines", LATE_LINES), ("deliveries", ORDER_BOARD_DELIVERIES)]
+    land(spark, folder, "pizza_lines", 0, [])
+    land(spark, folder, "deliveries", 0, [])
+
+    def board():
+        return feeds.order_status_stream(spark, stream(spark, folder, "pizza_lines"), stream(spark, folder, "deliveries"), root, 2)
+
+    for number, (name, new) in enumerate(reversed(arrivals) if deliveries_first else arrivals, 1):
+        land(spark, folder, name, number, new)
+        # The job stops after it has stored the new rows and before it has written the result.
+        with monkeypatch.context() as patch:
+            patch.setattr(PartitionRecompute, "_write", _stopped)
+            with pytest.raises(StreamingQueryException):
+                board()
+        got = board()
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == ORDER_BOARD
+
+
+def _stopped(self, result):
+    raise RuntimeError("stopped between two writes")
+
+
+def test_stored_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "hours")
+    counts = []
+    for number in range(12):
+        land(spark, folder, "pizza_lines", number, FIRST_LINES)
+        got = feeds.stream_volume_by_hour(spark, stream(spark, folder, "pizza_lines"), root)
+        counts.append(sum(len(folders) for _, folders, _ in os.walk(f"{root}/partials")))
+    assert rows(got.select("window_start", "orders", "pizzas")) == [(T(2024, 3, 1, 12), 2, 36), (T(2024, 3, 2, 9), 1, 12)]
+    assert len(set(counts[1:])) == 1
