@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans import (approx, delivery, demand, ingredients, journeys, loyalty, models, orders,
-                             quality, recurring, reports)
+from orderlens.plans import (approx, delivery, demand, histories, ingredients, journeys, levels, loyalty,
+                             models, orders, quality, recurring, reports)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
@@ -407,6 +407,18 @@ def eventual_churn_probability(spark: SparkSession, base: str) -> DataFrame:
     return journeys.eventual_churn_probability(t.plan_changes)
 
 
+def plan_history_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return histories.plan_history_as_known(Tables(spark, base).plan_changes)
+
+
+def subscriber_survival(spark: SparkSession, base: str) -> DataFrame:
+    return histories.subscriber_survival(Tables(spark, base).plan_changes)
+
+
+def journey_patterns(spark: SparkSession, base: str) -> DataFrame:
+    return histories.journey_patterns(Tables(spark, base).plan_changes)
+
+
 # Combined reports -----------------------------------------------------------
 
 
@@ -420,6 +432,16 @@ def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_order_profile(t.pizza_lines, t.deliveries, t.pizza_kinds)
 
 
+def order_profit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return money.order_profit(t.pizza_lines, t.deliveries, t.toppings)
+
+
+def demand_change_points(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return levels.demand_change_points(t.pizza_lines, t.pizza_kinds)
+
+
 def fleet_peak_by_day(spark: SparkSession, base: str) -> DataFrame:
     return delivery.fleet_peak_by_day(Tables(spark, base).deliveries)
 
@@ -547,6 +569,11 @@ def current_plans_stream(spark: SparkSession, base: str, root: str | None = None
     return feeds.current_plans(spark, t.stream("plan_changes"), root)
 
 
+def rolling_active_customers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    root = root or new_run_dir(spark, "rolling_active_customers")
+    return feeds.rolling_active_customers(spark, Tables(spark, base).stream("pizza_lines"), root)
+
+
 def order_status_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     root = root or new_run_dir(spark, "order_status_stream")

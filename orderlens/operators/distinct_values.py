@@ -6,7 +6,8 @@ row. Where their inputs repeat (order lines carry a few thousand distinct
 them once per distinct combination and joining the results back is far
 cheaper. The join is null-safe, keeps every input row with its duplicates,
 and broadcasts the per-value table only below a checked size; beyond it Spark
-shuffles both sides, and AQE splits a combination that holds many rows.
+shuffles both sides, and AQE splits a combination that holds many rows. The table
+is stored in the shared folder first, so the input is read twice in all.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from orderlens.operators.lookup import bounded_broadcast
+from orderlens.session import shared_dir
 
 MAX_BROADCAST_VALUES = 1_000_000
 
@@ -28,7 +30,8 @@ def with_per_value(df: DataFrame, keys: Sequence[str],
     ``compute`` receives one row per distinct key combination and must return
     the key columns plus the derived columns.
     """
-    values = compute(df.select(*keys).distinct())
+    shared_dir(df.sparkSession)
+    values = compute(df.select(*keys).distinct()).checkpoint()
     right = bounded_broadcast(values.select(*[values[k].alias(f"_v_{k}") for k in keys],
                                             *[c for c in values.columns if c not in keys]),
                               max_broadcast)

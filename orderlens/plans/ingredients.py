@@ -210,18 +210,6 @@ def order_item_labels(lines: DataFrame) -> DataFrame:
     return lines.withColumn("order_item", fixed_label())
 
 
-FIXED_LABEL_FRAGMENT = """CASE
-  WHEN pizza_id = 1 AND exclusions IS NULL AND (extras IS NULL OR extras = '') THEN 'Meat Lovers'
-  WHEN pizza_id = 1 AND contains(exclusions, '4') AND contains(exclusions, '1')
-       AND contains(extras, '6') AND contains(extras, '9')
-    THEN 'Meat Lovers - Exclude Cheese, Bacon - Extra Mushroom, Peppers'
-  WHEN pizza_id = 1 AND contains(exclusions, '3') THEN 'Meat Lovers - Exclude Beef'
-  WHEN pizza_id = 1 AND contains(extras, '1') THEN 'Meat Lovers - Extra Bacon'
-  ELSE 'Meat Lovers' END"""
-
-ORDER_ITEM_LABELS_SQL = f"SELECT *, {FIXED_LABEL_FRAGMENT} AS order_item FROM pizza_lines"
-
-
 def order_item_labels_asked(lines: DataFrame, kinds: DataFrame,
                             toppings: DataFrame) -> DataFrame:
     """Every line labelled ``<pizza> - Exclude a, b - Extra c, d`` from its exact lists.
@@ -308,14 +296,16 @@ def ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame)
     one_line = F.flatten(F.transform(F.col("named"), entries))
     all_lines = F.flatten(F.array_repeat(one_line, F.col("n_lines").cast("int")))
     text = F.array_join(F.transform(F.array_sort(all_lines), lambda e: e["text"]), ",")
+    # Sorted before the strings are built, which are much longer than what they are built from.
     return (joined.where(F.size("named") > 0)
-            .select("order_id", "customer_id", "pizza_id", "order_item",
-                    text.alias("ingredients"))
-            .orderBy("order_id", "customer_id", "pizza_id"))
+            .select("order_id", "customer_id", "pizza_id", "order_item", "n_lines", "order_exclusions", "named")
+            .orderBy("order_id", "customer_id", "pizza_id")
+            .select("order_id", "customer_id", "pizza_id", "order_item", text.alias("ingredients")))
 
 
-INGREDIENT_LISTS_SQL = f"""
-WITH l AS (SELECT *, {FIXED_LABEL_FRAGMENT} AS order_item FROM pizza_lines),
+#: The result without its labels.
+UNLABELLED_INGREDIENT_LISTS = f"""
+WITH l AS (SELECT * FROM pizza_lines),
 x AS (SELECT order_id, tok, COUNT(*) AS n
       FROM (SELECT order_id, trim(unnest(string_split(exclusions, ','))) AS tok FROM pizza_lines) s
       GROUP BY order_id, tok),
@@ -330,12 +320,12 @@ entries AS (
   UNION ALL
   SELECT order_id, customer_id, pizza_id, 0 AS prefixed, name, name AS entry
   FROM (SELECT *, unnest(range(n)) AS i FROM e WHERE n > 0) s),
-g AS (SELECT order_id, customer_id, pizza_id, MIN(order_item) AS order_item FROM l GROUP BY 1, 2, 3)
-SELECT g.order_id, g.customer_id, g.pizza_id, g.order_item,
+g AS (SELECT DISTINCT order_id, customer_id, pizza_id FROM l)
+SELECT g.order_id, g.customer_id, g.pizza_id,
        string_agg(en.entry, ',' ORDER BY en.prefixed, en.name) AS ingredients
 FROM g JOIN entries en
   ON en.order_id = g.order_id AND en.customer_id = g.customer_id AND en.pizza_id = g.pizza_id
-GROUP BY g.order_id, g.customer_id, g.pizza_id, g.order_item
+GROUP BY g.order_id, g.customer_id, g.pizza_id
 ORDER BY 1, 2, 3
 """
 
@@ -423,21 +413,25 @@ def ingredient_usage(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame
 
     Each delivered line adds ``size(X) - n(t, X) + n(t, E)`` for every named
     recipe token ``t`` of its pizza, where ``X`` and ``E`` are the bags of
-    exclusion and extra tokens of the whole order.
+    exclusion and extra tokens of the whole order. Lines are counted per order and
+    pizza, so the bags are looked at once for each of them and then left behind.
     """
     per_order = (delivered_lines(lines, deliveries).groupBy("order_id").agg(
         F.flatten(F.collect_list(tokens("exclusions"))).alias("x"),
         F.flatten(F.collect_list(tokens("extras"))).alias("e"),
         F.collect_list("pizza_id").alias("pizzas")))
-    per_line = per_order.select("x", "e", F.explode("pizzas").alias("pizza_id"))
+    counted = F.transform(F.array_distinct("pizzas"), lambda p: F.struct(
+        p.alias("pizza_id"), occurrences(F.col("pizzas"), p).alias("n_lines")))
+    per_pizza = per_order.select("x", "e", F.inline(counted))
     recipe = bounded_broadcast(_recipe_named_tokens(recipes, toppings), LOOKUP_ROW_LIMITS["recipes"])
-    items = per_line.join(recipe, "pizza_id", "inner").select(
-        "x", "e", F.explode("named").alias("r"))
-    weight = (F.size("x") - occurrences(F.col("x"), F.col("r.token"))
-              + occurrences(F.col("e"), F.col("r.token")))
-    totals = (items.groupBy(F.col("r.topping_id").alias("topping_id"),
-                            F.col("r.topping_name").alias("topping_name"))
-              .agg(F.sum(weight).cast("long").alias("total_toppings")))
+
+    def weighted(r: Column) -> Column:
+        weight = F.size("x") - occurrences(F.col("x"), r["token"]) + occurrences(F.col("e"), r["token"])
+        return F.struct(r["topping_id"].alias("topping_id"), r["topping_name"].alias("topping_name"),
+                        (F.col("n_lines").cast("long") * weight).alias("weight"))
+
+    items = per_pizza.join(recipe, "pizza_id", "inner").select(F.inline(F.transform("named", weighted)))
+    totals = items.groupBy("topping_id", "topping_name").agg(F.sum("weight").cast("long").alias("total_toppings"))
     return (totals.where(F.col("total_toppings") > 0)
             .select("topping_name", "total_toppings").orderBy(F.desc("total_toppings")))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.hashing import hash_bucket
+from orderlens.operators.distinct_values import with_per_value
 from orderlens.plans.feed import (DELIVERED_LINES_FRAGMENT, PICKED_UP_ORDERS_FRAGMENT,
                                   delivered_lines, picked_up, picked_up_orders, speed_kmh)
 from orderlens.plans.ingredients import known_ids, with_topping_names
@@ -150,6 +151,45 @@ def net_revenue(lines: DataFrame, deliveries: DataFrame,
     return both.select((F.col("base") - F.col("cost")).cast(MONEY).alias("leftover_money"))
 
 
+def order_profit(lines: DataFrame, deliveries: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Sales and extras of every order minus its runner's pay, which is due whether it was picked up or not."""
+    def extras(values: DataFrame) -> DataFrame:
+        return with_topping_names(values, toppings, ["extras"], ["extras"]).select("extras", F.size(known_ids("extras")).alias("n_extras"))
+
+    sold = with_per_value(lines, ["extras"], extras).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"),
+        F.sum(line_price(ASKED_PRICES, ASKED_DEFAULT_PRICE)).alias("value"), F.sum("n_extras").alias("n_extras"))
+    rows = sold.join(deliveries.select("order_id", "pickup_time", "distance"), "order_id", "full")
+    delivered = F.col("pickup_time").isNotNull()
+
+    def earned(amount: Column) -> Column:
+        return F.when(delivered, F.coalesce(amount, F.lit(0))).otherwise(0).cast("long")
+
+    return rows.select(
+        "order_id", "customer_id", "order_time", delivered.alias("delivered"), earned(F.col("value")).alias("sales"),
+        earned(F.col("n_extras") * EXTRA_FEE).alias("extras_fee"),
+        F.coalesce(F.lit(KM_RATE) * F.col("distance"), F.lit(0)).cast(MONEY).alias("runner_pay")).withColumn(
+        "profit", ((F.col("sales") + F.col("extras_fee")).cast(MONEY) - F.col("runner_pay")).cast(MONEY))
+
+
+ORDER_PROFIT_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS line, * FROM pizza_lines),
+fee AS (SELECT line, COUNT(*) AS n
+        FROM (SELECT line, trim(unnest(string_split(extras, ','))) AS tok FROM numbered) s
+        JOIN toppings t ON t.topping_id = CASE WHEN regexp_full_match(s.tok, '[0-9]+') THEN TRY_CAST(s.tok AS INTEGER) END
+        GROUP BY line),
+o AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time,
+             SUM(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS value, SUM(COALESCE(fee.n, 0)) AS extras
+      FROM numbered LEFT JOIN fee USING (line) GROUP BY order_id),
+p AS (SELECT order_id, o.customer_id, o.order_time, d.pickup_time IS NOT NULL AS delivered,
+             CAST(CASE WHEN d.pickup_time IS NULL THEN 0 ELSE COALESCE(o.value, 0) END AS BIGINT) AS sales,
+             CAST(CASE WHEN d.pickup_time IS NULL THEN 0 ELSE COALESCE(o.extras, 0) END AS BIGINT) AS extras_fee,
+             CAST(COALESCE(0.3 * d.distance, 0) AS DECIMAL(38,2)) AS runner_pay
+      FROM o FULL JOIN deliveries d USING (order_id))
+SELECT *, CAST(sales + extras_fee - runner_pay AS DECIMAL(38,2)) AS profit FROM p
+"""
+
+
 def net_revenue_asked(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``net_revenue`` at 12 for the meat pizza and 10 otherwise."""
     return net_revenue(lines, deliveries, ASKED_PRICES, ASKED_DEFAULT_PRICE)

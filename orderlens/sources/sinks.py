@@ -50,25 +50,19 @@ def write_keyed_table(df: DataFrame, path: str, key: list[str] | str,
                       schema: StructType | None = None) -> None:
     """Create a keyed Parquet table; fail on a bad key or if ``path`` exists.
 
-    The frame is checkpointed first (into the shared checkpoint folder), so
-    the key check and the write both read the stored copy instead of
-    computing the frame's lineage twice, and a lost executor costs no
-    recomputation of it.
+    The check reads the key columns alone, so the table is written once.
     """
     if schema is not None:
         df = conform(df, schema)
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    check_key(stored, key)
-    stored.write.mode("errorifexists").parquet(path)
+    check_key(df, key)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the new whole version of the table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
+    """Write ``df`` as the new whole version of the table at ``path``.
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite only the partitions of ``path`` for which ``df`` has rows."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    It is computed and stored in the shared folder first: if that fails, the old
+    version is still there.
+    """
+    shared_dir(df.sparkSession)
+    df.checkpoint().write.mode("overwrite").parquet(path)

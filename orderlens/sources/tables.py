@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.sources.schemas import SCHEMAS
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under the dataset folder ``base``."""
-    return os.path.join(base, f"{name}.parquet")
+def table_pattern(base: str, name: str) -> str:
+    """File pattern of table ``name`` under the dataset folder ``base``.
+
+    A table is ``<name>.parquet`` and every other file or folder whose name starts
+    and ends like that. New arrivals land as such files.
+    """
+    return os.path.join(base, f"{name}*.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Scan one source table, late arrivals included, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_pattern(base, name))
 
 
 class Tables:
@@ -38,19 +42,14 @@ class Tables:
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read table ``name`` as a stream of arriving files.
 
-        Files named ``<name>*.parquet`` in the dataset folder are the feed: each
-        new file is a new arrival, picked up once (the stream's checkpoint
-        remembers which files were processed).
+        The feed has the files that batch reports read too: each new file is a new
+        arrival, picked up once (the stream's checkpoint remembers which files
+        were processed).
         """
-        return read_stream(self.spark, stream_pattern(self.base, name), name,
+        return read_stream(self.spark, table_pattern(self.base, name), name,
                            max_files_per_trigger)
 
 
-def stream_pattern(base: str, name: str) -> str:
-    """File pattern of the arriving files of table ``name``."""
-    return os.path.join(base, f"{name}*.parquet")
-
-
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files of table ``name`` from a folder or file pattern.

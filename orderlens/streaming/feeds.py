@@ -32,6 +32,9 @@ from orderlens.streaming.recompute import PartitionRecompute
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 SESSION_GAP_MINUTES = 30
+ACTIVE_DAYS = 28
+#: Sketches with 2 ** 14 counters have a standard error below 1%.
+SKETCH_BITS = 14
 PART, ORDERS_PER_PART = "part", 1 << 18
 DELIVERY = "struct<pickup_time:timestamp_ntz,runner_id:bigint>"
 
@@ -232,6 +235,35 @@ def order_status_stream(spark: SparkSession, lines_stream: DataFrame, deliveries
     return job.result().select("order_id", "status", "order_time", "pizzas", "runner_id", "pickup_time")
 
 
+# Active customers ------------------------------------------------------------------
+
+def rolling_active_customers(spark: SparkSession, lines_stream: DataFrame, root: str, available_now: bool = True) -> DataFrame:
+    """Estimated distinct customers of the last 28 dates, for every date of the feed.
+
+    One sketch of the customers of each order date is stored. A run reads new lines
+    only, merges them into the sketches of their dates, and estimates from merged
+    sketches, in which a customer of several dates counts once.
+    """
+    def to_partials(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(calendar_date("order_time").alias("order_date"))
+                .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+                .withColumn("order_month", F.trunc("order_date", "month")))
+
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("order_month", "order_date").agg(F.hll_union_agg("customers").alias("customers"))
+
+    job = PartitionRecompute(spark, root, lines_stream.schema, "order_month", to_partials, merge, lambda days: days)
+    job.run(lines_stream, available_now)
+    days = job.result()
+    last = days.agg(F.max("order_date")).scalar()
+    dates = days.agg(F.sequence(F.min("order_date"), F.max("order_date")).alias("dates")).select(F.explode("dates").alias("active_date"))
+    counted = F.sequence("order_date", F.least(F.date_add("order_date", ACTIVE_DAYS - 1), last))
+    active = (days.select("customers", F.explode(counted).alias("active_date"))
+              .groupBy("active_date").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("estimate")))
+    return dates.join(active, "active_date", "left").select(
+        "active_date", F.coalesce("estimate", F.lit(0)).cast("long").alias("customers_estimate"))
+
+
 # Result SQL: the streamed results must equal these batch answers.
 STREAM_PLAN_TRANSITIONS_SQL = PLAN_TRANSITIONS_SQL
 

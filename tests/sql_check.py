@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
-import os
 
 import duckdb
 import pandas as pd
 
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import table_pattern
 
 
 def duck_frame(base: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in SCHEMAS:
-        path = table_path(base, name)
-        if os.path.exists(path):
+        path = table_pattern(base, name)
+        if glob.glob(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 

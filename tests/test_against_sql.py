@@ -11,6 +11,7 @@ import pytest
 import orderlens.plans
 import orderlens.streaming
 from orderlens import jobs
+from orderlens.plans import ingredients
 from tests.sql_check import assert_same_rows, duck_frame
 
 
@@ -37,3 +38,10 @@ def test_matches_result_sql(spark, name, dataset):
     base = f"{data_root()}/{dataset}"
     job = getattr(jobs, name)
     assert_same_rows(job(spark, base), duck_frame(base, RESULT_SQL[name]))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_ingredient_lists_match_sql_but_for_their_labels(spark, dataset):
+    from tests.conftest import data_root
+    base = f"{data_root()}/{dataset}"
+    assert_same_rows(jobs.ingredient_lists(spark, base).drop("order_item"), duck_frame(base, ingredients.UNLABELLED_INGREDIENT_LISTS))
