@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import (approx, delivery, demand, histories, ingredients, journeys, levels, loyalty,
-                             models, orders, quality, recurring, reports)
+                             models, orders, quality, recurring, reports, waits)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
 from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
                                        PLAN_CHANGES, RATINGS)
-from orderlens.sources.sinks import replace_table
+from orderlens.sources.sinks import append_missing, replace_table
 from orderlens.sources.tables import Tables
 
 
@@ -397,6 +397,13 @@ def recurring_revenue_movements(spark: SparkSession, base: str) -> DataFrame:
     return recurring.recurring_revenue_movements(t.plan_changes, t.plan_prices)
 
 
+def subscription_invoices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Add the bills due by now to the invoices at ``out``, none of them twice, and return all."""
+    t = Tables(spark, base)
+    due = recurring.subscription_invoices(t.plan_changes, t.plan_prices)
+    return append_missing(due, out or new_run_dir(spark, "subscription_invoices"), ["seq", "bill_number"])
+
+
 def customer_retention_curve(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return journeys.customer_retention_curve(t.plan_changes)
@@ -442,6 +449,14 @@ def demand_change_points(spark: SparkSession, base: str) -> DataFrame:
     return levels.demand_change_points(t.pizza_lines, t.pizza_kinds)
 
 
+def runner_wait_ranking(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Save the error on held-out orders and return the ranking."""
+    t = Tables(spark, base)
+    found = waits.runner_wait_ranking(t.pizza_lines, t.deliveries)
+    found.errors.write.parquet(f"{root or new_run_dir(spark, 'runner_wait_ranking')}/errors")
+    return found.ranking
+
+
 def fleet_peak_by_day(spark: SparkSession, base: str) -> DataFrame:
     return delivery.fleet_peak_by_day(Tables(spark, base).deliveries)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.clock import month_start
 from orderlens.operators.lookup import bounded_broadcast
-from orderlens.plans.journeys import EVENTS_FRAGMENT, plan_events
+from orderlens.plans.journeys import EVENTS_FRAGMENT, plan_events, with_neighbour_events
 from orderlens.sources.schemas import LOOKUP_ROW_LIMITS
 
 MONEY = "decimal(38,2)"
@@ -105,3 +105,30 @@ SELECT month, CAST(SUM(old) AS DECIMAL(38,2)) AS opening,
        CAST(SUM(new) AS DECIMAL(38,2)) AS closing
 FROM w GROUP BY month
 """
+
+
+def subscription_invoices(plan_changes: DataFrame, plan_prices: DataFrame) -> DataFrame:
+    """Every bill that has fallen due so far. Bills follow the day on which the plan began, or the month's last day."""
+    prices = bounded_broadcast(plan_prices.where("billing_months >= 1"), LOOKUP_ROW_LIMITS["plan_prices"])
+    last = plan_changes.agg(F.max("start_time")).scalar()
+    held = (with_neighbour_events(plan_events(plan_changes), ["start_time"]).join(prices, "plan_name")
+            .withColumn("until", F.coalesce("next_start_time", last)))
+    months = 12 * (F.year("until") - F.year("start_time")) + F.month("until") - F.month("start_time")
+    bills = held.select("*", F.explode(F.sequence(F.lit(1), F.floor(months / F.col("billing_months")).cast("int") + 1)).alias("bill_number"))
+    due = F.col("start_time") + F.make_ym_interval(F.lit(0), (F.col("bill_number") - 1) * F.col("billing_months"))
+    return (bills.withColumn("due_time", due)
+            .where((F.col("due_time") < F.col("until")) | F.col("next_start_time").isNull() & (F.col("due_time") == F.col("until")))
+            .select("customer_id", "seq", "bill_number", "plan_name", "due_time",
+                    (F.col("monthly_price") * F.col("billing_months")).cast("decimal(18,2)").alias("amount")))
+
+
+SUBSCRIPTION_INVOICES_SQL = f"""
+WITH ev AS ({EVENTS_FRAGMENT}),
+t AS (SELECT *, lead(start_time) OVER (PARTITION BY customer_id ORDER BY start_time, seq) AS next_start FROM ev),
+b AS (SELECT t.*, p.monthly_price, p.billing_months, unnest(range(1, 400)) AS n FROM t JOIN plan_prices p USING (plan_name)
+      WHERE p.billing_months >= 1),
+d AS (SELECT *, start_time + to_months(CAST((n - 1) * billing_months AS INTEGER)) AS due_time FROM b)
+SELECT customer_id, seq, CAST(n AS INTEGER) AS bill_number, plan_name, due_time,
+       CAST(monthly_price * billing_months AS DECIMAL(18,2)) AS amount
+FROM d WHERE due_time < next_start OR next_start IS NULL AND due_time <= (SELECT MAX(start_time) FROM ev)
+"""

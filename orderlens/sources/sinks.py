@@ -66,3 +66,13 @@ def replace_table(df: DataFrame, path: str) -> None:
     """
     shared_dir(df.sparkSession)
     df.checkpoint().write.mode("overwrite").parquet(path)
+
+
+def append_missing(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Add the rows whose key the table at ``path`` doesn't have yet, and return the table."""
+    spark = df.sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,12 +9,14 @@ import datetime as dt
 import itertools
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from orderlens.plans import histories, journeys, levels
+from orderlens.plans import histories, journeys, levels, recurring, waits
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.sinks import append_missing
 from orderlens.sources.tables import Tables
 from orderlens.streaming import feeds
 
@@ -130,3 +132,40 @@ def test_active_customers_stay_near_the_exact_count(spark, tmp_path):
     for day in range(101):
         exact = len({r[1] for r in rows if 0 <= day - (r[5].date() - first).days < 28})
         assert abs(got[first + dt.timedelta(days=day)] - exact) <= 0.05 * exact
+
+
+def test_a_rerun_bills_nothing_twice(spark, tmp_path):
+    prices = spark.createDataFrame([("pro monthly", Decimal("20.00"), 1), ("pro annual", Decimal("15.00"), 12), ("trial", Decimal("0.00"), None)], SCHEMAS["plan_prices"])
+    start = T(2024, 1, 31, 9)
+    rows = [(1, start, 1, "pro monthly", start), (2, T(2024, 4, 30, 9), 2, "trial", start)]
+    due = recurring.subscription_invoices(changes(spark, rows), prices)
+    path = str(tmp_path / "invoices")
+    for _ in range(2):
+        got = append_missing(due, path, ["seq", "bill_number"])
+        assert sorted(r["due_time"] for r in got.collect()) == [T(2024, 1, 31, 9), T(2024, 2, 29, 9), T(2024, 3, 31, 9), T(2024, 4, 30, 9)]
+    rows += [(2, T(2024, 6, 1), 3, "pro annual", start)]
+    got = append_missing(recurring.subscription_invoices(changes(spark, rows), prices), path, ["seq", "bill_number"])
+    assert sorted((r["seq"], r["bill_number"], r["amount"]) for r in got.collect()) == [*((1, n, 20) for n in range(1, 6)), (3, 1, 180)]
+
+
+def test_expected_waits_beat_plain_means(spark):
+    """Made-up runners differ by a few minutes; most have few orders, and large orders take longer."""
+    rng = np.random.default_rng(8)
+    lines, deliveries, order = [], [], 0
+    for runner in range(500):
+        own = rng.normal(0, 2)
+        for _ in range(rng.integers(1, 12)):
+            order += 1
+            size = int(rng.integers(1, 4))
+            wait = int(max(0, 20 + 8 * size + own + rng.normal(0, 6)))
+            lines += [line(order, 1, 1, 0)] * size
+            deliveries.append((order, runner, T(2024, 1, 1, 12) + dt.timedelta(minutes=wait), None, None, None))
+    found = waits.runner_wait_ranking(spark.createDataFrame(lines, SCHEMAS["pizza_lines"]), spark.createDataFrame(deliveries, SCHEMAS["deliveries"]))
+    errors = found.errors.first()
+    assert errors["expected_error"] < errors["plain_error"]
+    rows = sorted(found.ranking.collect(), key=lambda r: r["place"])
+    assert [r["place"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(a["expected_excess"] <= b["expected_excess"] for a, b in zip(rows, rows[1:]))
+    for r in rows:
+        plain = r["avg_wait"] - r["usual_wait"]
+        assert min(0, plain) - 1e-9 <= r["expected_excess"] <= max(0, plain) + 1e-9
