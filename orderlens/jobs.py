@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import (approx, delivery, demand, histories, ingredients, journeys, levels, loyalty,
-                             models, orders, quality, recurring, reports, waits)
+                             models, orders, quality, recurring, reports, uplift, waits)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
@@ -480,6 +480,11 @@ def feed_lateness(spark: SparkSession, base: str) -> DataFrame:
     return reports.feed_lateness(t.pizza_lines)
 
 
+def promo_week_uplift(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return uplift.promo_week_uplift(t.diner_purchases, t.dishes, t.loyalty_members)
+
+
 def customer_loyalty_summary(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write the loyalty summary at ``out``, replacing any previous version whole,
     and return it as stored."""
