@@ -25,12 +25,14 @@ _SCALE = 30
 _TOTAL = _U64(1 << _SCALE)
 _LOW = _U64(1 << 32)
 _HEADER = struct.Struct("<4sIIIII")
-_MAGIC = b"TOK2"
+_MAGIC = b"TOK3"
 LANES = 4096
 #: Ids of one frame at most, and the largest vocabulary; with these, no id can get an interval of width 0.
 FRAME_IDS, MOST_IDS = 1 << 20, 1 << 22
 _PAIRS = 1 << 18
 _LEVELS = 16
+#: Steps whose intervals are found at a time, few enough for the processor's cache.
+_STRIP = 16
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +41,11 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(values)))
 
 
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Fractions in units of the smallest probability; both sides round them alike."""
+    return (part * float(_TOTAL) / whole).astype(np.int64).astype(_U64)
+
+
 class _Predictor:
     """What both coder and decoder know from the steps before."""
 
@@ -69,12 +76,16 @@ class _Predictor:
         self._build()
 
     def _build(self) -> None:
-        self.below = np.concatenate([[0], np.cumsum(self.counts)]).astype(_U64)
-        self.owner = None
+        below = np.concatenate([[0], np.cumsum(self.counts)]).astype(_U64)
+        self.below = below * _TOTAL // below[-1]
         self.first = np.cumsum(self.total) - self.total
         self.start, self.length = _runs(self.followers)
         self.key, self.run = self.followers[self.start], None
-        self.distinct = np.bincount((self.key // _U64(self.size)).astype(np.int64), minlength=self.size + 1)
+        owner = (self.key // _U64(self.size)).astype(np.int64)
+        before, count = self.start - self.first[owner], self.total[owner]
+        self.ids, self.low, self.high = self.key.astype(np.int64) - owner * self.size, _share(before, count), _share(before + self.length, count)
+        # What followers get of the probability that the guess leaves: all but the part for new ones.
+        self.old = _share(self.total, np.maximum(self.total + np.bincount(owner, minlength=self.size + 1), 1))
         # The most frequent follower of each pair, and a level that says how clear the case is.
         starts, lengths = _runs(self.pairs)
         slot, ids = np.divmod(self.pairs[starts].astype(np.int64), self.size)
@@ -97,39 +108,44 @@ class _Predictor:
         slot = self._slot(before, last)
         return self.best[slot], self.level[slot]
 
-    def regions(self, level: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Widths of the guess and of all followers, and the number of followers."""
-        seen = self.total[last]
-        two, count = self.share[level], seen.astype(_U64)
-        return two, (_TOTAL - two) * count // np.maximum(seen + self.distinct[last], 1).astype(_U64), count
+    def regions(self, level: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Widths of the guess and of all followers."""
+        two = self.share[level]
+        return two, (_TOTAL - two) * self.old[last] >> _U64(_SCALE)
 
-    def follower(self, at: np.ndarray, last: np.ndarray, two: np.ndarray, one: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of the intervals of the distinct followers ``at``."""
-        before = self.start[at] - self.first[last]
-        low, high = (x.astype(_U64) * one // count for x in (before, before + self.length[at]))
-        return two + low, high - low
+    def follower(self, at: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of the intervals of the distinct followers ``at`` within those of all followers."""
+        low = self.low[at] * one >> _U64(_SCALE)
+        return low, (self.high[at] * one >> _U64(_SCALE)) - low
 
-    def find_follower(self, rank: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The distinct follower that has each rank among all that were seen after ``last``."""
+    def find_follower(self, place: np.ndarray, last: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct follower of ``last`` whose interval holds each place, with the interval."""
         if self.run is None:
             self.run = np.repeat(np.arange(len(self.start), dtype=np.int32), self.length)
-        return self.run[self.first[last] + rank]
+        rank = (place.astype(np.float64) / one * self.total[last]).astype(np.int64)
+        at = self.run[self.first[last] + np.minimum(rank, self.total[last] - 1)]
+        low, width = self.follower(at, one)
+        # Rounding may lead to a neighbour of the right one.
+        while len(off := np.flatnonzero(place - low >= width)):
+            at[off] += np.where(place[off] < low[off], -1, 1).astype(np.int32)
+            low[off], width[off] = self.follower(at[off], one[off])
+        return at, low, width
 
     def by_frequency(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low, high = (self.below[i] * _TOTAL // self.below[-1] for i in (ids, ids + 1))
-        return low, high - low
+        low = self.below[ids]
+        return low, self.below[ids + 1] - low
 
     def find_by_frequency(self, place: np.ndarray) -> np.ndarray:
-        if self.owner is None:
-            self.owner = np.repeat(np.arange(self.size), self.counts)
-        return self.owner[(((place + _U64(1)) * self.below[-1] - _U64(1)) // _TOTAL).astype(np.int64)]
+        return np.searchsorted(self.below, place, side="right") - 1
 
-    def intervals(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and width of the intervals of all ids of some steps, and which of them need their frequency too."""
-        past = np.concatenate([self.grid, rows])
-        before, last, ids = past[:-2].ravel(), past[1:-1].ravel(), rows.ravel()
+    def intervals(self, past: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and width of the intervals of all ids of some steps, and which of them need their frequency too.
+
+        ``past`` has the two steps before them on top.
+        """
+        before, last, ids = past[:-2].ravel(), past[1:-1].ravel(), past[2:].ravel()
         guess, level = self.guess(before, last)
-        two, one, count = self.regions(level, last)
+        two, one = self.regions(level, last)
         start, width = two + one, _TOTAL - two - one
         new = np.ones(len(ids), dtype=bool)
         if len(self.key):
@@ -139,11 +155,12 @@ class _Predictor:
             at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
             right = self.key[at] == key
             at, place = at[right], place[right]
-            start[place], width[place] = self.follower(at, last[place], two[place], one[place], count[place])
+            low, width[place] = self.follower(at, one[place])
+            start[place] = two[place] + low
             new[place] = False
         sure = (guess == ids) & (two > 0)
         start[sure], width[sure], new[sure] = 0, two[sure], False
-        return tuple(x.reshape(rows.shape) for x in (start, width, new))
+        return tuple(x.reshape(-1, past.shape[1]) for x in (start, width, new))
 
 
 class _Writer:
@@ -203,21 +220,22 @@ class _Reader:
 def _compress_frame(ids: np.ndarray, size: int) -> bytes:
     lanes = int(min(LANES, max(1, len(ids) // 256)))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros(lanes * steps, dtype=np.int64)
-    grid[:len(ids)] = ids
-    grid = grid.reshape(lanes, steps).T
+    flat = np.zeros(lanes * steps, dtype=np.int64)
+    flat[:len(ids)] = ids
+    grid = np.full((steps + 2, lanes), size)
+    grid[2:] = flat.reshape(lanes, steps).T
     known, writer, step = _Predictor(lanes, size), _Writer(lanes, steps), 0
     while step < steps:
+        if step and known.due(step):
+            known.refresh(grid[known.known + 2:step + 2])
         end = step + 1
-        while end < steps and not known.due(end):
+        while end < min(steps, step + _STRIP) and not known.due(end):
             end += 1
-        for row, start, width, new in zip(grid[step:end], *known.intervals(grid[step:end])):
+        for row, start, width, new in zip(grid[step + 2:end + 2], *known.intervals(grid[step:end + 2])):
             writer.put(slice(None), start, width)
             new = np.flatnonzero(new)
             if len(new):
                 writer.put(new, *known.by_frequency(row[new]))
-        if end < steps:
-            known.refresh(grid[step:end])
         step = end
     filled, words = writer.close()
     return (_HEADER.pack(_MAGIC, len(ids), size, lanes, len(words), zlib.crc32(ids.astype("<u4").tobytes()))
@@ -228,24 +246,21 @@ def _decompress_frame(count: int, size: int, filled: np.ndarray, words: np.ndarr
     lanes = len(filled)
     steps = -(-count // lanes)
     known, reader = _Predictor(lanes, size), _Reader(filled, words)
-    grid, done, everywhere = np.zeros((steps + 2, lanes), dtype=np.int64), 0, slice(None)
+    grid, everywhere = np.zeros((steps + 2, lanes), dtype=np.int64), slice(None)
     grid[:2] = size
     for step in range(steps):
         if step and known.due(step):
-            known.refresh(grid[done + 2:step + 2])
-            done = step
+            known.refresh(grid[known.known + 2:step + 2])
         before, last = grid[step], grid[step + 1]
         ids, level = known.guess(before, last)
-        two, one, seen = known.regions(level, last)
+        two, one = known.regions(level, last)
         place = reader.place(everywhere)
         start, width = np.where(place < two, _U64(0), two + one), np.where(place < two, two, _TOTAL - two - one)
         some = np.flatnonzero((place >= two) & (place < two + one))
         if len(some):
-            own, wide, count_of = last[some], one[some], seen[some]
-            rank = ((place[some] - two[some] + _U64(1)) * count_of - _U64(1)) // wide
-            at = known.find_follower(rank.astype(np.int64), own)
-            start[some], width[some] = known.follower(at, own, two[some], wide, count_of)
-            ids[some] = known.key[at] % _U64(size)
+            own = two[some]
+            at, low, width[some] = known.find_follower(place[some] - own, last[some], one[some])
+            start[some], ids[some] = own + low, known.ids[at]
         reader.take(everywhere, start, width)
         new = np.flatnonzero(place >= two + one)
         if len(new):

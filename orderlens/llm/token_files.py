@@ -68,7 +68,8 @@ class WordTokenizer:
     Latin blocks, control characters or the beginning of a special token go
     through the library as a whole.
     """
-    _unusual = regex.compile(r"[^\t-\r\x20-\x7e\xa0-įı-ɏ]|<\|").search
+    _strange = regex.compile(r"[^\t-\r\x20-\x7e\xa0-įı-ɏ]").search
+    _LATIN = bytes([*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA0, 0x100)])
 
     def __init__(self, content: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,6 +79,13 @@ class WordTokenizer:
         self.size = self.library.get_vocab_size()
         self._chunks = _Chunks(self.library.model, {})
 
+    def _unusual(self, text: str) -> bool:
+        try:
+            strange = text.encode("latin-1").translate(None, self._LATIN)
+        except UnicodeEncodeError:
+            strange = self._strange(text)
+        return bool(strange) or "<|" in text
+
     def encode(self, text: str) -> np.ndarray:
         if self._unusual(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int32)
