@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import (approx, delivery, demand, histories, ingredients, journeys, levels, loyalty,
-                             models, orders, quality, recurring, reports, uplift, waits)
+                             models, orders, quality, recurring, reports, returning, uplift, waits)
 from orderlens.plans import revenue as money
 from orderlens.streaming import feeds
 from orderlens.session import new_run_dir
@@ -643,6 +643,13 @@ def pizza_demand_forecast(spark: SparkSession, base: str, root: str | None = Non
     return found.forecast
 
 
+def customer_order_forecast(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Save the error on held-out dates and return the orders expected of every customer."""
+    found = returning.customer_order_forecast(Tables(spark, base).pizza_lines)
+    found.errors.write.parquet(f"{root or new_run_dir(spark, 'customer_order_forecast')}/errors")
+    return found.forecast
+
+
 def churn_model(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Fit the churn model, save it and its held-out AUC, return scored subscribers."""
     return _publish(spark, models.churn_model(Tables(spark, base).plan_changes), root,
