@@ -30,20 +30,21 @@ QUARANTINE = "quarantine"
 def key_report(df: DataFrame, table_name: str, key: str, resends_allowed: bool) -> DataFrame:
     """One row: rows, NULL keys, repeated keys and conflicting keys of one table.
 
-    Rows are first counted per distinct whole row, then per key, so a key
-    repeated a million times costs one partial row per task.
+    Only the key, its number of rows and two checksums are shuffled, once, so a key
+    repeated a million times costs one partial row per task. Rows of one key
+    differ if the smallest and largest of their 64-bit checksums do; NULLs are
+    part of a checksum by their place.
     """
-    cols = df.columns
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = variants.groupBy(key).agg(F.sum("_n").alias("_rows"),
-                                        F.count(F.lit(1)).alias("_variants"))
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_key = df.select(F.col(key), row.alias("_row")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
     has_key = F.col(key).isNotNull()
     report = per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.sum(F.when(~has_key, F.col("_rows"))), F.lit(0)).cast("long")
         .alias("null_keys"),
         F.count_if(has_key & (F.col("_rows") > 1)).cast("long").alias("duplicate_keys"),
-        F.count_if(has_key & (F.col("_variants") > 1)).cast("long").alias("conflicting_keys"))
+        F.count_if(has_key & (F.col("_least") != F.col("_most"))).cast("long").alias("conflicting_keys"))
     valid = (F.col("null_keys") == 0) & (F.col("conflicting_keys") == 0)
     if not resends_allowed:
         valid = valid & (F.col("duplicate_keys") == 0)

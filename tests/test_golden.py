@@ -166,6 +166,57 @@ def test_journeys(spark, base):
     assert churn["trial"] == (3, pytest.approx(1 / 3 + 1 / 6 + 1 / 6))
 
 
+def test_answers_to_the_asked_questions(spark, base):
+    assert as_dict(jobs.successful_orders_asked(spark, base)) == {1: 2, 2: 1}
+    assert as_dict(jobs.pizzas_by_type_asked(spark, base)) == {1: 3, 2: 1}
+    assert rows(jobs.largest_order_asked(spark, base)) == [(2,)]
+    assert as_dict(jobs.volume_by_weekday_asked(spark, base)) == {"Fri": 1, "Sat": 1, "Sun": 2}
+    assert rows(jobs.runner_avg_speed_asked(spark, base)) == [(1, 1, 20.0), (1, 2, 45.0), (2, 3, None)]
+    assert rows(jobs.shared_toppings_asked(spark, base)) == [
+        (1, "Meatlovers", "Bacon, Beef, Cheese, Mushroom, Salami"), (2, "Vegetarian", "Cheese, Corn, Mushroom, Peppers")]
+    ratings = as_dict(jobs.order_ratings_table_asked(spark, base))
+    assert sorted(ratings) == [1, 2, 3] and set(ratings.values()) <= set(range(1, 6))
+
+
+def test_combined_order_reports(spark, base):
+    T, D = dt.datetime, dt.date
+    assert rows(jobs.volume_heatmap(spark, base)) == [
+        ("Fri", "18", 1, 1), ("Sat", "09", 2, 1), ("Sun", "18", 1, 1), ("Sun", "23", 1, 1)]
+    assert rows(jobs.runner_scorecard(spark, base)) == [
+        (1, D(2021, 1, 1), 2, 2, 100.0, Decimal("25.0"), 15.0, 32.5),
+        (2, D(2021, 1, 3), 2, 1, 50.0, Decimal("6.0"), 17.0, None),
+        (3, D(2021, 1, 8), 0, 0, None, None, None, None)]
+    assert rows(jobs.customer_order_profile(spark, base)) == [
+        (101, 2, 3, 2, T(2021, 1, 1, 18, 0, 50), T(2021, 1, 2, 9, 10), "Meatlovers", 12.5),
+        (102, 1, 1, 1, T(2021, 1, 3, 23, 55), T(2021, 1, 3, 23, 55), "Meatlovers", 6.0),
+        (103, 1, 1, 0, T(2021, 1, 3, 18, 30), T(2021, 1, 3, 18, 30), "Vegetarian", None)]
+    assert rows(jobs.runner_hourly_load(spark, base)) == [
+        (1, "Fri", "18", 1, 1.0), (1, "Sat", "09", 1, 1.0), (2, "Sun", "23", 1, 1.0)]
+    assert {r["topping_name"]: r["total_toppings"] for r in jobs.topping_demand_by_month(spark, base).where("month = '2021-01-01'").collect()} == {
+        "Mushroom": 5, "Beef": 3, "Cheese": 3, "Corn": 3, "Salami": 3, "Bacon": 2, "Peppers": 2}
+    assert rows(jobs.feed_lateness(spark, base)) == [
+        (D(2021, 1, 1), 1, 0, 0, 0), (D(2021, 1, 2), 2, 0, 0, 0), (D(2021, 1, 3), 2, 0, 0, 0)]
+
+
+def test_combined_loyalty_reports(spark, base):
+    assert rows(jobs.customer_loyalty_summary(spark, base)) == [
+        (1, 5, 36, "soup", "soup", 460, True, 560), (2, 1, 10, "sushi", "sushi", 200, True, 200),
+        (3, 2, 4, "rice", "rice", 40, False, None)]
+    assert rows(jobs.dish_performance(spark, base)) == [
+        (1, "sushi", 2, 2, 20, 1.0), (2, "soup", 3, 1, 18, 1.0), (3, "rice", 3, 2, 12, pytest.approx(2 / 3))]
+    # One purchase is of a dish that isn't on the menu; everything else resolves.
+    assert {r["check_name"]: (r["bad_rows"], r["total_rows"]) for r in jobs.orphan_references(spark, base).collect()} == {
+        "purchase_product": (1, 9), "member_without_purchase": (0, 2), "line_pizza": (0, 5),
+        "line_without_delivery": (0, 4), "delivery_without_lines": (0, 4), "delivery_runner": (0, 4)}
+
+
+def test_tenure_and_cohorts(spark, base):
+    held = {(r["customer_id"], r["plan_name"]): r["days_held"] for r in jobs.plan_tenure(spark, base).collect()}
+    assert held == {(1, "trial"): 1, (1, "basic monthly"): 1, (1, "pro monthly"): None, (2, "trial"): 1, (2, "churn"): None,
+                    (3, "trial"): 1, (3, "pro monthly"): 1, (3, "churn"): None}
+    assert rows(jobs.monthly_trial_cohorts(spark, base)) == [(dt.date(2021, 1, 1), 3, 2, 2)]
+
+
 def test_empty_inputs(spark):
     from orderlens.plans import orders as order_plans
     from orderlens.plans import revenue as money

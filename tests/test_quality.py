@@ -82,6 +82,15 @@ def test_key_checks_allow_resends_only_for_plan_changes(spark, odd_dir):
     quality.require_valid(jobs.table_key_checks(spark, odd_dir))
 
 
+def test_key_report_counts_by_hand(spark):
+    """Keys 2 and 3 repeat; only the rows of 3 differ, by the place of a NULL."""
+    df = spark.createDataFrame([(1, 5, 5), (2, None, 7), (2, None, 7), (3, None, 7), (3, 7, None), (None, 1, 1), (None, 2, 2)],
+                               "k int, a int, b int")
+    assert tuple(quality.key_report(df, "t", "k", True).first()) == ("t", 7, 2, 2, 1, False)
+    assert tuple(quality.key_report(df.where("k < 3"), "t", "k", True).first()) == ("t", 3, 0, 1, 0, True)
+    assert tuple(quality.key_report(df.limit(0), "t", "k", False).first()) == ("t", 0, 0, 0, 0, True)
+
+
 def test_key_report_flags_conflicts(spark):
     rows = [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")]
     df = spark.createDataFrame(rows, "pizza_id int, pizza_name string")
