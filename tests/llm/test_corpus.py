@@ -125,6 +125,22 @@ def test_range_coder_and_token_files_return_all_ids(spark, docs, texts, empty, s
         at += len(ids)
 
 
+def test_word_tokenizer_equals_the_library_on_unusual_characters():
+    """Made-up texts around the limits of what is tokenized chunk by chunk."""
+    with open(token_files.default_tokenizer(), "rb") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    for text in ["", " ", "a\xa0b\u2003c ", "\u0130x <|endoftext|> y", "\xdcn\xef \u01c5 don't x'll 12a,b...", "\x07bell", "a\x85b", "\u0151 \u0171", "\u6f22\u5b57"]:
+        assert tokenizer.encode(text).tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
+
+
+def test_range_coder_on_extreme_ids():
+    rng = np.random.default_rng(1)
+    most = range_coder.MOST_IDS
+    rare = np.where(rng.random(300_000) < 1e-4, rng.integers(0, most, 300_000), 7)
+    for ids, size in ((rare, most), (rng.integers(0, most, 50_000), most), (np.tile(rng.integers(0, 900, 300), 1000), 900), (np.zeros(5, int), 1)):
+        assert (range_coder.decompress(range_coder.compress(ids, size)) == ids).all()
+
+
 def test_benchmark_copies_are_found_and_others_left(spark, docs, empty):
     rng = random.Random(9)
     items = [" ".join("".join(rng.choices("klmnopqrst", k=6)) for _ in range(25)) + "." for _ in range(6)]
