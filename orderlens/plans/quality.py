@@ -19,7 +19,7 @@ from orderlens.operators.distinct_values import with_per_value
 from orderlens.plans.ingredients import CHANGE_KEYS, with_topping_names
 from orderlens.sources.schemas import (CONFORMED_DELIVERIES, CONFORMED_PIZZA_LINES, KEYS,
                                        LOOKUP_ROW_LIMITS, PLAN_CHANGES, RESENDS_ALLOWED)
-from orderlens.sources.sinks import KeyViolation, conform, write_keyed_table
+from orderlens.sources.sinks import KeyViolation, conform, open_files, write_keyed_table
 
 CONFORMED = "conformed"
 QUARANTINE = "quarantine"
@@ -171,8 +171,13 @@ FROM deliveries
 # Conform jobs ---------------------------------------------------------------
 
 def write_checked(flagged: DataFrame, out: str) -> None:
-    """Write a flagged frame as one table partitioned by ``status``."""
-    flagged.write.mode("errorifexists").partitionBy("status").parquet(out)
+    """Write a flagged frame as one table partitioned by ``status``.
+
+    Rows go straight to the file of their status, so a task's memory doesn't grow
+    with its rows.
+    """
+    with open_files(flagged.sparkSession, len((CONFORMED, QUARANTINE))):
+        flagged.write.mode("errorifexists").partitionBy("status").parquet(out)
 
 
 def read_part(spark: SparkSession, out: str, status: str, schema=None) -> DataFrame:

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.session import shared_dir
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 class KeyViolation(ValueError):
     """A table's declared key is NULL or repeated."""
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep the files of ``count`` partitions open.
+
+    Spark otherwise sorts all rows of a task by partition first, to write one file
+    after the other, and holds them in memory for that.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(max(count, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Project ``df`` onto ``schema``: same column order and declared types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -7,12 +7,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.plans import quality
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.sinks import KeyViolation
+from orderlens.sources.sinks import OPEN_FILES, KeyViolation
 from orderlens.sources.tables import Tables
 
 
@@ -141,3 +142,19 @@ def test_events_without_a_number_all_reach_quarantine(spark, scratch_dir):
     quality.write_checked(flagged, out)
     assert quality.read_part(spark, out, quality.QUARANTINE).count() == 3
     assert quality.read_part(spark, out, quality.CONFORMED).count() == 0
+
+
+def test_checked_rows_are_written_without_sorting_them(spark, scratch_dir, monkeypatch):
+    before, during = spark.conf.get(OPEN_FILES), []
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path):
+        during.append(int(spark.conf.get(OPEN_FILES)))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    flagged = spark.range(1000).select("id", F.when(F.col("id") % 3 == 0, quality.QUARANTINE).otherwise(quality.CONFORMED).alias("status"))
+    quality.write_checked(flagged, f"{scratch_dir}/checked")
+    assert during == [2] and spark.conf.get(OPEN_FILES) == before
+    assert quality.read_part(spark, f"{scratch_dir}/checked", quality.QUARANTINE).count() == 334
+    assert quality.read_part(spark, f"{scratch_dir}/checked", quality.CONFORMED).count() == 666
