@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.clock import minutes_between
+from orderlens.operators.spreading import spread
 
 
 def picked_up(deliveries: DataFrame) -> DataFrame:
@@ -26,7 +27,11 @@ def picked_up(deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Lines whose order was picked up (a semi join: lines are never multiplied)."""
+    """Lines whose order was picked up (a semi join: lines are never multiplied).
+
+    Only the deliveries are spread; the lines follow them in the join's own shuffle.
+    """
+    _, deliveries = spread("order_id", lines, deliveries)
     return lines.join(picked_up(deliveries).select("order_id"), "order_id", "left_semi")
 
 

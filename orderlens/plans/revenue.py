@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.hashing import hash_bucket
 from orderlens.operators.distinct_values import with_per_value
+from orderlens.operators.spreading import spread
 from orderlens.plans.feed import (DELIVERED_LINES_FRAGMENT, PICKED_UP_ORDERS_FRAGMENT,
                                   delivered_lines, picked_up, picked_up_orders, speed_kmh)
 from orderlens.plans.ingredients import known_ids, with_topping_names
@@ -210,6 +211,10 @@ def order_ratings(lines: DataFrame, levels: int = RATING_LEVELS) -> DataFrame:
     The rating is a hash bucket of the order id, so reruns and retried tasks
     give the same value.
     """
+    return _rated(*spread("order_id", lines), levels)
+
+
+def _rated(lines: DataFrame, levels: int) -> DataFrame:
     orders = lines.select("order_id").distinct()
     return conform(orders.withColumn("rating", hash_bucket("order_id", levels)), RATINGS)
 
@@ -217,7 +222,7 @@ def order_ratings(lines: DataFrame, levels: int = RATING_LEVELS) -> DataFrame:
 def order_ratings_asked(lines: DataFrame, deliveries: DataFrame,
                         levels: int = ASKED_RATING_LEVELS) -> DataFrame:
     """A stand-in rating from 1 to ``levels`` for every delivered order with lines."""
-    return order_ratings(delivered_lines(lines, deliveries), levels)
+    return _rated(delivered_lines(lines, deliveries), levels)
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:
