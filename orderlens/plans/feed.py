@@ -46,6 +46,7 @@ def order_rollup(lines: DataFrame) -> DataFrame:
 def picked_up_orders(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Picked-up orders that have lines, with the delivery columns and ``wait``,
     the whole minutes from order to pickup."""
+    lines, deliveries = spread("order_id", lines, deliveries)
     return (order_rollup(lines)
             .join(picked_up(deliveries), "order_id", "inner")
             .withColumn("wait", minutes_between("order_time", "pickup_time")))

@@ -19,6 +19,15 @@ class WaitRanking:
     errors: DataFrame
 
 
+def _with_usual(orders: DataFrame, learned: DataFrame) -> DataFrame:
+    """``orders`` with the mean wait of ``learned`` orders that have as many pizzas.
+
+    Most orders have one of a few sizes, so they must not be dealt out by size. The
+    means can always be broadcast: n different sizes take more than n * n / 2 lines.
+    """
+    return orders.join(F.broadcast(learned.groupBy("total_pizza").agg(F.avg("wait").alias("usual"))), "total_pizza")
+
+
 def _expected(orders: DataFrame) -> DataFrame:
     """Per runner: ``orders``, mean wait, usual wait and the excess to expect of future orders.
 
@@ -26,8 +35,7 @@ def _expected(orders: DataFrame) -> DataFrame:
     without any. ``doubt`` is how much single orders vary, over how much runners
     differ beyond that; if they don't differ, no excess is expected of anybody.
     """
-    usual = orders.groupBy("total_pizza").agg(F.avg("wait").alias("usual"))
-    runners = orders.join(usual, "total_pizza").withColumn("excess", F.col("wait") - F.col("usual")).groupBy("runner_id").agg(
+    runners = _with_usual(orders, orders).withColumn("excess", F.col("wait") - F.col("usual")).groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("wait").alias("avg_wait"), F.avg("usual").alias("usual_wait"),
         F.var_pop("excess").alias("spread"))
     runners = runners.withColumn("excess", F.col("avg_wait") - F.col("usual_wait"))
@@ -49,8 +57,7 @@ def runner_wait_ranking(lines: DataFrame, deliveries: DataFrame) -> WaitRanking:
     orders = picked_up_orders(lines, deliveries).select("order_id", "runner_id", "total_pizza", "wait").checkpoint()
     held_out = F.col("order_id") % HELD_OUT_PART == 0
     learned = _expected(orders.where(~held_out))
-    usual = orders.groupBy("total_pizza").agg(F.avg("wait").alias("usual"))
-    tried = orders.where(held_out).join(usual, "total_pizza").join(learned.select("runner_id", "excess", "expected_excess"), "runner_id")
+    tried = _with_usual(orders.where(held_out), orders).join(learned.select("runner_id", "excess", "expected_excess"), "runner_id")
     real = F.col("wait") - F.col("usual")
     errors = tried.agg(F.sum((real - F.col("expected_excess")) ** 2).alias("expected_error"), F.sum((real - F.col("excess")) ** 2).alias("plain_error"))
     place = F.row_number().over(Window.orderBy("expected_excess", "runner_id")).cast("long")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import spreading
 from orderlens.plans import feed, revenue
+from orderlens.plans.waits import runner_wait_ranking
 
 ORDERS = 20_000
 START = dt.datetime(2024, 1, 1)
@@ -27,7 +28,7 @@ def tables(spark):
     return lines, deliveries
 
 
-PLANS = {"lines": feed.delivered_lines, "asked ratings": revenue.order_ratings_asked,
+PLANS = {"lines": feed.delivered_lines, "orders": feed.picked_up_orders, "asked ratings": revenue.order_ratings_asked,
          "ratings": lambda lines, deliveries: revenue.order_ratings(lines)}
 
 
@@ -47,3 +48,16 @@ def test_no_task_gets_much_of_a_large_feed(spark, tables, monkeypatch, name):
 
 def test_small_tables_are_left_alone(tables):
     assert spreading.spread("order_id", *tables) == list(tables)
+
+
+def test_orders_are_not_dealt_out_by_size(spark, tables, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = runner_wait_ranking(*tables)
+        for df in (found.ranking, found.errors):
+            capsys.readouterr()
+            df.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin [total_pizza" in plan and "SortMergeJoin [total_pizza" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
