@@ -24,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 300_000
 #: Pairs of neighbouring tokens for which a worker remembers whether they stay apart.
 REMEMBERED_PAIRS = 300_000
+#: Ends of texts for which a worker remembers the tokens that they end with.
+REMEMBERED_ENDS = 300_000
 
 
 def read_ranks(lines) -> dict[bytes, int]:
@@ -41,12 +43,12 @@ class PrefixEncoding:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays valid."""
         data = self.data = self.data + more
-        find, last = self.vocabulary.ranks.get, self.last
-        fits, longest = self.vocabulary.fits, self.vocabulary.longest
+        last, fits, follow = self.last, self.vocabulary.fits, self.vocabulary.follow
+        begun, _ = follow(data[max(0, len(last) - 1 - self.vocabulary.longest):len(last) - 1])
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = find(data[start:end])
-                if token is not None and (start == 0 or fits(last[start], token)):
+            begun, found = follow(begun + data[end - 1:end])
+            for length, token in found:
+                if length == end or fits(last[end - length], token):
                     last.append(token)
                     break
             else:
@@ -59,10 +61,10 @@ class PrefixEncoding:
         self.append(new + rest)
 
     def ids(self) -> list[int]:
-        found, end = [], len(self.data)
+        found, end, last, tokens = [], len(self.data), self.last, self.vocabulary.tokens
         while end:
-            found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[self.last[end]])
+            found.append(last[end])
+            end -= len(tokens[last[end]])
         return found[::-1]
 
 
@@ -73,11 +75,25 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
+        self.beginnings = {token[:i] for token in ranks for i in range(len(token) + 1)}
+        self.follow = lru_cache(maxsize=REMEMBERED_ENDS)(self._follow)
         self.pieces = regex.compile(pattern).findall
         self.fits = lru_cache(maxsize=REMEMBERED_PAIRS)(self._fits)
         self._left_edges = lru_cache(maxsize=None)(lambda token: self._edges(token, 0))
         self._right_edges = lru_cache(maxsize=None)(lambda token: self._edges(token, 1))
         self._known: dict[str, list[int]] = {}
+        self.decimals = {rank: str(rank) for rank in self.tokens}
+
+    def _follow(self, seen: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """The longest end of ``seen`` that a token begins with, and all tokens that ``seen`` ends with.
+
+        The tokens come with their lengths, longest first. With the next byte added, the
+        returned end is all that must be known of the text to find the next tokens.
+        """
+        while seen and seen not in self.beginnings:
+            seen = seen[1:]
+        ends = ((len(seen) - i, self.ranks.get(seen[i:])) for i in range(len(seen)))
+        return seen, [(length, token) for length, token in ends if token is not None]
 
     def merge(self, data: bytes, below: int = 1 << 60) -> list[int]:
         """Tokens by joining the lowest-ranked neighbours, as long as their rank is under ``below``."""
@@ -193,7 +209,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
         vocabulary, rows = _vocabulary(shared.value), []
         for text in texts.to_pylist():
             ids = vocabulary.encode(text or "")
-            rows.append({"n": len(ids), "ids": hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            rows.append({"n": len(ids), "ids": hashlib.sha256(",".join(map(vocabulary.decimals.__getitem__, ids)).encode()).hexdigest(),
                          "decoded": hashlib.sha256(vocabulary.decode(ids)).hexdigest()})
         return pa.array(rows, kind)
 

@@ -273,3 +273,12 @@ def test_pipeline_keeps_unique_texts_without_an_id_of_their_own(spark, scratch_d
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_copies(spark, docs, folder).collect()
     assert sorted((r.doc_id or 0, r.text) for r in clean) == sorted([(1, a), (2, b), (2, c), (0, d), (0, a), (3, b)])
+
+
+def test_tokens_that_end_at_a_prefix_are_found_without_the_text_before():
+    tokens = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"cab", b"bcab"]
+    vocabulary = byte_bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    data, begun = b"abcabbcabcab", b""
+    for end in range(1, len(data) + 1):
+        begun, found = vocabulary.follow(begun + data[end - 1:end])
+        assert found == sorted(((len(t), i) for i, t in enumerate(tokens) if data[:end].endswith(t)), reverse=True)
