@@ -133,6 +133,30 @@ def test_word_tokenizer_equals_the_library_on_unusual_characters():
         assert tokenizer.encode(text).tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_tokenizer_asks_the_model_once_for_the_new_words_of_many_texts():
+    with open(token_files.default_tokenizer(), "rb") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    texts = ["One word, two words.", "", "\u6f22 whole", "  caf\xe9 don't,  one", "two one 12"]
+    asked, model = [], tokenizer._model
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return model.encode_batch_fast(words, **options)
+
+    tokenizer._model = Counted()
+    for _ in range(2):
+        assert [ids.tolist() for ids in tokenizer.encode_all(texts)] == [tokenizer.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == 1
+
+
+def test_full_blocks_are_one_frame(spark, scratch_dir):
+    docs = spark.createDataFrame([(i, "a b c d " * 100_000) for i in range(3)], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(docs, token_files.default_tokenizer(), f"{scratch_dir}/frames")
+    tokens = [r.tokens for r in spark.read.parquet(f"{scratch_dir}/frames").collect()]
+    assert sum(tokens) == 3 * 400_001 and max(tokens) <= range_coder.FRAME_IDS
+
+
 def test_range_coder_on_extreme_ids():
     rng = np.random.default_rng(1)
     most = range_coder.MOST_IDS
